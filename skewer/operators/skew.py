@@ -132,3 +132,42 @@ def skew_join(fact: DataFrame, dim: DataFrame, on: str, how: str = "inner",
     hot_part = fact_hot.join(F.broadcast(dim_hot), on, how)
     cold_part = fact_cold.join(dim_cold, on, how)
     return hot_part.unionByName(cold_part)
+
+
+def country_spend_skew_join(customers: DataFrame, purchases: DataFrame,
+                            min_share: float = 0.01, fraction: float = 0.1,
+                            seed: int = 0) -> DataFrame:
+    """Purchases, spend and buyers per country, joined with hot buyers apart.
+
+    Buyers holding at least ``min_share`` of a sample of purchases are joined
+    through a broadcast of their customer rows; the rest by a shuffle join.
+    """
+    from skewer.operators.reports import distinct_customers, distinct_purchases
+
+    facts = distinct_purchases(purchases.where(F.col("cust_id").isNotNull()),
+                               "cust_id", "trans_total")
+    dim = distinct_customers(customers.where(F.col("country_code").isNotNull()),
+                             "country_code")
+    joined = skew_join(facts, dim, "cust_id", "inner", fraction=fraction,
+                       min_share=min_share, seed=seed, id_col="trans_id")
+    return joined.groupBy("country_code").agg(
+        F.count(F.lit(1)).alias("n_trans"),
+        F.coalesce(F.sum("trans_total"), F.lit(0.0)).alias("total"),
+        F.countDistinct("cust_id").alias("n_customers"))
+
+
+def approx_country_buyers(customers: DataFrame, purchases: DataFrame,
+                          rsd: float = 0.01, seed: int = 0) -> DataFrame:
+    """Estimated distinct buying customers per country (HyperLogLog++).
+
+    Sketches merge map-side, so no exact distinct set of buyer ids is ever
+    shuffled; the join keeps hot buyers apart.
+    """
+    from skewer.operators.reports import distinct_customers
+
+    facts = purchases.where(F.col("cust_id").isNotNull()).select("trans_id", "cust_id")
+    dim = distinct_customers(customers.where(F.col("country_code").isNotNull()),
+                             "country_code")
+    joined = skew_join(facts, dim, "cust_id", "inner", seed=seed, id_col="trans_id")
+    return joined.groupBy("country_code").agg(
+        F.approx_count_distinct("cust_id", rsd).alias("est_customers"))
