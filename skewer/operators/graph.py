@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skewer.operators.joins import BROADCAST_ROW_LIMIT, bounded_rows
+from skewer.session import new_work_dir
+
 
 def clean_edges(edges: DataFrame) -> DataFrame:
     """Links with both endpoints present; parallel links and self-loops kept."""
@@ -55,22 +58,29 @@ def weighted_links(edges: DataFrame) -> DataFrame:
 
 
 def rank_step(links: DataFrame, nodes: DataFrame, ranks: DataFrame,
-              damping: float | None = None) -> DataFrame:
+              damping: float | None = None, broadcast_ranks: bool = False) -> DataFrame:
     """One propagation round: ``node, rank`` for every node.
 
     Undamped: the sum over in-links of ``rank(src) * share``, skipping null
     ranks, and null when no share arrives. Damped by ``d``:
-    ``(1 - d) + d * sum`` with an empty sum counting 0.
+    ``(1 - d) + d * sum`` with an empty sum counting 0. Every node adds a
+    null share for itself, so nodes without in-links come out of the same
+    aggregation instead of a separate outer join. ``broadcast_ranks`` ships
+    the ranks to the link partitions instead of shuffling the links; pass it
+    only when the number of nodes is known to be small.
     """
-    contrib = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-               .groupBy(F.col("dst").alias("node"))
-               .agg(F.sum(F.col("rank") * F.col("share")).alias("incoming")))
-    joined = nodes.join(contrib, "node", "left")
+    current = ranks.select(F.col("node").alias("src"), "rank")
+    if broadcast_ranks:
+        current = F.broadcast(current)
+    shares = (links.join(current, "src")
+              .select(F.col("dst").alias("node"), (F.col("rank") * F.col("share")).alias("c")))
+    markers = nodes.select("node", F.lit(None).cast("double").alias("c"))
+    incoming = shares.unionByName(markers).groupBy("node").agg(F.sum("c").alias("incoming"))
     if damping is None:
         rank = F.col("incoming")
     else:
         rank = F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))
-    return joined.select("node", rank.alias("rank"))
+    return incoming.select("node", rank.alias("rank"))
 
 
 def _round_path(progress_dir: str, r: int) -> str:
@@ -92,39 +102,53 @@ def _last_saved(spark: SparkSession, progress_dir: str) -> int:
     return best
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def pagerank(edges: DataFrame, iterations: int = 50, damping: float | None = None,
-             progress_dir: str | None = None, save_every: int = 5) -> DataFrame:
+             progress_dir: str | None = None, save_every: int = 10) -> DataFrame:
     """Ranks after ``iterations`` rounds from rank 1 on every node: ``node, rank``.
 
     ``damping=None`` is the plain propagation (rank held by nodes without
-    out-links is lost; nodes without in-links become null). With
-    ``progress_dir`` the ranks are written every ``save_every`` rounds and a
-    rerun resumes from the last saved round; otherwise they are checkpointed
-    to the session's checkpoint folder.
+    out-links is lost; nodes without in-links become null). Every
+    ``save_every`` rounds the ranks are written as Parquet and read back,
+    which cuts the plan in one pass. With ``progress_dir`` the saved rounds
+    stay there and a rerun resumes from the last one; without it they go to
+    a fresh folder under the session's checkpoint root, and each is removed
+    once the next is written.
     """
     if iterations < 0:
         raise ValueError("iterations must be non-negative")
     if damping is not None and not 0.0 <= damping <= 1.0:
         raise ValueError("damping must lie in [0, 1]")
     spark = edges.sparkSession
+    keep = progress_dir is not None
+    if not keep:
+        progress_dir = new_work_dir(spark, "pagerank")
     links = weighted_links(edges).persist()
     nodes = graph_nodes(edges).persist()
-    start = 0
-    if progress_dir:
-        start = min(_last_saved(spark, progress_dir), iterations)
+    # The ranks have one row per node; broadcast them only under a proven bound.
+    small = bounded_rows(nodes, BROADCAST_ROW_LIMIT)
+    start = min(_last_saved(spark, progress_dir), iterations) if keep else 0
     if start:
         ranks = spark.read.parquet(_round_path(progress_dir, start))
     else:
         ranks = nodes.select("node", F.lit(1.0).alias("rank"))
+    saved = None
     for r in range(start + 1, iterations + 1):
-        ranks = rank_step(links, nodes, ranks, damping)
+        ranks = rank_step(links, nodes, ranks, damping, broadcast_ranks=small)
         if r % save_every == 0 or r == iterations:
-            if progress_dir:
-                path = _round_path(progress_dir, r)
-                ranks.write.mode("overwrite").parquet(path)
-                ranks = spark.read.parquet(path)
-            else:
-                ranks = ranks.checkpoint(eager=True)
+            path = _round_path(progress_dir, r)
+            ranks.write.mode("overwrite").parquet(path)
+            ranks = spark.read.parquet(path)
+            if saved and not keep:
+                _remove(spark, saved)
+            saved = path
+    links.unpersist()
+    nodes.unpersist()
     return ranks
 
 

@@ -118,7 +118,7 @@ def pagerank_first_nodes(spark: SparkSession, data_dir: str, n: int = 100) -> Da
 
 def run_pagerank(spark: SparkSession, data_dir: str, progress_dir: str,
                  iterations: int = ITERATIONS, damping: float | None = None) -> DataFrame:
-    """PageRank saving ranks every five rounds under ``progress_dir``; resumable."""
+    """PageRank saving ranks every ten rounds under ``progress_dir``; resumable."""
     return graph.pagerank(_links(spark, data_dir), iterations, damping, progress_dir)
 
 
