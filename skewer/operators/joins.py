@@ -27,7 +27,7 @@ def bounded_rows(df: DataFrame, limit: int) -> bool:
 
 def maybe_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(dim)`` when its size is proven under ``limit`` rows, else ``dim``."""
-    return F.broadcast(dim) if bounded_rows(dim, limit) else dim
+    return F.broadcast(dim) if limit > 0 and bounded_rows(dim, limit) else dim
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str],

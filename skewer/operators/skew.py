@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skewer.functions.hashing import uniform
-from skewer.operators.joins import bounded_rows
+from skewer.operators.joins import BROADCAST_ROW_LIMIT, bounded_rows, maybe_broadcast
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 0,
@@ -107,13 +107,16 @@ def split_by_keys(df: DataFrame, key: str, keys: Iterable | DataFrame) -> tuple[
 def skew_join(fact: DataFrame, dim: DataFrame, on: str, how: str = "inner",
               hot: Sequence | None = None, fraction: float = 0.1,
               min_share: float = 0.01, seed: int = 0,
-              id_col: str | None = None) -> DataFrame:
+              id_col: str | None = None,
+              broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``fact`` to a dimension with unique keys, hot keys handled apart.
 
     ``hot`` lists hot keys; when omitted they are found from a ``fraction``
     sample of ``fact`` (keys with at least ``min_share`` of the sample).
     Hot rows join a broadcast of the (bounded) hot dimension rows without a
-    shuffle of the fact; the rest use a shuffle join. ``how`` is ``inner`` or
+    shuffle of the fact; the rest use a shuffle join, or a broadcast when the
+    remaining dimension holds at most ``broadcast_limit`` rows (0 forces the
+    shuffle). ``how`` is ``inner`` or
     ``left`` (fact rows without a match kept with null dimension columns).
     """
     if how not in ("inner", "left"):
@@ -122,7 +125,7 @@ def skew_join(fact: DataFrame, dim: DataFrame, on: str, how: str = "inner",
         hot = detect_hot_keys(fact, on, fraction, min_share, seed, id_col)
     hot = [k for k in hot if k is not None]
     if not hot:
-        return fact.join(dim, on, how)
+        return fact.join(maybe_broadcast(dim, broadcast_limit), on, how)
     fact_hot, fact_cold = split_by_keys(fact, on, hot)
     dim_hot, dim_cold = split_by_keys(dim, on, hot)
     bound = max(1000, 10 * len(hot))
@@ -130,7 +133,9 @@ def skew_join(fact: DataFrame, dim: DataFrame, on: str, how: str = "inner",
         raise ValueError(f"dimension holds more than {bound} rows for {len(hot)} hot keys; "
                          "deduplicate it on the join key first")
     hot_part = fact_hot.join(F.broadcast(dim_hot), on, how)
-    cold_part = fact_cold.join(dim_cold, on, how)
+    # The rest of the dimension is broadcast too when its size is proven small;
+    # otherwise both sides shuffle and adaptive execution splits what skew is left.
+    cold_part = fact_cold.join(maybe_broadcast(dim_cold, broadcast_limit), on, how)
     return hot_part.unionByName(cold_part)
 
 
