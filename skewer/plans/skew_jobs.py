@@ -93,10 +93,8 @@ def purchase_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFr
 def split_purchases_by_keys(spark: SparkSession, data_dir: str,
                             keys=DEFAULT_SPLIT_KEYS) -> DataFrame:
     """Every purchase row flagged ``hot`` when its buyer is one of ``keys``."""
-    p = read_table(spark, data_dir, "purchases").select("trans_id", "cust_id")
-    hot, rest = skew.split_by_keys(p, "cust_id", keys)
-    return (hot.withColumn("hot", F.lit(True))
-            .unionByName(rest.withColumn("hot", F.lit(False))))
+    p = read_table(spark, data_dir, "purchases")
+    return p.select("trans_id", "cust_id", skew.key_in("cust_id", keys).alias("hot"))
 
 
 def customer_key_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = False,
                     mode: str = "errorifexists", null_value: str = "") -> None:
-    """Write ``df`` as delimited text (no quoting of plain values), one file per task."""
+    """Write ``df`` as delimited text, one file per task; values keep their spaces."""
     (df.write.mode(mode)
      .option("sep", sep).option("header", header).option("nullValue", null_value)
      .option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
