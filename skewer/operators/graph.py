@@ -49,10 +49,17 @@ def dangling_nodes(edges: DataFrame) -> DataFrame:
             .select("node", "in_degree"))
 
 
-def weighted_links(edges: DataFrame) -> DataFrame:
-    """``src, dst, share`` with share = 1 / out_degree(src), one row per link."""
+def weighted_links(edges: DataFrame, broadcast_degrees: bool = False) -> DataFrame:
+    """``src, dst, share`` with share = 1 / out_degree(src), one row per link.
+
+    ``broadcast_degrees`` ships the per-source degrees to the links instead of
+    shuffling the links; pass it only when the number of nodes is known to be
+    small.
+    """
     e = clean_edges(edges)
     deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
+    if broadcast_degrees:
+        deg = F.broadcast(deg)
     return (e.join(deg, "src")
             .select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("share")))
 
@@ -128,10 +135,11 @@ def pagerank(edges: DataFrame, iterations: int = 50, damping: float | None = Non
     keep = progress_dir is not None
     if not keep:
         progress_dir = new_work_dir(spark, "pagerank")
-    links = weighted_links(edges).persist()
     nodes = graph_nodes(edges).persist()
-    # The ranks have one row per node; broadcast them only under a proven bound.
+    # Ranks and degrees have at most one row per node; broadcast them only
+    # under a proven bound on the number of nodes.
     small = bounded_rows(nodes, BROADCAST_ROW_LIMIT)
+    links = weighted_links(edges, broadcast_degrees=small).persist()
     start = min(_last_saved(spark, progress_dir), iterations) if keep else 0
     if start:
         ranks = spark.read.parquet(_round_path(progress_dir, start))

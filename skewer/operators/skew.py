@@ -149,12 +149,12 @@ def country_spend_skew_join(customers: DataFrame, purchases: DataFrame,
     """
     from skewer.operators.reports import distinct_customers, distinct_purchases
 
+    hot = detect_hot_keys(purchases, "cust_id", fraction, min_share, seed, "trans_id")
     facts = distinct_purchases(purchases.where(F.col("cust_id").isNotNull()),
                                "cust_id", "trans_total")
     dim = distinct_customers(customers.where(F.col("country_code").isNotNull()),
                              "country_code")
-    joined = skew_join(facts, dim, "cust_id", "inner", fraction=fraction,
-                       min_share=min_share, seed=seed, id_col="trans_id")
+    joined = skew_join(facts, dim, "cust_id", "inner", hot=hot, id_col="trans_id")
     return joined.groupBy("country_code").agg(
         F.count(F.lit(1)).alias("n_trans"),
         F.coalesce(F.sum("trans_total"), F.lit(0.0)).alias("total"),

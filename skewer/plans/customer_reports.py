@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skewer.operators import reports
-from skewer.sources.sinks import write_delimited, write_lines, write_table
+from skewer.sources.sinks import write_delimited, write_keyed_lines, write_lines, write_table
 from skewer.sources.tables import read_table
 
 
@@ -107,6 +107,13 @@ def run_customers_age_20_50(spark: SparkSession, data_dir: str, out_dir: str) ->
     return df
 
 
+def run_customer_spend_totals(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write one ``cust_id<TAB>name,n_trans,total`` line per buying customer."""
+    df = customer_spend_totals(spark, data_dir)
+    write_keyed_lines(df, out_dir, key="cust_id")
+    return df
+
+
 def run_customer_spend_export(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the per-customer spend lines as a text folder."""
     df = customer_spend_export(spark, data_dir)
