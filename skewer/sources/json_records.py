@@ -136,3 +136,27 @@ def record_lines(records: DataFrame, schema: T.StructType) -> DataFrame:
 
     return df.select("file_name", "line_no",
                      F.array_join(F.transform("_kv", render), ",").alias("value"))
+
+
+def read_json_records(spark, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """``(parsed, rejects)`` from raw files of flat JSON objects.
+
+    The files are read as text split on ``}``: every piece ends where a
+    record ends, and the record is the text after the piece's last ``{``,
+    with both braces restored. The text source divides large files into
+    splits and never loses or doubles a piece at a split border, so a file is
+    read in parallel. Pieces without ``{`` (array brackets, separators,
+    trailing text) are not records. ``parsed`` holds ``file_name`` and the
+    schema's fields; ``rejects`` holds ``file_name`` and the record ``text``.
+    """
+    raw = (spark.read.option("lineSep", "}").text(path)
+           .select(F.col("_metadata.file_path").alias("file_name"), "value"))
+    records = (raw.where(F.col("value").contains("{"))
+               .select("file_name",
+                       F.concat(F.lit("{"), F.substring_index("value", "{", -1), F.lit("}"))
+                       .alias("text")))
+    parsed = _with_parse(records, schema)
+    good = parsed.where("_ok").select(
+        "file_name", *[F.col(f"_j.{f.name}").alias(f.name) for f in schema.fields])
+    bad = parsed.where("NOT _ok").select("file_name", "text")
+    return good, bad

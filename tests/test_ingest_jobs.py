@@ -131,3 +131,30 @@ def test_ingest_jobs_write_outputs(spark, tmp_out):
                                tmp_out + "/lines", tmp_out + "/rep")
     assert a.count() == ij.airfield_ingest(spark, data_dir).count()
     assert spark.read.text(tmp_out + "/lines").count() == a.count()
+
+
+@pytest.mark.parametrize("layout", ["concatenated", "array", "one_per_line"])
+def test_read_json_records_from_files_across_splits(spark, tmp_out, layout):
+    # Made-up airfield records for the test; values hold commas and quotes.
+    objs = [{"id": i, "name": f"a, \"b\" {i}", "flags": "paved" if i % 3 else "grass",
+             "elevation": -i if i % 7 == 0 else i * 3} for i in range(2000)]
+    if layout == "one_per_line":
+        text = "\n".join(json.dumps(o) for o in objs) + "\n"
+    else:
+        pretty = [json.dumps(o, indent=4) for o in objs]
+        text = "[\n" + ",\n".join(pretty) + "\n]\n" if layout == "array" else "\n".join(pretty)
+    path = os.path.join(tmp_out, "in")
+    os.makedirs(path)
+    with open(os.path.join(path, "airfields_000000.json"), "w") as f:
+        f.write(text)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        good, bad = json_records.read_json_records(spark, path, AIRFIELD)
+        assert spark.read.option("lineSep", "}").text(path).rdd.getNumPartitions() > 5
+        rows = good.select("id", "name", "flags", "elevation").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert bad.count() == 0
+    assert sorted((r.id, r.name, r.flags, r.elevation) for r in rows) == \
+        [(o["id"], o["name"], o["flags"], o["elevation"]) for o in objs]
