@@ -64,11 +64,17 @@ def assign(points: DataFrame, centroids: list[Centroid], with_distance: bool = F
     return out.drop("_best")
 
 
-def read_centroids(df: DataFrame) -> list[Centroid]:
-    """Collect a small centroid table ``cluster_id, cx, cy`` to the driver."""
+#: Most centroids a run accepts; they travel to the tasks as literals.
+MAX_CENTROIDS = 10_000
+
+
+def read_centroids(df: DataFrame, limit: int = MAX_CENTROIDS) -> list[Centroid]:
+    """Collect a centroid table ``cluster_id, cx, cy`` to the driver, at most ``limit`` rows."""
     rows = df.select("cluster_id", "cx", "cy").where(
         F.col("cluster_id").isNotNull() & F.col("cx").isNotNull() & F.col("cy").isNotNull()
-    ).orderBy("cluster_id").collect()
+    ).orderBy("cluster_id").limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"more than {limit} centroids")
     return [Centroid(int(r.cluster_id), float(r.cx), float(r.cy)) for r in rows]
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from skewer.functions.grid import cell_index
 from skewer.operators.dedupe import once_per_key
+from skewer.operators.joins import maybe_broadcast
 from skewer.operators.weights import collapse, expand
 
 Window = tuple[int, int, int, int]
@@ -82,19 +83,48 @@ def cover_cells(rects: DataFrame, cell_size: int, origin: int = 1) -> DataFrame:
                                                     cell_index("y2", cell_size, origin)))))
 
 
-def _weighted_pairs(points: DataFrame, rects: DataFrame, cell_size: int) -> DataFrame:
-    """(rect_id, x, y, w) for each distinct point and rectangle containing it."""
-    pts = assign_cells(collapse(valid_points(points), ["x", "y"]), cell_size)
-    boxes = cover_cells(valid_rects(rects).select("rect_id", "x", "y", "h", "w")
-                        .select("rect_id", F.col("x").alias("x1"), F.col("y").alias("y1"),
-                                (F.col("x") + F.col("w")).alias("x2"),
-                                (F.col("y") + F.col("h")).alias("y2")), cell_size)
-    joined = pts.join(boxes, ["col", "row"])
+#: Fine cells a rectangle may cover before it is joined on the coarse grid.
+MAX_FINE_CELLS = 256
+#: Side of a coarse cell in fine cells.
+COARSE_FACTOR = 32
+
+
+def _boxes(rects: DataFrame) -> DataFrame:
+    return valid_rects(rects).select(
+        "rect_id", F.col("x").alias("x1"), F.col("y").alias("y1"),
+        (F.col("x") + F.col("w")).alias("x2"), (F.col("y") + F.col("h")).alias("y2"))
+
+
+def _n_cells(cell_size: int):
+    return ((cell_index("x2", cell_size) - cell_index("x1", cell_size) + 1)
+            * (cell_index("y2", cell_size) - cell_index("y1", cell_size) + 1))
+
+
+def _contained(joined: DataFrame) -> DataFrame:
     return joined.where(F.col("x").between(F.col("x1"), F.col("x2"))
                         & F.col("y").between(F.col("y1"), F.col("y2"))
                         ).select("rect_id", "x", "y", "w")
 
 
+def _weighted_pairs(points: DataFrame, rects: DataFrame, cell_size: int) -> DataFrame:
+    """(rect_id, x, y, w) for each distinct point and rectangle containing it.
+
+    Two grid levels bound the copies of a rectangle: one covering at most
+    ``MAX_FINE_CELLS`` cells joins on the fine grid, a larger one on a grid
+    ``COARSE_FACTOR`` times coarser. A point has one cell per level and a
+    rectangle belongs to one level, so every pair is produced once.
+    """
+    coarse_size = cell_size * COARSE_FACTOR
+    pts = collapse(valid_points(points), ["x", "y"])
+    boxes = _boxes(rects).withColumn("_fine", _n_cells(cell_size) <= MAX_FINE_CELLS)
+    fine = cover_cells(boxes.where("_fine").drop("_fine"), cell_size)
+    fine_pairs = _contained(assign_cells(pts, cell_size).join(fine, ["col", "row"]))
+    large = boxes.where("NOT _fine").drop("_fine")
+    coarse = maybe_broadcast(cover_cells(large, coarse_size))
+    coarse_pairs = _contained(assign_cells(pts, coarse_size).join(coarse, ["col", "row"]))
+    return fine_pairs.unionByName(coarse_pairs)
+
+
 def spatial_join(points: DataFrame, rects: DataFrame, cell_size: int = 20) -> DataFrame:
     """One row ``(rect_id, x, y)`` per point row and rectangle containing it.
 

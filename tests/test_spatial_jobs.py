@@ -116,3 +116,20 @@ def test_spatial_join_plan_has_no_nested_loop(spark):
     df = sp.point_rect_join(spark, sf_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_large_rectangles_use_coarse_grid_and_agree(spark):
+    pts = _points(spark, [(x, y) for x in range(0, 3000, 97) for y in range(0, 3000, 89)]
+                  + [(1500, 1500)] * 3)
+    rects = _rects(spark, [("big", 1, 1, 2900, 2800), ("small", 1490, 1490, 20, 20),
+                           ("edge", 0, 0, 0, 2999), ("mid", 700, 100, 900, 60)])
+    got = rows_of_spark(spatial.spatial_join(pts, rects, 20))
+    want = [(rid, px, py) for rid, x, y, h, w in [("big", 1, 1, 2900, 2800),
+                                                   ("small", 1490, 1490, 20, 20),
+                                                   ("edge", 0, 0, 0, 2999),
+                                                   ("mid", 700, 100, 900, 60)]
+            for px, py in [(r[0], r[1]) for r in pts.collect()]
+            if x <= px <= x + w and y <= py <= y + h]
+    assert_same_rows(got, want)
+    cover = spatial.cover_cells(spatial.with_corners(spatial.valid_rects(rects)), 20)
+    assert cover.where("rect_id = 'big'").count() > spatial.MAX_FINE_CELLS
