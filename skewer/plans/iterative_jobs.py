@@ -160,6 +160,9 @@ def _pagerank_sql(iterations: int, damping: float | None) -> str:
 PAGERANK_ONE_STEP_SQL = _pagerank_sql(1, None)
 PAGERANK_RANKS_SQL = _pagerank_sql(ITERATIONS, None)
 PAGERANK_DAMPED_SQL = _pagerank_sql(ITERATIONS, DAMPING)
+TOP_RANKED_NODES_SQL = (f"SELECT node, rank FROM ({PAGERANK_RANKS_SQL}) "
+                        "ORDER BY CAST(printf('%.8e', rank) AS DOUBLE) DESC NULLS LAST, node "
+                        "LIMIT 100")
 PAGERANK_FIRST_NODES_SQL = (f"SELECT node, rank FROM ({PAGERANK_RANKS_SQL}) "
                             "ORDER BY node LIMIT 100")
 

@@ -28,9 +28,11 @@ def test_matches_sql(spark, sf, query, sql, ordered):
 
 @pytest.mark.parametrize("query,sql", [(it.pagerank_ranks, it.PAGERANK_RANKS_SQL),
                                        (it.pagerank_damped, it.PAGERANK_DAMPED_SQL),
-                                       (it.pagerank_first_nodes, it.PAGERANK_FIRST_NODES_SQL)])
-def test_pagerank_matches_unrolled_sql(spark, query, sql):
-    data_dir = sf_dir("sf0.001")
+                                       (it.pagerank_first_nodes, it.PAGERANK_FIRST_NODES_SQL),
+                                       (it.top_ranked_nodes, it.TOP_RANKED_NODES_SQL)])
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_pagerank_matches_unrolled_sql(spark, query, sql, sf):
+    data_dir = sf_dir(sf)
     check_against_sql(query(spark, data_dir), data_dir, sql)
 
 
