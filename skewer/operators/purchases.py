@@ -7,22 +7,11 @@ from pyspark.sql import functions as F
 
 from skewer.operators.dedupe import once_per_key
 from skewer.operators.reports import distinct_customers
-from skewer.operators.skew import detect_hot_keys, skew_join
+from skewer.operators.skew import skew_join
 
 CUSTOMER_ATTRS = ("name", "age", "gender", "country_code", "salary")
 
 
-def _hot_buyers(purchases: DataFrame, hot, seed: int) -> list:
-    """Hot buyer ids, sampled from the raw feed (a two-column scan, no shuffle of rows).
-
-    Sampling the raw table instead of a deduplicated frame keeps the
-    deduplicating shuffle out of the sampling job.
-    """
-    if hot is not None:
-        return list(hot)
-    return detect_hot_keys(purchases, "cust_id", seed=seed, id_col="trans_id")
-
-
 def purchases_with_customer(purchases: DataFrame, customers: DataFrame,
                             hot=None, seed: int = 0) -> DataFrame:
     """Each distinct purchase with its customer's attributes; unknown buyers dropped.
@@ -30,10 +19,10 @@ def purchases_with_customer(purchases: DataFrame, customers: DataFrame,
     The fact side is skewed on the buyer id, so the join keeps hot buyers
     apart (see :func:`skewer.operators.skew.skew_join`).
     """
-    hot = _hot_buyers(purchases, hot, seed)
     facts = once_per_key(purchases.where(F.col("cust_id").isNotNull()), "trans_id")
     dim = distinct_customers(customers, *CUSTOMER_ATTRS)
-    return skew_join(facts, dim, "cust_id", "inner", hot=hot, seed=seed, id_col="trans_id")
+    return skew_join(facts, dim, "cust_id", "inner", hot=hot, seed=seed, id_col="trans_id",
+                     sample_from=purchases)
 
 
 def buyer_ids(purchases: DataFrame) -> DataFrame:
@@ -57,10 +46,10 @@ def purchases_customers_full_join(purchases: DataFrame, customers: DataFrame,
     skewed purchases by buyer and cannot be split by adaptive execution; this
     form keeps hot buyers broadcast and returns the same rows.
     """
-    hot = _hot_buyers(purchases, hot, seed)
     facts = once_per_key(purchases.select(*purchase_cols), "trans_id")
     dim = distinct_customers(customers, *CUSTOMER_ATTRS)
-    matched = skew_join(facts, dim, "cust_id", "left", hot=hot, seed=seed, id_col="trans_id")
+    matched = skew_join(facts, dim, "cust_id", "left", hot=hot, seed=seed, id_col="trans_id",
+                        sample_from=purchases)
     idle = dim.join(buyer_ids(purchases), "cust_id", "left_anti")
     for c in purchase_cols:
         if c != "cust_id":
@@ -68,14 +57,16 @@ def purchases_customers_full_join(purchases: DataFrame, customers: DataFrame,
     return matched.unionByName(idle)
 
 
-def known_flag(purchases: DataFrame, customers: DataFrame, hot=None) -> DataFrame:
+def known_flag(purchases: DataFrame, customers: DataFrame,
+               sample_from: DataFrame | None = None) -> DataFrame:
     """``purchases`` plus ``known``: whether the buyer id exists in customers.
 
     The distinct customer ids are joined with a left join; a null buyer id is
     never known.
     """
     ids = distinct_customers(customers).select("cust_id", F.lit(True).alias("known"))
-    flagged = skew_join(purchases, ids, "cust_id", "left", hot=hot, id_col="trans_id")
+    flagged = skew_join(purchases, ids, "cust_id", "left", id_col="trans_id",
+                        sample_from=sample_from)
     return flagged.withColumn("known", F.coalesce("known", F.lit(False)))
 
 
@@ -85,9 +76,8 @@ def unknown_customer_purchases(purchases: DataFrame, customers: DataFrame) -> Da
     One pass: every distinct purchase is flagged by a skew-aware left join
     to the customer ids, and the unflagged ones are kept.
     """
-    hot = _hot_buyers(purchases, None, 0)
     facts = once_per_key(purchases.select("trans_id", "cust_id", "trans_total"), "trans_id")
-    flagged = known_flag(facts, customers, hot)
+    flagged = known_flag(facts, customers, sample_from=purchases)
     reason = F.when(F.col("cust_id").isNull(), "null_customer").otherwise("unknown_customer")
     return (flagged.where(~F.col("known"))
             .select("trans_id", "cust_id", "trans_total", reason.alias("reason")))
@@ -111,11 +101,10 @@ def validate_purchases(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     Columns: all purchase columns, ``n_copies``, ``reasons`` (array in check
     order, empty when valid) and ``valid``.
     """
-    hot = _hot_buyers(purchases, None, 0)
     cols = [c for c in purchases.columns if c != "trans_id"]
     grouped = purchases.groupBy("trans_id").agg(
         F.count(F.lit(1)).alias("n_copies"), *[F.first(c).alias(c) for c in cols])
-    flagged = known_flag(grouped, customers, hot)
+    flagged = known_flag(grouped, customers, sample_from=purchases)
     reasons = F.filter(
         F.array(*[F.when(F.expr(cond), F.lit(name)) for name, cond in CHECKS]),
         lambda r: r.isNotNull())

@@ -108,24 +108,35 @@ def skew_join(fact: DataFrame, dim: DataFrame, on: str, how: str = "inner",
               hot: Sequence | None = None, fraction: float = 0.1,
               min_share: float = 0.01, seed: int = 0,
               id_col: str | None = None,
-              broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+              broadcast_limit: int = BROADCAST_ROW_LIMIT,
+              sample_from: DataFrame | None = None,
+              split_always: bool = False) -> DataFrame:
     """Join ``fact`` to a dimension with unique keys, hot keys handled apart.
 
-    ``hot`` lists hot keys; when omitted they are found from a ``fraction``
-    sample of ``fact`` (keys with at least ``min_share`` of the sample).
-    Hot rows join a broadcast of the (bounded) hot dimension rows without a
-    shuffle of the fact; the rest use a shuffle join, or a broadcast when the
-    remaining dimension holds at most ``broadcast_limit`` rows (0 forces the
-    shuffle). ``how`` is ``inner`` or
-    ``left`` (fact rows without a match kept with null dimension columns).
+    When the whole dimension is proven to hold at most ``broadcast_limit``
+    rows it is simply broadcast: no fact row is shuffled and no key can be
+    hot. Otherwise (or with ``split_always``) the fact is split: ``hot``
+    lists hot keys, or they are found from a ``fraction`` sample of
+    ``sample_from`` (default ``fact``; pass the raw table when ``fact`` is
+    itself the result of a shuffle) as keys with at least ``min_share`` of
+    the sample. Hot rows join a broadcast of the (bounded) hot dimension rows
+    without a shuffle of the fact; the rest use a shuffle join, or a
+    broadcast when the remaining dimension is proven small. ``how`` is
+    ``inner`` or ``left`` (unmatched fact rows kept with null dimension
+    columns).
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
+    small = broadcast_limit > 0 and bounded_rows(dim, broadcast_limit)
+    if small and not split_always:
+        return fact.join(F.broadcast(dim), on, how)
     if hot is None:
-        hot = detect_hot_keys(fact, on, fraction, min_share, seed, id_col)
+        source = fact if sample_from is None else sample_from
+        hot = detect_hot_keys(source, on, fraction, min_share, seed, id_col)
     hot = [k for k in hot if k is not None]
+    rest_dim = (lambda d: F.broadcast(d)) if small else (lambda d: d)
     if not hot:
-        return fact.join(maybe_broadcast(dim, broadcast_limit), on, how)
+        return fact.join(rest_dim(dim), on, how)
     fact_hot, fact_cold = split_by_keys(fact, on, hot)
     dim_hot, dim_cold = split_by_keys(dim, on, hot)
     bound = max(1000, 10 * len(hot))
@@ -135,7 +146,7 @@ def skew_join(fact: DataFrame, dim: DataFrame, on: str, how: str = "inner",
     hot_part = fact_hot.join(F.broadcast(dim_hot), on, how)
     # The rest of the dimension is broadcast too when its size is proven small;
     # otherwise both sides shuffle and adaptive execution splits what skew is left.
-    cold_part = fact_cold.join(maybe_broadcast(dim_cold, broadcast_limit), on, how)
+    cold_part = fact_cold.join(rest_dim(dim_cold), on, how)
     return hot_part.unionByName(cold_part)
 
 
@@ -149,12 +160,12 @@ def country_spend_skew_join(customers: DataFrame, purchases: DataFrame,
     """
     from skewer.operators.reports import distinct_customers, distinct_purchases
 
-    hot = detect_hot_keys(purchases, "cust_id", fraction, min_share, seed, "trans_id")
     facts = distinct_purchases(purchases.where(F.col("cust_id").isNotNull()),
                                "cust_id", "trans_total")
     dim = distinct_customers(customers.where(F.col("country_code").isNotNull()),
                              "country_code")
-    joined = skew_join(facts, dim, "cust_id", "inner", hot=hot, id_col="trans_id")
+    joined = skew_join(facts, dim, "cust_id", "inner", fraction=fraction, min_share=min_share,
+                       seed=seed, id_col="trans_id", sample_from=purchases, split_always=True)
     return joined.groupBy("country_code").agg(
         F.count(F.lit(1)).alias("n_trans"),
         F.coalesce(F.sum("trans_total"), F.lit(0.0)).alias("total"),

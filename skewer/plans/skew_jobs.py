@@ -74,7 +74,7 @@ def skewed_customer_join(spark: SparkSession, data_dir: str, seed: int = 0) -> D
         "trans_id", "cust_id", "trans_total", "num_items", "trans_desc")
     dim = distinct_customers(customers, *pur.CUSTOMER_ATTRS)
     joined = skew.skew_join(facts, dim, "cust_id", "inner", fraction=0.1, min_share=0.01,
-                            seed=seed, id_col="trans_id")
+                            seed=seed, id_col="trans_id", split_always=True)
     return joined.select(*facts.columns, *pur.CUSTOMER_ATTRS)
 
 
@@ -146,7 +146,8 @@ def skew_join_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
         results.append(("adaptive_skew_join",
                         _timed_noop(facts.join(dim.hint("merge"), "cust_id"))))
         start = time.perf_counter()
-        split = skew.skew_join(facts, dim, "cust_id", id_col="trans_id")
+        split = skew.skew_join(facts, dim, "cust_id", id_col="trans_id", split_always=True,
+                               broadcast_limit=0)
         split.write.format("noop").mode("overwrite").save()
         results.append(("hot_key_split_join", time.perf_counter() - start))
         results.append(("broadcast_join",

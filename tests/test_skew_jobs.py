@@ -38,8 +38,12 @@ def test_skew_join_equals_plain_join_for_any_hot_set(spark, hot):
     dim = spark.createDataFrame([(17, "a"), (42, "b"), (5, "c"), (8, None)],
                                 "cust_id long, name string")
     for how in ("inner", "left"):
-        got = skew.skew_join(fact, dim, "cust_id", how, hot=hot, id_col="trans_id")
         want = fact.join(dim, "cust_id", how)
+        for limit in (0, 100):
+            got = skew.skew_join(fact, dim, "cust_id", how, hot=hot, id_col="trans_id",
+                                 split_always=True, broadcast_limit=limit)
+            assert_same_rows(rows_of_spark(got.select(*want.columns)), rows_of_spark(want))
+        got = skew.skew_join(fact, dim, "cust_id", how, hot=hot, id_col="trans_id")
         assert_same_rows(rows_of_spark(got.select(*want.columns)), rows_of_spark(want))
 
 
