@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Largest dimension, in rows, that is ever broadcast.
@@ -30,17 +30,41 @@ def maybe_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFra
     return F.broadcast(dim) if limit > 0 and bounded_rows(dim, limit) else dim
 
 
+def first_per_key(dim: DataFrame, on: Sequence[str], order_by: str | Sequence[str]) -> DataFrame:
+    """One dimension row per key: the first by ``order_by`` (a window per key)."""
+    order = [order_by] if isinstance(order_by, str) else list(order_by)
+    w = Window.partitionBy(*on).orderBy(*order)
+    return dim.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+
+
 def lookup_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str],
-                how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Many-to-one join of ``fact`` to a dimension with unique keys.
+                dedupe_by: str | Sequence[str] | None = None, on_missing: str = "drop",
+                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Many-to-one join of ``fact`` to a dimension.
 
-    ``dim`` must hold one row per key (deduplicate it first). Null keys never
-    match. A broadcast is used when the dimension is proven small, so the
-    fact side is not shuffled at all.
+    The dimension must hold one row per key, or ``dedupe_by`` names the
+    ordering whose first row per key wins. Null keys never match. Fact rows
+    without a dimension row are dropped (``on_missing="drop"``), kept with
+    null attributes (``"keep"``), or fail the job (``"error"``). The
+    dimension is broadcast when it is proven small, so the fact side is not
+    shuffled at all.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError("lookup_join supports inner, left, left_semi and left_anti")
-    return fact.join(maybe_broadcast(dim, limit), on=on, how=how)
+    keys = [on] if isinstance(on, str) else list(on)
+    if dedupe_by is not None:
+        dim = first_per_key(dim, keys, dedupe_by)
+    if on_missing == "drop":
+        return fact.join(maybe_broadcast(dim, limit), keys, "inner")
+    if on_missing not in ("keep", "error"):
+        raise ValueError("on_missing must be 'drop', 'keep' or 'error'")
+    marked = dim.withColumn("_found", F.lit(True))
+    joined = fact.join(maybe_broadcast(marked, limit), keys, "left")
+    if on_missing == "error":
+        # A filter, unlike a dropped column, cannot be pruned away.
+        missing = F.col("_found").isNull()
+        joined = joined.where(F.when(
+            missing, F.raise_error(F.concat(F.lit("no dimension row for key "),
+                                            F.to_json(F.struct(*keys))))).otherwise(F.lit(True)))
+    return joined.drop("_found")
 
 
 def repartition_join(left: DataFrame, right: DataFrame, on: str | Sequence[str],
