@@ -115,6 +115,25 @@ def _remove(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def _broadcast_round(links_by_dst: DataFrame, fixed: DataFrame, ranks: DataFrame,
+                     damping: float | None) -> DataFrame:
+    """One round when the ranks fit a broadcast and links are partitioned by target.
+
+    The ranks travel to the link partitions, and the sum per target needs no
+    shuffle because each target's links already share a partition. Nodes
+    without in-links (``fixed``) keep a constant rank and are appended.
+    """
+    current = F.broadcast(ranks.select(F.col("node").alias("src"), "rank"))
+    incoming = (links_by_dst.join(current, "src")
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.sum(F.col("rank") * F.col("share")).alias("incoming")))
+    if damping is None:
+        rank = F.col("incoming")
+    else:
+        rank = F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))
+    return incoming.select("node", rank.alias("rank")).unionByName(fixed)
+
+
 def pagerank(edges: DataFrame, iterations: int = 50, damping: float | None = None,
              progress_dir: str | None = None, save_every: int = 10) -> DataFrame:
     """Ranks after ``iterations`` rounds from rank 1 on every node: ``node, rank``.
@@ -126,6 +145,10 @@ def pagerank(edges: DataFrame, iterations: int = 50, damping: float | None = Non
     stay there and a rerun resumes from the last one; without it they go to
     a fresh folder under the session's checkpoint root, and each is removed
     once the next is written.
+
+    When the number of nodes is proven small, the ranks are broadcast to
+    links cached by target, so a round shuffles nothing; otherwise each
+    round shuffles the ranks to the links and the shares to their targets.
     """
     if iterations < 0:
         raise ValueError("iterations must be non-negative")
@@ -139,7 +162,15 @@ def pagerank(edges: DataFrame, iterations: int = 50, damping: float | None = Non
     # Ranks and degrees have at most one row per node; broadcast them only
     # under a proven bound on the number of nodes.
     small = bounded_rows(nodes, BROADCAST_ROW_LIMIT)
-    links = weighted_links(edges, broadcast_degrees=small).persist()
+    links = weighted_links(edges, broadcast_degrees=small)
+    fixed = None
+    if small:
+        links = links.repartition("dst")
+        receivers = clean_edges(edges).select(F.col("dst").alias("node")).distinct()
+        constant = F.lit(None).cast("double") if damping is None else F.lit(1.0 - damping)
+        fixed = (nodes.join(receivers, "node", "left_anti")
+                 .select("node", constant.alias("rank")).persist())
+    links = links.persist()
     start = min(_last_saved(spark, progress_dir), iterations) if keep else 0
     if start:
         ranks = spark.read.parquet(_round_path(progress_dir, start))
@@ -147,7 +178,10 @@ def pagerank(edges: DataFrame, iterations: int = 50, damping: float | None = Non
         ranks = nodes.select("node", F.lit(1.0).alias("rank"))
     saved = None
     for r in range(start + 1, iterations + 1):
-        ranks = rank_step(links, nodes, ranks, damping, broadcast_ranks=small)
+        if small:
+            ranks = _broadcast_round(links, fixed, ranks, damping)
+        else:
+            ranks = rank_step(links, nodes, ranks, damping)
         if r % save_every == 0 or r == iterations:
             path = _round_path(progress_dir, r)
             ranks.write.mode("overwrite").parquet(path)
@@ -157,6 +191,8 @@ def pagerank(edges: DataFrame, iterations: int = 50, damping: float | None = Non
             saved = path
     links.unpersist()
     nodes.unpersist()
+    if fixed is not None:
+        fixed.unpersist()
     return ranks
 
 
