@@ -30,30 +30,41 @@ def _check(r, k=0):
         raise ValueError("k must be non-negative")
 
 
-def weighted_neighbor_counts(points: DataFrame, r: float) -> DataFrame:
-    """Distinct points ``x, y, w`` with ``n_neighbors`` for each of their rows."""
-    _check(r)
-    pts = collapse(valid_points(points), ["x", "y"])
-    if r < 1:
-        # Distinct integer points are at least 1 apart: only repeats are neighbours.
-        return pts.withColumn("n_neighbors", F.col("w") - 1)
+def _cell(side: int, name: str):
+    return F.floor(F.col(name) / side).cast("long")
+
+
+def _count_neighbors(candidates: DataFrame, pts: DataFrame, r: float) -> DataFrame:
+    """``x, y, w, n_neighbors`` for each candidate, counted against all of ``pts``.
+
+    Candidates are copied to the 3 x 3 cells of side ``ceil(r)`` around their
+    own; all points stay in their one cell, so only the (smaller) candidate
+    side grows.
+    """
     side = int(math.ceil(r))
-    cx = F.floor(F.col("x") / side).cast("long")
-    cy = F.floor(F.col("y") / side).cast("long")
-    left = pts.withColumns({"cx": cx, "cy": cy})
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                         for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    right = (pts.select(F.col("x").alias("x2"), F.col("y").alias("y2"),
-                        F.col("w").alias("w2"), cx.alias("_cx"), cy.alias("_cy"),
-                        F.inline(offsets))
-             .select("x2", "y2", "w2", (F.col("_cx") + F.col("dx")).alias("cx"),
-                     (F.col("_cy") + F.col("dy")).alias("cy")))
+    left = (candidates.select("x", "y", "w", _cell(side, "x").alias("_cx"),
+                              _cell(side, "y").alias("_cy"), F.inline(offsets))
+            .select("x", "y", "w", (F.col("_cx") + F.col("dx")).alias("cx"),
+                    (F.col("_cy") + F.col("dy")).alias("cy")))
+    right = pts.select(F.col("x").alias("x2"), F.col("y").alias("y2"), F.col("w").alias("w2"),
+                       _cell(side, "x").alias("cx"), _cell(side, "y").alias("cy"))
     dx = F.col("x") - F.col("x2")
     dy = F.col("y") - F.col("y2")
     near = (left.join(right, ["cx", "cy"])
             .where((dx * dx + dy * dy).cast("double") <= F.lit(float(r) * float(r))))
-    return (near.groupBy("x", "y", "w")
-            .agg((F.sum("w2") - 1).alias("n_neighbors")))
+    return near.groupBy("x", "y", "w").agg((F.sum("w2") - 1).alias("n_neighbors"))
+
+
+def weighted_neighbor_counts(points: DataFrame, r: float) -> DataFrame:
+    """Distinct points ``x, y, w`` with ``n_neighbors`` for each of their rows."""
+    _check(r)
+    pts = collapse(valid_points(points), ["x", "y"])
+    if r < 1:
+        # Distinct integer points are at least 1 apart: only repeats are neighbours.
+        return pts.withColumn("n_neighbors", F.col("w") - 1)
+    return _count_neighbors(pts, pts, r)
 
 
 def neighbor_counts(points: DataFrame, r: float) -> DataFrame:
@@ -64,8 +75,21 @@ def neighbor_counts(points: DataFrame, r: float) -> DataFrame:
 def distance_outliers(points: DataFrame, k: int, r: float) -> DataFrame:
     """Point rows with fewer than ``k`` other rows within distance ``r``.
 
-    Both parameters are required and checked before any job runs.
+    Both parameters are required and checked before any job runs. A cell of
+    side ``floor(r / sqrt(2))`` has a diagonal of at most ``r``, so when it
+    holds more than ``k`` point rows each of them has at least ``k``
+    neighbours inside it and none can be an outlier (after Knorr and Ng);
+    only points of the other cells are tested against their neighbourhood.
     """
     _check(r, k)
-    flagged = weighted_neighbor_counts(points, r).where(F.col("n_neighbors") < k)
+    pts = collapse(valid_points(points), ["x", "y"])
+    if r < 1:
+        flagged = pts.where(F.col("w") - 1 < k)
+        return expand(flagged.select("x", "y", "w"))
+    side = max(1, int(math.floor(r / math.sqrt(2))))
+    fine = pts.withColumns({"_fx": _cell(side, "x"), "_fy": _cell(side, "y")})
+    crowded = (fine.groupBy("_fx", "_fy").agg(F.sum("w").alias("_n"))
+               .where(F.col("_n") > k))
+    candidates = fine.join(crowded, ["_fx", "_fy"], "left_anti").select("x", "y", "w")
+    flagged = _count_neighbors(candidates, pts, r).where(F.col("n_neighbors") < k)
     return expand(flagged.select("x", "y", "w"))

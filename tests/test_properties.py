@@ -75,3 +75,18 @@ def test_undamped_total_rank_never_rises(spark, edges):
         assert total <= previous + 1e-9
         previous = total
     assert len(ranks) == n_nodes
+
+
+@SETTINGS
+@given(points=st.lists(st.tuples(st.integers(-5, 40), st.integers(-5, 40)), min_size=1,
+                       max_size=50),
+       k=st.integers(0, 6), r=st.integers(0, 12))
+def test_distance_outliers_equal_brute_force(spark, points, k, r):
+    pts = spark.createDataFrame(points, "x long, y long")
+    want = []
+    for i, (x, y) in enumerate(points):
+        n = sum(1 for j, (a, b) in enumerate(points)
+                if j != i and (x - a) ** 2 + (y - b) ** 2 <= r * r)
+        if n < k:
+            want.append((x, y))
+    assert_same_rows(rows_of_spark(outliers.distance_outliers(pts, k, r)), want)
