@@ -5,7 +5,7 @@ distance ``r`` (coincident repeats included). Distinct points with their
 multiplicity are placed in cells of side ``ceil(r)``; every candidate pair
 lies in the same or an adjacent cell, so one side is copied to its 3 x 3
 cells and joined on the cell, followed by the exact squared-distance test.
-The verdict equals a brute-force pairwise check and does not depend on cell
+The result equals a brute-force pairwise check and does not depend on cell
 borders. In an integer space a cell holds at most ``ceil(r)^2`` distinct
 points, which bounds the pairs per point however dense the data.
 """

@@ -128,7 +128,7 @@ def run_report(spark: SparkSession, data_dir: str, out_dir: str, report) -> Data
     return df
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- the results in SQL
 
 _P = "(SELECT DISTINCT trans_id, cust_id, trans_total, num_items FROM purchases)"
 _C = "(SELECT DISTINCT * FROM customers)"

@@ -99,7 +99,7 @@ def run_airfield_ingest(spark: SparkSession, data_dir: str, table_dir: str,
     return table
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- the results in SQL
 
 _CSV_FIELDS = """
 WITH l AS (

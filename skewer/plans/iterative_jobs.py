@@ -122,7 +122,7 @@ def run_pagerank(spark: SparkSession, data_dir: str, progress_dir: str,
     return graph.pagerank(_links(spark, data_dir), iterations, damping, progress_dir)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- the results in SQL
 
 _E = "(SELECT src, dst FROM links WHERE src IS NOT NULL AND dst IS NOT NULL)"
 _NODES = f"(SELECT src AS node FROM {_E} UNION SELECT dst FROM {_E})"

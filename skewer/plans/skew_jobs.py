@@ -211,7 +211,7 @@ def run_purchases_load(spark: SparkSession, data_dir: str, target_dir: str) -> i
                           "trans_id")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- the results in SQL
 
 _C = "(SELECT DISTINCT * FROM customers)"
 

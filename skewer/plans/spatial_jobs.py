@@ -165,7 +165,7 @@ def run_density(spark: SparkSession, data_dir: str, top_dir: str, neighbors_dir:
     return top, nbrs
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- the results in SQL
 
 _PTS = "(SELECT x, y FROM geo_points WHERE x IS NOT NULL AND y IS NOT NULL)"
 _RECTS = ("(SELECT DISTINCT rect_id, x, y, h, w FROM rects "

@@ -82,7 +82,7 @@ def airfield_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_airfield_stream(spark, data_dir, new_work_dir(spark, "stream-airfields"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- the results in SQL
 
 _P = "(SELECT DISTINCT trans_id, cust_id, trans_total, num_items, trans_time FROM purchases)"
 
