@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 ALLOWED_LATENESS = "6 days"
 
 
+def utc_day(ts: str):
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400 * 1_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / micros_per_day).cast("int"))
+
+
 def customer_totals(purchases: DataFrame) -> DataFrame:
     """Running ``cust_id, n_trans, total`` over distinct purchases."""
     p = purchases.where(F.col("cust_id").isNotNull()).select(
@@ -43,7 +49,7 @@ def daily_totals(purchases: DataFrame, lateness: str = ALLOWED_LATENESS) -> Data
          .select("trans_id", "trans_time", "trans_total")
          .withWatermark("trans_time", lateness)
          .dropDuplicatesWithinWatermark(["trans_id"]))
-    return p.groupBy(F.to_date("trans_time").alias("day")).agg(
+    return p.groupBy(utc_day("trans_time").alias("day")).agg(
         F.count(F.lit(1)).alias("n_trans"),
         F.coalesce(F.sum("trans_total"), F.lit(0.0)).alias("total"))
 

@@ -87,3 +87,17 @@ def test_airfield_stream_query_equals_batch(spark):
     got = st.airfield_stream_ingest(spark, data_dir)
     want = ij.airfield_ingest(spark, data_dir)
     assert_same_rows(rows_of_spark(got.select(*want.columns)), rows_of_spark(want))
+
+
+def test_utc_day_ignores_session_time_zone(spark):
+    from skewer.streaming.aggregates import utc_day
+    df = spark.createDataFrame([("2026-01-01 23:30:00",), ("2026-01-02 00:30:00",)], "t string")
+    df = df.select(F.to_timestamp("t").alias("ts"))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        want = [str(r[0]) for r in df.select(utc_day("ts")).collect()]
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = [str(r[0]) for r in df.select(utc_day("ts")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert want == got == ["2026-01-01", "2026-01-02"]
