@@ -71,3 +71,25 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+#: Target size of one shuffle partition.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scaled_conf(input_bytes: int, cores: int) -> dict[str, str]:
+    """Settings for a run over ``input_bytes`` of input on ``cores`` executor cores.
+
+    Shuffles start with enough partitions for about ``PARTITION_BYTES`` each
+    (at least two per core) so no task must spill heavily; adaptive execution
+    then merges small partitions and splits skewed ones at run time.
+    """
+    partitions = max(2 * cores, -(-input_bytes // PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES // 2),
+    }

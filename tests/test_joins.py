@@ -41,3 +41,11 @@ def test_repartition_join_matches_plain_join(frames):
 def test_bounded_rows(spark):
     df = spark.range(10)
     assert joins.bounded_rows(df, 10) and not joins.bounded_rows(df, 9)
+
+
+def test_scaled_conf_sizes_partitions():
+    from skewer.session import scaled_conf
+    small = scaled_conf(10 * 1024 * 1024, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = scaled_conf(100 * 1024 ** 4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
