@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skewer.functions.rounding import mean_half_even
+from skewer.sources.fs import completed_steps
 from skewer.operators.spatial import valid_points
 from skewer.operators.weights import collapse
 
@@ -117,21 +118,6 @@ def _round_path(out_dir: str, r: int) -> str:
     return f"{out_dir.rstrip('/')}/round={r:04d}"
 
 
-def _done_rounds(spark: SparkSession, out_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return []
-    done = []
-    for st in fs.listStatus(base):
-        name = st.getPath().getName()
-        if name.startswith("round=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            done.append(int(name.split("=", 1)[1]))
-    return sorted(done)
-
-
 def _load_round(spark: SparkSession, out_dir: str, r: int) -> list[Centroid]:
     rows = spark.read.parquet(_round_path(out_dir, r)).orderBy("cluster_id").collect()
     return [Centroid(int(x.cluster_id), float(x.cx), float(x.cy), int(x.n)) for x in rows]
@@ -150,7 +136,7 @@ def kmeans(points: DataFrame, seeds: list[Centroid], max_iter: int = 6,
     spark = points.sparkSession
     rounds: list[list[Centroid]] = []
     if out_dir:
-        for r in _done_rounds(spark, out_dir):
+        for r in completed_steps(spark, out_dir):
             if r == len(rounds) + 1:
                 rounds.append(_load_round(spark, out_dir, r))
     previous = rounds[-1] if rounds else seeds

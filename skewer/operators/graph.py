@@ -9,11 +9,12 @@ keep the plan small and to let a stopped run resume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skewer.operators.joins import BROADCAST_ROW_LIMIT, bounded_rows
 from skewer.session import new_work_dir
+from skewer.sources.fs import completed_steps, remove_own
 
 
 def clean_edges(edges: DataFrame) -> DataFrame:
@@ -94,27 +95,6 @@ def _round_path(progress_dir: str, r: int) -> str:
     return f"{progress_dir.rstrip('/')}/round={r:05d}"
 
 
-def _last_saved(spark: SparkSession, progress_dir: str) -> int:
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(progress_dir)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return 0
-    best = 0
-    for st in fs.listStatus(base):
-        name = st.getPath().getName()
-        if name.startswith("round=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            best = max(best, int(name.split("=", 1)[1]))
-    return best
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def _broadcast_round(links_by_dst: DataFrame, fixed: DataFrame, ranks: DataFrame,
                      damping: float | None) -> DataFrame:
     """One round when the ranks fit a broadcast and links are partitioned by target.
@@ -171,7 +151,8 @@ def pagerank(edges: DataFrame, iterations: int = 50, damping: float | None = Non
         fixed = (nodes.join(receivers, "node", "left_anti")
                  .select("node", constant.alias("rank")).persist())
     links = links.persist()
-    start = min(_last_saved(spark, progress_dir), iterations) if keep else 0
+    done = completed_steps(spark, progress_dir) if keep else []
+    start = min(done[-1], iterations) if done else 0
     if start:
         ranks = spark.read.parquet(_round_path(progress_dir, start))
     else:
@@ -187,7 +168,7 @@ def pagerank(edges: DataFrame, iterations: int = 50, damping: float | None = Non
             ranks.write.mode("overwrite").parquet(path)
             ranks = spark.read.parquet(path)
             if saved and not keep:
-                _remove(spark, saved)
+                remove_own(spark, saved)
             saved = path
     links.unpersist()
     nodes.unpersist()

@@ -14,14 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from skewer.operators.dedupe import once_per_key
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) or (
-        fs.exists(hpath) and len(fs.listStatus(hpath)) > 0)
+from skewer.sources.fs import has_files
 
 
 def merge_new_keys(spark: SparkSession, incoming: DataFrame, target_path: str,
@@ -33,7 +26,7 @@ def merge_new_keys(spark: SparkSession, incoming: DataFrame, target_path: str,
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     fresh = once_per_key(incoming, keys)
-    if _exists(spark, target_path):
+    if has_files(spark, target_path):
         held = spark.read.schema(incoming.schema).parquet(target_path).select(*keys)
         fresh = fresh.join(held, keys, "left_anti")
     fresh = fresh.persist()
@@ -41,7 +34,7 @@ def merge_new_keys(spark: SparkSession, incoming: DataFrame, target_path: str,
         n = fresh.count()
         if n:
             fresh.write.mode("append").parquet(target_path)
-        elif not _exists(spark, target_path):
+        elif not has_files(spark, target_path):
             fresh.write.mode("append").parquet(target_path)
         return n
     finally:

@@ -16,13 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skewer.schemas import TABLES
-
-
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+from skewer.sources.fs import is_dir
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
@@ -36,7 +30,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    if _is_dir(spark, path):
+    if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
