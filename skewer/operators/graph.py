@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skewer.operators.joins import BROADCAST_ROW_LIMIT, bounded_rows
+from skewer.operators.joins import BROADCAST_ROW_LIMIT, bounded_size
 from skewer.session import new_work_dir
 from skewer.sources.fs import completed_steps, remove_own
 
@@ -141,7 +141,7 @@ def pagerank(edges: DataFrame, iterations: int = 50, damping: float | None = Non
     nodes = graph_nodes(edges).persist()
     # Ranks and degrees have at most one row per node; broadcast them only
     # under a proven bound on the number of nodes.
-    small = bounded_rows(nodes, BROADCAST_ROW_LIMIT)
+    small = bounded_size(nodes.select("node", F.lit(0.0).alias("rank")), BROADCAST_ROW_LIMIT)
     links = weighted_links(edges, broadcast_degrees=small)
     fixed = None
     if small:

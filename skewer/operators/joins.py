@@ -1,7 +1,7 @@
 """Equi-joins of a fact table to a dimension, with a checked broadcast.
 
-A dimension is broadcast only after its row count has been measured and
-found under a limit; otherwise the join shuffles both sides and relies on
+A dimension is broadcast only after its row count and the bytes of its
+values have been measured and found under limits; otherwise the join shuffles both sides and relies on
 adaptive execution, which splits skewed partitions at run time.
 """
 
@@ -9,11 +9,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Largest dimension, in rows, that is ever broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
+#: Largest dimension, in bytes of its values, that is ever broadcast.
+BROADCAST_BYTE_LIMIT = 128 * 1024 * 1024
+
+
+def row_bytes(schema: T.StructType) -> Column:
+    """Bytes a row's values take: text by its length, other values as fixed words."""
+    parts = []
+    for field in schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            parts.append(F.coalesce(F.octet_length(c), F.lit(0)) + 8)
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            parts.append(F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)) + 8)
+        else:
+            parts.append(F.lit(8))
+    total = F.lit(16)
+    for part in parts:
+        total = total + part
+    return total.cast("long")
 
 
 def bounded_rows(df: DataFrame, limit: int) -> bool:
@@ -25,9 +45,24 @@ def bounded_rows(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def maybe_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(dim)`` when its size is proven under ``limit`` rows, else ``dim``."""
-    return F.broadcast(dim) if limit > 0 and bounded_rows(dim, limit) else dim
+def bounded_size(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                 max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows holding at most ``max_bytes``.
+
+    One job over at most ``max_rows + 1`` rows measures both, so a frame far
+    over the bound is not read in full.
+    """
+    if max_rows <= 0 or max_bytes <= 0:
+        return False
+    measured = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(row_bytes(df.schema)).alias("b")).first()
+    return measured["n"] <= max_rows and (measured["b"] or 0) <= max_bytes
+
+
+def maybe_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
+                    max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``broadcast(dim)`` when its size is proven under the bounds, else ``dim``."""
+    return F.broadcast(dim) if bounded_size(dim, limit, max_bytes) else dim
 
 
 def first_per_key(dim: DataFrame, on: Sequence[str], order_by: str | Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skewer.functions.hashing import uniform
-from skewer.operators.joins import BROADCAST_ROW_LIMIT, bounded_rows
+from skewer.operators.joins import BROADCAST_ROW_LIMIT, bounded_rows, bounded_size
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 0,
@@ -127,7 +127,7 @@ def skew_join(fact: DataFrame, dim: DataFrame, on: str, how: str = "inner",
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
-    small = broadcast_limit > 0 and bounded_rows(dim, broadcast_limit)
+    small = bounded_size(dim, broadcast_limit)
     if small and not split_always:
         return fact.join(F.broadcast(dim), on, how)
     if hot is None:

@@ -49,3 +49,12 @@ def test_scaled_conf_sizes_partitions():
     assert small["spark.sql.shuffle.partitions"] == "16"
     big = scaled_conf(100 * 1024 ** 4, 8000)
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
+
+
+def test_bounded_size_counts_text_bytes(spark):
+    df = spark.createDataFrame([(i, "x" * 1000) for i in range(100)], "id long, s string")
+    assert joins.bounded_size(df, 100, 200_000)
+    assert not joins.bounded_size(df, 100, 50_000)
+    assert not joins.bounded_size(df, 99, 10 ** 9)
+    plan = joins.maybe_broadcast(df, 100, 50_000)
+    assert "broadcast" not in plan._jdf.queryExecution().analyzed().toString().lower()
