@@ -101,3 +101,15 @@ def test_utc_day_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert want == got == ["2026-01-01", "2026-01-02"]
+
+
+def test_horizon_bounded_dedupe_matches_batch_when_repeats_are_recent(spark, tmp_out):
+    from skewer.streaming import aggregates
+    from skewer.streaming.io import epoch_writer, read_latest, run_until_caught_up, table_stream
+    data_dir = sf_dir("sf0.01")
+    stream = table_stream(spark, data_dir, "purchases")
+    out = os.path.join(tmp_out, "out")
+    run_until_caught_up(aggregates.customer_totals(stream, horizon="30 days"),
+                        epoch_writer(out), os.path.join(tmp_out, "ck"))
+    check_against_sql(read_latest(spark, out, ["cust_id"]), data_dir,
+                      st.PURCHASE_STREAM_CUSTOMER_TOTALS_SQL)
