@@ -137,3 +137,52 @@ FROM r WHERE reason IS NULL"""
 
 CUSTOMER_CSV_REJECTS_SQL = _CSV_FIELDS + """
 SELECT file_name, line_no, line, reason FROM r WHERE reason IS NOT NULL"""
+
+# A record runs from a line's "{" to the first "}" after it, possibly on a
+# later line; the lines in between are joined with newlines.
+_AIRFIELD_RECORDS = """
+WITH l AS (SELECT file_name, line_no, line FROM airfield_lines),
+starts AS (SELECT file_name, line_no AS s, strpos(line, '{') AS p FROM l
+           WHERE strpos(line, '{') > 0),
+ends AS (SELECT file_name, line_no AS e, strpos(line, '}') AS q FROM l
+         WHERE strpos(line, '}') > 0),
+span AS (SELECT st.file_name, st.s, st.p, min(en.e) AS e
+         FROM starts st JOIN ends en ON en.file_name = st.file_name
+          AND (en.e > st.s OR (en.e = st.s AND en.q > st.p))
+         GROUP BY st.file_name, st.s, st.p),
+rec AS (
+  SELECT sp.file_name, sp.s AS line_no,
+         string_agg(CASE WHEN l.line_no = sp.s AND l.line_no = sp.e
+                           THEN substr(l.line, sp.p, strpos(l.line, '}') - sp.p + 1)
+                         WHEN l.line_no = sp.s THEN substr(l.line, sp.p)
+                         WHEN l.line_no = sp.e THEN substr(l.line, 1, strpos(l.line, '}'))
+                         ELSE l.line END, chr(10) ORDER BY l.line_no) AS text
+  FROM span sp JOIN l ON l.file_name = sp.file_name AND l.line_no BETWEEN sp.s AND sp.e
+  GROUP BY sp.file_name, sp.s),
+parsed AS (
+  SELECT *, CASE WHEN json_valid(text) THEN json_type(text) = 'OBJECT' ELSE false END AS ok
+  FROM rec)"""
+
+AIRFIELD_INGEST_SQL = _AIRFIELD_RECORDS + """
+SELECT file_name, line_no,
+       CAST(json_extract(text, '$.id') AS BIGINT) AS id,
+       json_extract_string(text, '$.ident') AS ident,
+       json_extract_string(text, '$.kind') AS kind,
+       json_extract_string(text, '$.name') AS name,
+       json_extract_string(text, '$.country') AS country,
+       json_extract_string(text, '$.flags') AS flags,
+       CAST(json_extract(text, '$.latitude') AS DOUBLE) AS latitude,
+       CAST(json_extract(text, '$.longitude') AS DOUBLE) AS longitude,
+       CAST(json_extract(text, '$.elevation') AS INTEGER) AS elevation,
+       json_extract_string(text, '$.municipality') AS municipality
+FROM parsed WHERE ok"""
+
+AIRFIELD_REJECTS_SQL = _AIRFIELD_RECORDS + """
+SELECT file_name, line_no, text FROM parsed WHERE NOT ok"""
+
+ELEVATION_BY_FLAG_SQL = _AIRFIELD_RECORDS + """
+SELECT json_extract_string(text, '$.flags') AS flags,
+       max(CAST(json_extract(text, '$.elevation') AS INTEGER)) AS max_elevation,
+       min(CAST(json_extract(text, '$.elevation') AS INTEGER)) AS min_elevation
+FROM parsed WHERE ok AND json_extract_string(text, '$.flags') IS NOT NULL
+GROUP BY 1"""

@@ -14,7 +14,10 @@ from tests.oracle import assert_same_rows, check_against_sql, rows_of_spark
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", [(ij.customer_csv_ingest, ij.CUSTOMER_CSV_INGEST_SQL),
-                                       (ij.customer_csv_rejects, ij.CUSTOMER_CSV_REJECTS_SQL)])
+                                       (ij.customer_csv_rejects, ij.CUSTOMER_CSV_REJECTS_SQL),
+                                       (ij.airfield_ingest, ij.AIRFIELD_INGEST_SQL),
+                                       (ij.airfield_rejects, ij.AIRFIELD_REJECTS_SQL),
+                                       (ij.elevation_by_flag, ij.ELEVATION_BY_FLAG_SQL)])
 def test_customer_csv_matches_sql(spark, sf, query, sql):
     data_dir = sf_dir(sf)
     check_against_sql(query(spark, data_dir), data_dir, sql)
