@@ -195,3 +195,65 @@ SELECT CAST(cluster_id AS INTEGER) AS cluster_id,
                   THEN 1 ELSE 0 END) / 100.0 AS cy,
        n
 FROM q"""
+
+
+def _kmeans_sql(max_iter: int, select: str) -> str:
+    """Unrolled k-means: one CTE per round, then the round where it stops."""
+    dist = ("(p.x * 100 - CAST(round(c.cx * 100) AS BIGINT)) "
+            "* (p.x * 100 - CAST(round(c.cx * 100) AS BIGINT)) "
+            "+ (p.y * 100 - CAST(round(c.cy * 100) AS BIGINT)) "
+            "* (p.y * 100 - CAST(round(c.cy * 100) AS BIGINT))")
+    half_even = ("(q{a} + CASE WHEN 2 * (s{a} - q{a} * n) > n "
+                 "OR (2 * (s{a} - q{a} * n) = n AND q{a} % 2 = 1) THEN 1 ELSE 0 END) / 100.0")
+    ctes = ["pts AS (SELECT x, y FROM geo_points WHERE x IS NOT NULL AND y IS NOT NULL)",
+            "w AS (SELECT x, y, count(*) AS cnt FROM pts GROUP BY x, y)",
+            "c0 AS (SELECT cluster_id, cx, cy FROM kmeans_seeds)"]
+    for i in range(1, max_iter + 1):
+        ctes.append(f"""a{i} AS (SELECT p.x, p.y, p.cnt,
+              arg_min(c.cluster_id, [{dist}, -c.cluster_id]) AS cluster_id
+       FROM w p, c{i - 1} c GROUP BY p.x, p.y, p.cnt)""")
+        ctes.append(f"""g{i} AS (SELECT cluster_id, CAST(sum(x * cnt) AS HUGEINT) * 100 AS sx,
+              CAST(sum(y * cnt) AS HUGEINT) * 100 AS sy, CAST(sum(cnt) AS BIGINT) AS n
+       FROM a{i} GROUP BY cluster_id)""")
+        ctes.append(f"""c{i} AS MATERIALIZED (
+       SELECT cluster_id, {half_even.format(a='x')} AS cx, {half_even.format(a='y')} AS cy, n
+       FROM (SELECT *, CAST(floor(sx / n) AS HUGEINT) AS qx,
+                    CAST(floor(sy / n) AS HUGEINT) AS qy FROM g{i}))""")
+    moves = " UNION ALL ".join(
+        f"SELECT {i} AS r, EXISTS (SELECT 1 FROM c{i} a LEFT JOIN c{i - 1} b "
+        f"USING (cluster_id) WHERE b.cluster_id IS NULL OR a.cx <> b.cx OR a.cy <> b.cy) AS moved"
+        for i in range(1, max_iter + 1))
+    ctes.append(f"mv AS ({moves})")
+    ctes.append(f"stop AS (SELECT coalesce(min(r) FILTER (WHERE NOT moved), {max_iter}) AS r "
+                "FROM mv)")
+    rounds = " UNION ALL ".join(f"SELECT {i} AS round, cluster_id, cx, cy, n FROM c{i}"
+                                for i in range(1, max_iter + 1))
+    ctes.append(f"rounds AS ({rounds})")
+    ctes.append("final AS (SELECT r.cluster_id, r.cx, r.cy, r.n, s.r AS iterations, "
+                "NOT m.moved AS converged FROM rounds r JOIN stop s ON r.round = s.r "
+                "JOIN mv m ON m.r = s.r)")
+    return "WITH " + ",\n".join(ctes) + "\n" + select
+
+
+KMEANS_ROUND_CENTROIDS_SQL = _kmeans_sql(MAX_ITER, """
+SELECT CAST(round AS INTEGER) AS round, CAST(cluster_id AS INTEGER) AS cluster_id, cx, cy, n
+FROM rounds WHERE round <= (SELECT r FROM stop)""")
+
+KMEANS_CLUSTERS_SQL = _kmeans_sql(MAX_ITER, """
+SELECT CAST(cluster_id AS INTEGER) AS cluster_id, cx, cy, n,
+       CAST(iterations AS INTEGER) AS iterations, converged
+FROM final""")
+
+KMEANS_FINAL_ASSIGNMENT_SQL = _kmeans_sql(MAX_ITER, """
+, best AS (
+  SELECT p.x, p.y, arg_min([c.cluster_id, d2], [d2, -c.cluster_id]) AS pick
+  FROM (SELECT DISTINCT x, y FROM pts) p,
+       LATERAL (SELECT cluster_id,
+                       (p.x * 100 - CAST(round(cx * 100) AS BIGINT))
+                       * (p.x * 100 - CAST(round(cx * 100) AS BIGINT))
+                       + (p.y * 100 - CAST(round(cy * 100) AS BIGINT))
+                       * (p.y * 100 - CAST(round(cy * 100) AS BIGINT)) AS d2
+                FROM final) c
+  GROUP BY p.x, p.y)
+SELECT p.x, p.y, CAST(b.pick[1] AS INTEGER) AS cluster_id, sqrt(b.pick[2]) / 100 AS distance
+FROM pts p JOIN best b USING (x, y)""")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skewer.plans.ingest_jobs import AIRFIELD_INGEST_SQL
 from skewer.session import new_work_dir
 from skewer.streaming import aggregates
 from skewer.streaming.ingest import airfield_batch_writer
@@ -100,6 +101,9 @@ SELECT CAST(trans_time AS DATE) AS day, count(*) AS n_trans,
        coalesce(sum(trans_total), 0.0) AS total
 FROM {_P} WHERE trans_time IS NOT NULL GROUP BY 1"""
 
+#: Once all input is consumed, the stream holds the same rows as the batch ingest.
+AIRFIELD_STREAM_INGEST_SQL = AIRFIELD_INGEST_SQL
+
 LINK_STREAM_OUT_DEGREES_SQL = """
 SELECT src AS node, count(*) AS out_degree FROM links
 WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY src"""

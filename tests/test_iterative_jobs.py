@@ -140,3 +140,13 @@ def test_pagerank_shuffle_path_equals_broadcast_path(spark, monkeypatch, damping
     monkeypatch.setattr(graph, "BROADCAST_ROW_LIMIT", 1)
     large = rows_of_spark(graph.pagerank(links, 12, damping))
     assert_same_rows(large, small)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", [
+    (it.kmeans_round_centroids, it.KMEANS_ROUND_CENTROIDS_SQL),
+    (it.kmeans_clusters, it.KMEANS_CLUSTERS_SQL),
+    (it.kmeans_final_assignment, it.KMEANS_FINAL_ASSIGNMENT_SQL)])
+def test_kmeans_matches_unrolled_sql(spark, sf, query, sql):
+    data_dir = sf_dir(sf)
+    check_against_sql(query(spark, data_dir), data_dir, sql)

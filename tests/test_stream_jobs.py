@@ -87,6 +87,7 @@ def test_airfield_stream_query_equals_batch(spark):
     got = st.airfield_stream_ingest(spark, data_dir)
     want = ij.airfield_ingest(spark, data_dir)
     assert_same_rows(rows_of_spark(got.select(*want.columns)), rows_of_spark(want))
+    check_against_sql(got.select(*want.columns), data_dir, st.AIRFIELD_STREAM_INGEST_SQL)
 
 
 def test_utc_day_ignores_session_time_zone(spark):
