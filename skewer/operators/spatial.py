@@ -107,7 +107,12 @@ def _contained(joined: DataFrame) -> DataFrame:
 
 
 def _weighted_pairs(points: DataFrame, rects: DataFrame, cell_size: int) -> DataFrame:
-    """(rect_id, x, y, w) for each distinct point and rectangle containing it.
+    """(rect_id, x, y, w) for each distinct point and rectangle containing it."""
+    return _box_pairs(points, _boxes(rects), cell_size)
+
+
+def _box_pairs(points: DataFrame, boxes: DataFrame, cell_size: int) -> DataFrame:
+    """(rect_id, x, y, w) for boxes ``rect_id, x1, y1, x2, y2`` given once per id.
 
     Two grid levels bound the copies of a rectangle: one covering at most
     ``MAX_FINE_CELLS`` cells joins on the fine grid, a larger one on a grid
@@ -116,7 +121,7 @@ def _weighted_pairs(points: DataFrame, rects: DataFrame, cell_size: int) -> Data
     """
     coarse_size = cell_size * COARSE_FACTOR
     pts = collapse(valid_points(points), ["x", "y"])
-    boxes = _boxes(rects).withColumn("_fine", _n_cells(cell_size) <= MAX_FINE_CELLS)
+    boxes = boxes.withColumn("_fine", _n_cells(cell_size) <= MAX_FINE_CELLS)
     fine = cover_cells(boxes.where("_fine").drop("_fine"), cell_size)
     fine_pairs = _contained(assign_cells(pts, cell_size).join(fine, ["col", "row"]))
     large = boxes.where("NOT _fine").drop("_fine")
@@ -139,12 +144,10 @@ def spatial_join(points: DataFrame, rects: DataFrame, cell_size: int = 20) -> Da
 def spatial_join_window(points: DataFrame, rects: DataFrame, window: Window,
                         cell_size: int = 20) -> DataFrame:
     """:func:`spatial_join` for points inside ``window``; both inputs pruned first."""
+    if cell_size <= 0:
+        raise ValueError("cell_size must be positive")
     pts = points_in_window(points, window)
-    near = (rects_in_window(rects, window)
-            .select("rect_id", F.col("x1").alias("x"), F.col("y1").alias("y"),
-                    (F.col("y2") - F.col("y1")).alias("h"),
-                    (F.col("x2") - F.col("x1")).alias("w")))
-    return spatial_join(pts, near, cell_size)
+    return expand(_box_pairs(pts, rects_in_window(rects, window), cell_size))
 
 
 def rect_point_counts(points: DataFrame, rects: DataFrame, cell_size: int = 20) -> DataFrame:
