@@ -1,7 +1,7 @@
 """Toxicity of documents, by their nearest labelled examples.
 
-A document is a TF-IDF vector over word beginnings that differ between toxic
-and other examples. Its nearest examples by exact cosine vote on its score,
+A document is a TF-IDF vector over word beginnings that are more common in toxic
+examples than in others. Its nearest examples by exact cosine vote on its score,
 each with its similarity as weight, and are returned as evidence. Documents
 without any such word get the share of toxic ones among examples like them.
 
@@ -23,13 +23,13 @@ from skewer.llm.text_arrays import Words, text_slices
 EXAMPLES = 10_000
 #: At most so many terms, those that tell most about the label.
 TERMS = 2_048
-#: Least evidence (log-likelihood ratio) that a term differs between the labels.
+#: Least evidence (log-likelihood ratio) that a term is more common in toxic examples.
 EVIDENCE = 20.0
 #: A term is a word's first 4, 5, 6 or 8 bytes, or a shorter word as a whole.
 WIDTHS = (4, 5, 6, 8)
 NEIGHBOURS = 15
 #: Examples in a block of the index.
-BLOCK = 128
+BLOCK = 1_024
 #: Weight of the overall share of toxic examples in each vote.
 PRIOR_WEIGHT = 0.2
 
@@ -143,7 +143,7 @@ def _unit(doc: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
 
 
 def _choose_terms(examples: DataFrame) -> np.ndarray:
-    """Codes of the terms whose share of documents differs most between the labels."""
+    """Codes of the terms that tell most clearly of a toxic document."""
 
     def count(batches):
         for batch, texts in text_slices(batches):
@@ -168,11 +168,33 @@ def _choose_terms(examples: DataFrame) -> np.ndarray:
     evidence = 2 * (part(bad, n * share) + part(n - bad, n * (1 - share)))
     chosen = (examples.select("toxic", "text").mapInArrow(count, "code long, n long, bad long")
               .groupBy("code").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-              .withColumn("evidence", evidence).where(F.col("evidence") >= EVIDENCE)
+              .withColumn("evidence", evidence)
+              .where((F.col("evidence") >= EVIDENCE) & (bad > n * share))
               .orderBy(F.desc("evidence"), "code").limit(TERMS).select("code").toPandas())
     return chosen["code"].to_numpy(np.int64).view(np.uint64)
 
 
+def _one_of_each(examples: DataFrame) -> DataFrame:
+    """Keep one example of most groups of copies, whose chance words would look telling.
+
+    Texts that agree in the smallest hash of their five-word windows count as copies.
+    """
+
+    def run(batches):
+        for batch, texts in text_slices(batches):
+            words = Words(texts)
+            at, hashes = words.shingles(5)
+            least = np.full(len(texts), np.iinfo(np.uint64).max)
+            np.minimum.at(least, words.doc[at], hashes)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(least.view(np.int64))], ["doc_id", "sketch"])
+
+    first = (examples.select("doc_id", "text").mapInArrow(run, "doc_id long, sketch long")
+             .groupBy(F.when(F.col("sketch") == -1, F.col("doc_id")), "sketch")
+             .agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
+    return examples.join(first, "doc_id", "left_semi")
+
+
 def _document_counts(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """In how many of all documents each term occurs, with the number of documents at the end."""
     size = len(vocabulary.codes)
@@ -200,7 +222,7 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> tuple[V
     sample = (labels.where("toxic in (0, 1) and doc_id is not null")
               .groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples))
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    rows = _one_of_each(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
     vocabulary = Vocabulary(_choose_terms(rows))
     counts = _document_counts(docs, vocabulary)
 
