@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skewer.llm import byte_pairs, mixing, page_text, quality, top_k, toxicity
+from skewer.llm import (byte_pairs, byte_repeats, mixing, near_duplicates, page_text, quality,
+                        top_k, toxicity, word_repeats)
 from skewer.llm.ship import ship_package
-from skewer.session import new_work_dir
+from skewer.llm.storage import stored
 from skewer.sources.tables import table_path
 
 TABLES = {
@@ -27,14 +28,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stored(table: DataFrame, purpose: str) -> DataFrame:
-    """Write an intermediate table to the shared folder and read it again."""
-    spark = table.sparkSession
-    path = f"{new_work_dir(spark, purpose)}/table"
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
-
-
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """BPE token count and digests of ids and decoded text, per document."""
     return byte_pairs.token_digests(read_table(spark, data_dir, "documents"))
@@ -75,3 +68,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score_documents(read_table(spark, data_dir, "documents"), labels)
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near-duplicates that each document belongs to; the first one is kept."""
+    return near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without byte strings that stand earlier in the corpus."""
+    return byte_repeats.repeat_digests(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of documents before it."""
+    return word_repeats.passage_digests(read_table(spark, data_dir, "documents"))
