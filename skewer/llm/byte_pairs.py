@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -130,15 +131,16 @@ def decode_column(spark: SparkSession, ids: Column, ranks: bytes) -> Column:
     return decode(ids)
 
 
-def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``doc_id`` and ``ids`` of every document row, ``decoded`` beside them.
+def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None,
+                     carried: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``ids`` of every document row, with ``decoded`` and the columns ``carried``.
 
     Null and empty texts get zero ids; rows are neither dropped nor merged, so
-    repeated rows stay. Other columns of ``docs`` play no part.
+    repeated rows stay.
     """
     spark = docs.sparkSession
     ranks = read_ranks(tokenizer_dir)
-    encoded = docs.select("doc_id", encode_column(spark, F.col("text"), ranks).alias("ids"))
+    encoded = docs.select(*carried, encode_column(spark, F.col("text"), ranks).alias("ids"))
     return encoded.withColumn("decoded", decode_column(spark, F.col("ids"), ranks))
 
 

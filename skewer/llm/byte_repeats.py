@@ -21,23 +21,28 @@ from skewer.llm.repeats import Unit, covered_spans, merged, ranges, with_spans
 
 #: Length in bytes from which a repeated string is removed.
 WINDOW = 100
-GRAM = 32
+GRAM = 37
 
 
 def suffix_ranks(text: np.ndarray, depth: int) -> np.ndarray:
     """Rank of each suffix by its first ``depth`` bytes; equal ranks for equal prefixes.
 
-    Bytes past the end count as zeros, so ranks near the end mean less.
+    Bytes past the end count as zeros, so ranks near the end mean less. Ranks
+    by four bytes are read off directly; each sort then doubles the depth.
     """
-    ranks, known = text.astype(np.int64), 1
+    padded = np.concatenate((text, np.zeros(4, np.uint8))).astype(np.uint64)
+    known = min(4, depth)
+    ranks = np.zeros(len(text), np.uint64)
+    for i in range(known):
+        ranks = ranks << np.uint64(8) | padded[i:len(text) + i]
     while known < depth:
         step = min(known, depth - known)
-        after = np.zeros_like(ranks)
-        after[:len(ranks) - step] = ranks[step:]
-        pair = ranks * (int(after.max()) + 1) + after
-        order = np.argsort(pair, kind="stable")
-        new = np.diff(pair[order], prepend=pair[order[:1]]) != 0
-        ranks = np.empty_like(ranks)
+        pair = ranks << np.uint64(32)
+        pair[:len(ranks) - step] |= ranks[step:]
+        order = np.argsort(pair)
+        ordered = pair[order]
+        new = np.zeros(len(order), np.uint64)
+        new[1:] = ordered[1:] != ordered[:-1]
         ranks[order] = np.cumsum(new)
         known += step
     return ranks

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skewer.llm import (byte_pairs, byte_repeats, mixing, near_duplicates, page_text, quality,
-                        top_k, toxicity, word_repeats)
+                        shards, top_k, toxicity, word_repeats)
 from skewer.llm.ship import ship_package
 from skewer.llm.storage import stored
 from skewer.sources.tables import table_path
@@ -83,3 +83,10 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of documents before it."""
     return word_repeats.passage_digests(read_table(spark, data_dir, "documents"))
+
+
+def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shards of near equal bytes for all documents, equal texts together."""
+    return shards.assign(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))

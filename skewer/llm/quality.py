@@ -7,6 +7,8 @@ depends on its text alone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -122,7 +124,8 @@ def _statistics(docs: DataFrame, model: Trees | None, *carried: str) -> DataFram
     types = dict(docs.dtypes)
     schema = [f"`{name}` {types[name]}" for name in carried]
     schema += [f"{name} long" for name in COUNTS] + ["score double"]
-    return docs.select(*carried, "text").mapInArrow(run, ", ".join(schema))
+    texts = docs.select(*(F.col(name) for name in carried), F.col("text"))
+    return texts.mapInArrow(run, ", ".join(schema))
 
 
 def fit_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Trees | None:
@@ -142,17 +145,21 @@ def fit_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS
     return fit(features(table[COUNTS].to_numpy()), y, np.array(list(FEATURES.values())))
 
 
-def judge(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
+          carried: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Statistics and verdict of every document.
 
     ``base_failed``: fewer than 50 words, or over half of them in repeated
     three-word windows. ``kept``: not that, and the model's ``score`` is at
     least a half. A null text counts as empty and fails; repeated rows are each
-    judged; other columns of ``docs`` play no part.
+    judged. The columns ``carried`` come first in the result, unchanged; others of
+    ``docs`` play no part.
     """
-    judged = _statistics(docs, fit_model(docs, labels, sample_rows), "doc_id")
+    inputs = docs.select(*(F.col(name).alias(f"in_{name}") for name in carried), "text")
+    judged = _statistics(inputs, fit_model(docs, labels, sample_rows),
+                         *(f"in_{name}" for name in carried))
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
     return judged.withColumn("base_failed", failed).select(
-        "doc_id", *COUNTS[:5], "base_failed",
+        *(F.col(f"in_{name}").alias(name) for name in carried), *COUNTS[:5], "base_failed",
         (~F.col("base_failed") & (F.col("score") >= 0.5)).alias("kept"), "score")

@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skewer.llm.storage import stored
-from skewer.llm.text_arrays import Words, byte_sums, mix, stretch_hash, text_slices
+from skewer.llm.text_arrays import Words, byte_sums, row_hashes, stretch_hash, text_slices
 
-_PLACE_BITS = np.uint64(28)
-SLICE_BYTES = 2 << 20
+#: Low bits of a gram's order that hold its place.
+_PLACES = np.uint64((1 << 28) - 1)
+SLICE_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -46,14 +47,15 @@ class Symbols:
     """Symbols of several texts in a row; ``begin`` has each text's first, ``size`` its number."""
 
     def __init__(self, texts: list[bytes], unit: Unit):
-        words = Words(texts)
-        self.words = words
         if unit.words:
+            words = Words(texts)
             self.begin, self.size = words.first[:-1], words.counts
             self.codes, self.sums = words.hash, words.word_sums
         else:
-            self.begin, self.size = words.doc_start[:-1], np.diff(words.doc_start) - 1
-            self.codes, self.sums = words.buf, byte_sums(words.buf)
+            self.size = np.fromiter(map(len, texts), np.int64, len(texts))
+            self.begin = np.cumsum(self.size) - self.size
+            self.codes = np.frombuffer(b"".join(texts), np.uint8)
+            self.sums = byte_sums(self.codes)
 
 
 def _least_of(values: np.ndarray, width: int) -> np.ndarray:
@@ -72,26 +74,26 @@ def phrases(symbols: Symbols, unit: Unit) -> tuple[np.ndarray, ...]:
     none = np.zeros(0, np.int64)
     if total < unit.window:
         return none, none, none, none.view(np.uint64), none.view(np.uint64)
-    place = np.arange(total - unit.gram + 1)
-    grams = stretch_hash(symbols.sums, place, place + unit.gram)
-    ordered = (mix(grams) >> _PLACE_BITS << _PLACE_BITS) | (
-        place.astype(np.uint64) & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1)))
+    # the order of grams: hash first, then place, so that of equal grams the first wins
+    ordered = row_hashes(symbols.sums, unit.gram)
+    ordered &= ~_PLACES
+    ordered |= np.arange(len(ordered), dtype=np.uint64) & _PLACES
     least = _least_of(ordered, unit.window - unit.gram + 1)
-    whole = np.zeros(total + 1, np.int8)
-    long = symbols.size >= unit.window
-    whole[symbols.begin[long]] += 1
-    whole[(symbols.begin + symbols.size)[long] - unit.window + 1] -= 1
-    at = np.flatnonzero(np.cumsum(whole[:len(least)], dtype=np.int8))
-    if not len(at):
-        return none, none, none, none.view(np.uint64), none.view(np.uint64)
-    anchors = least[at]
-    first = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1])))
-    count = np.diff(np.append(first, len(at)))
-    start = at[first]
+    # windows that cross from one text into the next do not count
+    last = symbols.begin + symbols.size - unit.window
+    edge = np.ones(len(least) + 1, bool)
+    np.not_equal(least[1:], least[:-1], out=edge[1:-1])
+    crossing = np.clip(np.concatenate((last + 1, symbols.begin)), 0, len(least))
+    edge[crossing] = True
+    edges = np.flatnonzero(edge)
+    start, count = edges[:-1], np.diff(edges)
     doc = np.searchsorted(symbols.begin + symbols.size, start, side="right")
-    back = (start.astype(np.uint64) - anchors[first]) & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))
-    anchor_at = start + ((1 << 28) - back.astype(np.int64)) % (1 << 28)
-    return (doc, start - symbols.begin[doc], count, grams[anchor_at],
+    whole = start <= last[doc]
+    doc, start, count = doc[whole], start[whole], count[whole]
+    back = (least[start] - start.astype(np.uint64)) & _PLACES
+    anchor = start + back.astype(np.int64)
+    return (doc, start - symbols.begin[doc], count,
+            stretch_hash(symbols.sums, anchor, anchor + unit.gram),
             stretch_hash(symbols.sums, start, start + count - 1 + unit.window))
 
 
@@ -170,7 +172,7 @@ def _contents(batches: Iterator[pa.RecordBatch], unit: Unit) -> Iterator[pa.Reco
 
 
 #: Bytes of phrases resolved at once; all phrases of an anchor stay together.
-RESOLVE_BYTES = 4 << 20
+RESOLVE_BYTES = 1 << 20
 
 
 def _resolved(batches: Iterator[pa.RecordBatch], resolve: Callable) -> Iterator[pa.RecordBatch]:
@@ -213,6 +215,6 @@ def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
     return [tuple(x) for x in out]
 
 
-def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``spans`` of every document; null spans where nothing repeats."""
-    return docs.select("doc_id", "text").join(spans, "doc_id", "left")
+def with_spans(docs: DataFrame, spans: DataFrame, *carried: str) -> DataFrame:
+    """``doc_id``, ``text``, ``spans`` and other columns; null spans where nothing repeats."""
+    return docs.select("doc_id", "text", *carried).join(spans, "doc_id", "left")

@@ -62,6 +62,17 @@ def stretch_hash(sums: tuple[np.ndarray, np.ndarray], start: np.ndarray,
     return mix((prefix[end] - prefix[start]) * down[start] + (end - start).astype(np.uint64))
 
 
+def row_hashes(sums: tuple[np.ndarray, np.ndarray], width: int) -> np.ndarray:
+    """Cheaper hashes, of another kind, of every ``width`` consecutive codes."""
+    prefix, down = sums
+    h = prefix[width:] - prefix[:-width]
+    h *= down[:len(h)]
+    h ^= h >> _U(32)
+    h *= _U(0xD6E8FEB86659FD93)
+    h ^= h >> _U(32)
+    return h
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], text: str = "text", lower: bool = False,
                 max_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut batches into slices of about ``max_bytes`` of text; a null text is empty."""

@@ -10,7 +10,7 @@ spans at or above the window length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
@@ -109,13 +109,15 @@ def _repeated(rows: list[dict], window: int) -> Iterator[tuple[int, int, int]]:
                 reference.add(run)
 
 
-def remove_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_passages(docs: DataFrame, window: int = WINDOW,
+                    carried: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Remove every word in a passage of ``window`` words that a smaller ``doc_id`` has too.
 
     Passages are judged on the input. Returns ``doc_id``, ``n_words``,
     ``n_removed`` and ``kept``: the untouched text if nothing is removed, else
     the other words joined by spaces, lines kept apart. A null text has no
-    words. ``doc_id`` must be present and tell documents apart.
+    words. ``doc_id`` must be present and tell documents apart. The columns
+    ``carried`` are passed on unchanged.
     """
     unit = Unit(window, max(1, min(GRAM, window // 2)), words=True, across=True)
     spans = covered_spans(docs, unit, lambda rows: _repeated(rows, window))
@@ -130,12 +132,15 @@ def remove_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 out.append((len(text.split()), sum(b - a for a, b in gone), _without(text, gone)))
             kinds = (pa.int64(), pa.int64(), pa.string())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(x, kind) for x, kind in
-                                           zip(zip(*out) if out else [()] * 3, kinds))],
-                ["doc_id", "n_words", "n_removed", "kept"])
-
-    return with_spans(docs, spans).mapInArrow(
-        cut, "doc_id long, n_words long, n_removed long, kept string")
+                [*map(batch.column, carried), *(pa.array(x, kind) for x, kind in
+                                                zip(zip(*out) if out else [()] * 3, kinds))],
+                [*carried, "n_words", "n_removed", "kept"])
+
+    types = dict(docs.dtypes)
+    schema = [f"`{name}` {types[name]}" for name in carried]
+    others = [name for name in carried if name != "doc_id"]
+    return with_spans(docs, spans, *others).mapInArrow(
+        cut, ", ".join([*schema, "n_words long, n_removed long, kept string"]))
 
 
 def _without(text: bytes, gone: list[tuple[int, int]]) -> bytes:
