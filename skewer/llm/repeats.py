@@ -136,7 +136,8 @@ def covered_spans(docs: DataFrame, unit: Unit, resolve: Callable) -> DataFrame:
     key = ["anchor", "phrase"]
     first = (shared.groupBy(*key).agg(F.min(F.struct(*place)).alias("first"))
              .select(*key, "first.*", F.lit(True).alias("is_first")))
-    marked = shared.join(first, [*place, *key], "left")
+    marked = stored(shared.join(first, [*place, *key], "left")
+                    .select("anchor", "doc_id", "start", "n", "is_first"), "marked")
     copies = marked.where("is_first is null").select(
         "doc_id", "start", (F.col("start") + F.col("n") + (unit.window - 1)).alias("end"))
 
