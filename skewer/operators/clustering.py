@@ -7,14 +7,14 @@ the exact mean. A centroid without points disappears for good. Rounds stop
 after ``max_iter`` or after the first round that moves no surviving centroid.
 
 Points are collapsed to distinct coordinates with a weight once and cached,
-so each round scans the distinct points only. Centroids are few (bounded by
-the seed table) and travel to the tasks as literals: the assignment is a
-projection without a join. Distances are compared in integer hundredths, so
+so each round scans the distinct points only. The centroids travel to the
+tasks as one constant array: the assignment is a projection without a join. Distances are compared in integer hundredths, so
 ties are exact.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,19 +40,24 @@ def _scaled(v: float) -> int:
     return int(round(v * SCALE))
 
 
-def _dist2(cx: float, cy: float) -> Column:
-    dx = F.col("x") * SCALE - F.lit(_scaled(cx))
-    dy = F.col("y") * SCALE - F.lit(_scaled(cy))
-    return dx * dx + dy * dy
-
-
 def nearest(centroids: list[Centroid]) -> Column:
-    """Struct ``(d2, neg_id, cluster_id)`` of the nearest centroid (ties: highest id)."""
+    """Struct ``(d2, neg_id, cluster_id)`` of the nearest centroid (ties: highest id).
+
+    The centroids are one constant array that the expression loops over, so
+    its size does not depend on their number.
+    """
     if not centroids:
         raise ValueError("at least one centroid is required")
-    options = [F.struct(_dist2(c.cx, c.cy).alias("d2"), F.lit(-c.cluster_id).alias("neg_id"),
-                        F.lit(c.cluster_id).alias("cluster_id")) for c in centroids]
-    return F.array_min(F.array(*options))
+    table = json.dumps([{"id": c.cluster_id, "x": _scaled(c.cx), "y": _scaled(c.cy)}
+                        for c in centroids])
+    known = F.from_json(F.lit(table), "array<struct<id: int, x: long, y: long>>")
+
+    def option(c):
+        dx, dy = F.col("x") * SCALE - c["x"], F.col("y") * SCALE - c["y"]
+        return F.struct((dx * dx + dy * dy).alias("d2"), (-c["id"]).alias("neg_id"),
+                        c["id"].alias("cluster_id"))
+
+    return F.array_min(F.transform(known, option))
 
 
 def assign(points: DataFrame, centroids: list[Centroid], with_distance: bool = False) -> DataFrame:
@@ -65,17 +70,9 @@ def assign(points: DataFrame, centroids: list[Centroid], with_distance: bool = F
     return out.drop("_best")
 
 
-#: Most centroids a run accepts; they travel to the tasks as literals.
-MAX_CENTROIDS = 10_000
-
-
-def read_centroids(df: DataFrame, limit: int = MAX_CENTROIDS) -> list[Centroid]:
-    """Collect a centroid table ``cluster_id, cx, cy`` to the driver, at most ``limit`` rows."""
-    rows = df.select("cluster_id", "cx", "cy").where(
-        F.col("cluster_id").isNotNull() & F.col("cx").isNotNull() & F.col("cy").isNotNull()
-    ).orderBy("cluster_id").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} centroids")
+def read_centroids(df: DataFrame) -> list[Centroid]:
+    """Collect a centroid table ``cluster_id, cx, cy``."""
+    rows = df.select("cluster_id", "cx", "cy").dropna().orderBy("cluster_id").collect()
     return [Centroid(int(r.cluster_id), float(r.cx), float(r.cy)) for r in rows]
 
 
@@ -137,7 +134,7 @@ def kmeans(points: DataFrame, seeds: list[Centroid], max_iter: int = 6,
     rounds: list[list[Centroid]] = []
     if out_dir:
         for r in completed_steps(spark, out_dir):
-            if r == len(rounds) + 1:
+            if r == len(rounds) + 1 and r <= max_iter:
                 rounds.append(_load_round(spark, out_dir, r))
     previous = rounds[-1] if rounds else seeds
     converged = len(rounds) >= 1 and not _moved(rounds[-2] if len(rounds) > 1 else seeds,

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skewer.functions.hashing import bounded_int, lowercase_text, uniform
-from skewer.operators.joins import maybe_broadcast
 
 #: Planted hot buyers and their shares of all rows in the skewed purchase feed.
 DEFAULT_HOT = {17: 0.115, 42: 0.077, 3: 0.058, 58: 0.077, 29: 0.069, 11: 0.069}
@@ -66,7 +65,7 @@ def _purchase_columns(seed: int) -> dict:
 def _attach_buyers(rows: DataFrame, buyers: DataFrame, m: int, seed: int) -> DataFrame:
     pick = F.pmod(F.xxhash64(F.lit(seed), F.lit(_T_BUYER), F.col("trans_id")), F.lit(m))
     rows = rows.withColumn("idx", pick)
-    return rows.join(maybe_broadcast(buyers), "idx").drop("idx")
+    return rows.join(buyers, "idx").drop("idx")
 
 
 def gen_purchases(customers: DataFrame, n: int = 5_000_000, seed: int = 0) -> DataFrame:

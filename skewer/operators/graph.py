@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skewer.operators.joins import BROADCAST_ROW_LIMIT, bounded_size
 from skewer.session import new_work_dir
 from skewer.sources.fs import completed_steps, remove_own
 
@@ -50,36 +49,25 @@ def dangling_nodes(edges: DataFrame) -> DataFrame:
             .select("node", "in_degree"))
 
 
-def weighted_links(edges: DataFrame, broadcast_degrees: bool = False) -> DataFrame:
-    """``src, dst, share`` with share = 1 / out_degree(src), one row per link.
-
-    ``broadcast_degrees`` ships the per-source degrees to the links instead of
-    shuffling the links; pass it only when the number of nodes is known to be
-    small.
-    """
+def weighted_links(edges: DataFrame) -> DataFrame:
+    """``src, dst, share`` with share = 1 / out_degree(src), one row per link."""
     e = clean_edges(edges)
     deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    if broadcast_degrees:
-        deg = F.broadcast(deg)
     return (e.join(deg, "src")
             .select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("share")))
 
 
 def rank_step(links: DataFrame, nodes: DataFrame, ranks: DataFrame,
-              damping: float | None = None, broadcast_ranks: bool = False) -> DataFrame:
+              damping: float | None = None) -> DataFrame:
     """One propagation round: ``node, rank`` for every node.
 
     Undamped: the sum over in-links of ``rank(src) * share``, skipping null
     ranks, and null when no share arrives. Damped by ``d``:
     ``(1 - d) + d * sum`` with an empty sum counting 0. Every node adds a
     null share for itself, so nodes without in-links come out of the same
-    aggregation instead of a separate outer join. ``broadcast_ranks`` ships
-    the ranks to the link partitions instead of shuffling the links; pass it
-    only when the number of nodes is known to be small.
+    aggregation instead of a separate outer join.
     """
     current = ranks.select(F.col("node").alias("src"), "rank")
-    if broadcast_ranks:
-        current = F.broadcast(current)
     shares = (links.join(current, "src")
               .select(F.col("dst").alias("node"), (F.col("rank") * F.col("share")).alias("c")))
     markers = nodes.select("node", F.lit(None).cast("double").alias("c"))
@@ -91,27 +79,9 @@ def rank_step(links: DataFrame, nodes: DataFrame, ranks: DataFrame,
     return incoming.select("node", rank.alias("rank"))
 
 
-def _round_path(progress_dir: str, r: int) -> str:
-    return f"{progress_dir.rstrip('/')}/round={r:05d}"
-
-
-def _broadcast_round(links_by_dst: DataFrame, fixed: DataFrame, ranks: DataFrame,
-                     damping: float | None) -> DataFrame:
-    """One round when the ranks fit a broadcast and links are partitioned by target.
-
-    The ranks travel to the link partitions, and the sum per target needs no
-    shuffle because each target's links already share a partition. Nodes
-    without in-links (``fixed``) keep a constant rank and are appended.
-    """
-    current = F.broadcast(ranks.select(F.col("node").alias("src"), "rank"))
-    incoming = (links_by_dst.join(current, "src")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(F.col("rank") * F.col("share")).alias("incoming")))
-    if damping is None:
-        rank = F.col("incoming")
-    else:
-        rank = F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))
-    return incoming.select("node", rank.alias("rank")).unionByName(fixed)
+def _run_dir(progress_dir: str, damping: float | None) -> str:
+    """Folder of the rounds of one formula, so that no run resumes from another's ranks."""
+    return f"{progress_dir.rstrip('/')}/damping={'none' if damping is None else repr(damping)}"
 
 
 def pagerank(edges: DataFrame, iterations: int = 50, damping: float | None = None,
@@ -119,16 +89,15 @@ def pagerank(edges: DataFrame, iterations: int = 50, damping: float | None = Non
     """Ranks after ``iterations`` rounds from rank 1 on every node: ``node, rank``.
 
     ``damping=None`` is the plain propagation (rank held by nodes without
-    out-links is lost; nodes without in-links become null). Every
-    ``save_every`` rounds the ranks are written as Parquet and read back,
+    out-links is lost; nodes without in-links become null). The links stay
+    cached by source; a round brings the ranks to them and sums the shares by
+    target, with partial sums first, so a hub's links never meet in one task.
+    Every ``save_every`` rounds the ranks are written as Parquet and read back,
     which cuts the plan in one pass. With ``progress_dir`` the saved rounds
-    stay there and a rerun resumes from the last one; without it they go to
-    a fresh folder under the session's checkpoint root, and each is removed
-    once the next is written.
-
-    When the number of nodes is proven small, the ranks are broadcast to
-    links cached by target, so a round shuffles nothing; otherwise each
-    round shuffles the ranks to the links and the shares to their targets.
+    stay there, and a rerun with the same damping resumes from the last one
+    that is not past ``iterations``; without it they go to a fresh folder
+    under the session's checkpoint root, and each is removed once the next is
+    written.
     """
     if iterations < 0:
         raise ValueError("iterations must be non-negative")
@@ -136,44 +105,25 @@ def pagerank(edges: DataFrame, iterations: int = 50, damping: float | None = Non
         raise ValueError("damping must lie in [0, 1]")
     spark = edges.sparkSession
     keep = progress_dir is not None
-    if not keep:
-        progress_dir = new_work_dir(spark, "pagerank")
+    folder = _run_dir(progress_dir if keep else new_work_dir(spark, "pagerank"), damping)
+    path = lambda r: f"{folder}/round={r:05d}"
+    done = completed_steps(spark, folder) if keep else []
+    start = max((r for r in done if r <= iterations), default=0)
     nodes = graph_nodes(edges).persist()
-    # Ranks and degrees have at most one row per node; broadcast them only
-    # under a proven bound on the number of nodes.
-    small = bounded_size(nodes.select("node", F.lit(0.0).alias("rank")), BROADCAST_ROW_LIMIT)
-    links = weighted_links(edges, broadcast_degrees=small)
-    fixed = None
-    if small:
-        links = links.repartition("dst")
-        receivers = clean_edges(edges).select(F.col("dst").alias("node")).distinct()
-        constant = F.lit(None).cast("double") if damping is None else F.lit(1.0 - damping)
-        fixed = (nodes.join(receivers, "node", "left_anti")
-                 .select("node", constant.alias("rank")).persist())
-    links = links.persist()
-    done = completed_steps(spark, progress_dir) if keep else []
-    start = min(done[-1], iterations) if done else 0
-    if start:
-        ranks = spark.read.parquet(_round_path(progress_dir, start))
-    else:
-        ranks = nodes.select("node", F.lit(1.0).alias("rank"))
+    links = weighted_links(edges).repartition("src").persist()
+    ranks = (spark.read.parquet(path(start)) if start
+             else nodes.select("node", F.lit(1.0).alias("rank")))
     saved = None
     for r in range(start + 1, iterations + 1):
-        if small:
-            ranks = _broadcast_round(links, fixed, ranks, damping)
-        else:
-            ranks = rank_step(links, nodes, ranks, damping)
+        ranks = rank_step(links, nodes, ranks, damping)
         if r % save_every == 0 or r == iterations:
-            path = _round_path(progress_dir, r)
-            ranks.write.mode("overwrite").parquet(path)
-            ranks = spark.read.parquet(path)
+            ranks.write.mode("overwrite").parquet(path(r))
+            ranks = spark.read.parquet(path(r))
             if saved and not keep:
                 remove_own(spark, saved)
-            saved = path
+            saved = path(r)
     links.unpersist()
     nodes.unpersist()
-    if fixed is not None:
-        fixed.unpersist()
     return ranks
 
 

@@ -1,108 +1,19 @@
-"""Equi-joins of a fact table to a dimension, with a checked broadcast.
+"""Size check for joins that broadcast one side on purpose.
 
-A dimension is broadcast only after its row count and the bytes of its
-values have been measured and found under limits; otherwise the join shuffles both sides and relies on
-adaptive execution, which splits skewed partitions at run time.
+Joins leave the choice to Spark, which broadcasts a side at run time when its
+measured size is under the session's threshold, and splits skewed partitions
+otherwise. A job that forces a broadcast checks the size first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-#: Largest dimension, in rows, that is ever broadcast.
+#: Largest table that a job may broadcast by itself, in rows.
 BROADCAST_ROW_LIMIT = 2_000_000
-#: Largest dimension, in bytes of its values, that is ever broadcast.
-BROADCAST_BYTE_LIMIT = 128 * 1024 * 1024
-
-
-def row_bytes(schema: T.StructType) -> Column:
-    """Bytes a row's values take: text by its length, other values as fixed words."""
-    parts = []
-    for field in schema.fields:
-        c = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            parts.append(F.coalesce(F.octet_length(c), F.lit(0)) + 8)
-        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            parts.append(F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)) + 8)
-        else:
-            parts.append(F.lit(8))
-    total = F.lit(16)
-    for part in parts:
-        total = total + part
-    return total.cast("long")
-
-
-def bounded_rows(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows.
-
-    Counts at most ``limit + 1`` rows, so the check stays cheap even when the
-    frame is large.
-    """
-    return df.limit(limit + 1).count() <= limit
-
-
-def bounded_size(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
-                 max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows holding at most ``max_bytes``.
-
-    One job over at most ``max_rows + 1`` rows measures both, so a frame far
-    over the bound is not read in full.
-    """
-    if max_rows <= 0 or max_bytes <= 0:
-        return False
-    measured = df.limit(max_rows + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(row_bytes(df.schema)).alias("b")).first()
-    return measured["n"] <= max_rows and (measured["b"] or 0) <= max_bytes
-
-
-def maybe_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
-                    max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """``broadcast(dim)`` when its size is proven under the bounds, else ``dim``."""
-    return F.broadcast(dim) if bounded_size(dim, limit, max_bytes) else dim
-
-
-def first_per_key(dim: DataFrame, on: Sequence[str], order_by: str | Sequence[str]) -> DataFrame:
-    """One dimension row per key: the first by ``order_by`` (a window per key)."""
-    order = [order_by] if isinstance(order_by, str) else list(order_by)
-    w = Window.partitionBy(*on).orderBy(*order)
-    return dim.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
-
-
-def lookup_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str],
-                dedupe_by: str | Sequence[str] | None = None, on_missing: str = "drop",
-                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Many-to-one join of ``fact`` to a dimension.
-
-    The dimension must hold one row per key, or ``dedupe_by`` names the
-    ordering whose first row per key wins. Null keys never match. Fact rows
-    without a dimension row are dropped (``on_missing="drop"``), kept with
-    null attributes (``"keep"``), or fail the job (``"error"``). The
-    dimension is broadcast when it is proven small, so the fact side is not
-    shuffled at all.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    if dedupe_by is not None:
-        dim = first_per_key(dim, keys, dedupe_by)
-    if on_missing == "drop":
-        return fact.join(maybe_broadcast(dim, limit), keys, "inner")
-    if on_missing not in ("keep", "error"):
-        raise ValueError("on_missing must be 'drop', 'keep' or 'error'")
-    marked = dim.withColumn("_found", F.lit(True))
-    joined = fact.join(maybe_broadcast(marked, limit), keys, "left")
-    if on_missing == "error":
-        # A filter, unlike a dropped column, cannot be pruned away.
-        missing = F.col("_found").isNull()
-        joined = joined.where(F.when(
-            missing, F.raise_error(F.concat(F.lit("no dimension row for key "),
-                                            F.to_json(F.struct(*keys))))).otherwise(F.lit(True)))
-    return joined.drop("_found")
 
 
-def repartition_join(left: DataFrame, right: DataFrame, on: str | Sequence[str],
-                     how: str = "inner") -> DataFrame:
-    """Shuffled equi-join (sort-merge), with adaptive skew splitting."""
-    return left.join(right.hint("merge"), on=on, how=how)
+def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` if it has at most ``limit`` rows, else ``df``; counts in parallel."""
+    return F.broadcast(df) if df.count() <= limit else df

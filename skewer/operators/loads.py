@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from skewer.operators.dedupe import once_per_key
 from skewer.sources.fs import has_files
@@ -29,13 +30,6 @@ def merge_new_keys(spark: SparkSession, incoming: DataFrame, target_path: str,
     if has_files(spark, target_path):
         held = spark.read.schema(incoming.schema).parquet(target_path).select(*keys)
         fresh = fresh.join(held, keys, "left_anti")
-    fresh = fresh.persist()
-    try:
-        n = fresh.count()
-        if n:
-            fresh.write.mode("append").parquet(target_path)
-        elif not has_files(spark, target_path):
-            fresh.write.mode("append").parquet(target_path)
-        return n
-    finally:
-        fresh.unpersist()
+    counted = Observation()
+    fresh.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(target_path)
+    return counted.get["n"]

@@ -81,15 +81,20 @@ def distance_outliers(points: DataFrame, k: int, r: float) -> DataFrame:
     neighbours inside it and none can be an outlier (after Knorr and Ng);
     only points of the other cells are tested against their neighbourhood.
     """
+    return expand(weighted_outliers(points, k, r))
+
+
+def weighted_outliers(points: DataFrame, k: int, r: float) -> DataFrame:
+    """Distinct outliers ``x, y`` with their number of rows ``w``."""
     _check(r, k)
     pts = collapse(valid_points(points), ["x", "y"])
     if r < 1:
         flagged = pts.where(F.col("w") - 1 < k)
-        return expand(flagged.select("x", "y", "w"))
+        return flagged.select("x", "y", "w")
     side = max(1, int(math.floor(r / math.sqrt(2))))
     fine = pts.withColumns({"_fx": _cell(side, "x"), "_fy": _cell(side, "y")})
     crowded = (fine.groupBy("_fx", "_fy").agg(F.sum("w").alias("_n"))
                .where(F.col("_n") > k))
     candidates = fine.join(crowded, ["_fx", "_fy"], "left_anti").select("x", "y", "w")
     flagged = _count_neighbors(candidates, pts, r).where(F.col("n_neighbors") < k)
-    return expand(flagged.select("x", "y", "w"))
+    return flagged.select("x", "y", "w")

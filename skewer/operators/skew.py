@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skewer.functions.hashing import uniform
-from skewer.operators.joins import BROADCAST_ROW_LIMIT, bounded_rows, bounded_size
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 0,
@@ -106,48 +105,34 @@ def split_by_keys(df: DataFrame, key: str, keys: Iterable | DataFrame) -> tuple[
 
 def skew_join(fact: DataFrame, dim: DataFrame, on: str, how: str = "inner",
               hot: Sequence | None = None, fraction: float = 0.1,
-              min_share: float = 0.01, seed: int = 0,
-              id_col: str | None = None,
-              broadcast_limit: int = BROADCAST_ROW_LIMIT,
-              sample_from: DataFrame | None = None,
-              split_always: bool = False) -> DataFrame:
+              min_share: float = 0.01, seed: int = 0, id_col: str | None = None,
+              sample_from: DataFrame | None = None) -> DataFrame:
     """Join ``fact`` to a dimension with unique keys, hot keys handled apart.
 
-    When the whole dimension is proven to hold at most ``broadcast_limit``
-    rows it is simply broadcast: no fact row is shuffled and no key can be
-    hot. Otherwise (or with ``split_always``) the fact is split: ``hot``
-    lists hot keys, or they are found from a ``fraction`` sample of
+    ``hot`` lists hot keys, or they are found from a ``fraction`` sample of
     ``sample_from`` (default ``fact``; pass the raw table when ``fact`` is
-    itself the result of a shuffle) as keys with at least ``min_share`` of
-    the sample. Hot rows join a broadcast of the (bounded) hot dimension rows
-    without a shuffle of the fact; the rest use a shuffle join, or a
-    broadcast when the remaining dimension is proven small. ``how`` is
-    ``inner`` or ``left`` (unmatched fact rows kept with null dimension
-    columns).
+    itself the result of a shuffle) as keys with at least ``min_share`` of the
+    sample. Hot rows join a broadcast of the (bounded) hot dimension rows
+    without a shuffle of the fact. How the rest is joined is left to Spark.
+    ``how`` is ``inner`` or ``left`` (unmatched fact rows kept with null
+    dimension columns).
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
-    small = bounded_size(dim, broadcast_limit)
-    if small and not split_always:
-        return fact.join(F.broadcast(dim), on, how)
     if hot is None:
         source = fact if sample_from is None else sample_from
         hot = detect_hot_keys(source, on, fraction, min_share, seed, id_col)
     hot = [k for k in hot if k is not None]
-    rest_dim = (lambda d: F.broadcast(d)) if small else (lambda d: d)
     if not hot:
-        return fact.join(rest_dim(dim), on, how)
+        return fact.join(dim, on, how)
     fact_hot, fact_cold = split_by_keys(fact, on, hot)
     dim_hot, dim_cold = split_by_keys(dim, on, hot)
     bound = max(1000, 10 * len(hot))
-    if not bounded_rows(dim_hot, bound):
+    if dim_hot.count() > bound:
         raise ValueError(f"dimension holds more than {bound} rows for {len(hot)} hot keys; "
                          "deduplicate it on the join key first")
-    hot_part = fact_hot.join(F.broadcast(dim_hot), on, how)
-    # The rest of the dimension is broadcast too when its size is proven small;
-    # otherwise both sides shuffle and adaptive execution splits what skew is left.
-    cold_part = fact_cold.join(rest_dim(dim_cold), on, how)
-    return hot_part.unionByName(cold_part)
+    return (fact_hot.join(F.broadcast(dim_hot), on, how)
+            .unionByName(fact_cold.join(dim_cold, on, how)))
 
 
 def country_spend_skew_join(customers: DataFrame, purchases: DataFrame,
@@ -165,7 +150,7 @@ def country_spend_skew_join(customers: DataFrame, purchases: DataFrame,
     dim = distinct_customers(customers.where(F.col("country_code").isNotNull()),
                              "country_code")
     joined = skew_join(facts, dim, "cust_id", "inner", fraction=fraction, min_share=min_share,
-                       seed=seed, id_col="trans_id", sample_from=purchases, split_always=True)
+                       seed=seed, id_col="trans_id", sample_from=purchases)
     return joined.groupBy("country_code").agg(
         F.count(F.lit(1)).alias("n_trans"),
         F.coalesce(F.sum("trans_total"), F.lit(0.0)).alias("total"),
@@ -173,17 +158,15 @@ def country_spend_skew_join(customers: DataFrame, purchases: DataFrame,
 
 
 def approx_country_buyers(customers: DataFrame, purchases: DataFrame,
-                          rsd: float = 0.01, seed: int = 0) -> DataFrame:
+                          rsd: float = 0.01) -> DataFrame:
     """Estimated distinct buying customers per country (HyperLogLog++).
 
-    Sketches merge map-side, so no exact distinct set of buyer ids is ever
-    shuffled; the join keeps hot buyers apart.
+    Each buyer reaches the join as one row, and sketches merge map-side.
     """
     from skewer.operators.reports import distinct_customers
 
-    facts = purchases.where(F.col("cust_id").isNotNull()).select("trans_id", "cust_id")
+    buyers = purchases.where(F.col("cust_id").isNotNull()).select("cust_id").distinct()
     dim = distinct_customers(customers.where(F.col("country_code").isNotNull()),
                              "country_code")
-    joined = skew_join(facts, dim, "cust_id", "inner", seed=seed, id_col="trans_id")
-    return joined.groupBy("country_code").agg(
+    return buyers.join(dim, "cust_id").groupBy("country_code").agg(
         F.approx_count_distinct("cust_id", rsd).alias("est_customers"))

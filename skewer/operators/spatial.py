@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from skewer.functions.grid import cell_index
 from skewer.operators.dedupe import once_per_key
-from skewer.operators.joins import maybe_broadcast
 from skewer.operators.weights import collapse, expand
 
 Window = tuple[int, int, int, int]
@@ -62,10 +61,9 @@ def rects_in_window(rects: DataFrame, window: Window) -> DataFrame:
     count although none of their corners lies inside it.
     """
     wx1, wy1, wx2, wy2 = _check_window(window)
-    r = with_corners(valid_rects(rects))
-    return (r.where((F.col("x1") <= wx2) & (F.col("x2") >= wx1)
-                    & (F.col("y1") <= wy2) & (F.col("y2") >= wy1))
-            .select("rect_id", "x1", "y1", "x2", "y2"))
+    meets = ((F.col("x") <= wx2) & (F.col("x") + F.col("w") >= wx1)
+             & (F.col("y") <= wy2) & (F.col("y") + F.col("h") >= wy1))
+    return with_corners(valid_rects(rects.where(meets))).select("rect_id", "x1", "y1", "x2", "y2")
 
 
 def assign_cells(points: DataFrame, cell_size: int, origin: int = 1) -> DataFrame:
@@ -125,7 +123,7 @@ def _box_pairs(points: DataFrame, boxes: DataFrame, cell_size: int) -> DataFrame
     fine = cover_cells(boxes.where("_fine").drop("_fine"), cell_size)
     fine_pairs = _contained(assign_cells(pts, cell_size).join(fine, ["col", "row"]))
     large = boxes.where("NOT _fine").drop("_fine")
-    coarse = maybe_broadcast(cover_cells(large, coarse_size))
+    coarse = cover_cells(large, coarse_size)
     coarse_pairs = _contained(assign_cells(pts, coarse_size).join(coarse, ["col", "row"]))
     return fine_pairs.unionByName(coarse_pairs)
 

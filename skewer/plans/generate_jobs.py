@@ -1,10 +1,4 @@
-"""Synthetic purchase feeds drawn from the customer table.
-
-The registered generators keep the original feeds' proportions instead of a
-fixed row count, so their size follows the customer table: 100 purchases per
-distinct customer for the uniform feed (5,000,000 for 50,000 customers) and
-130 per customer for the skewed feed (13,000,000 for 100,000 customers).
-"""
+"""Synthetic purchase feeds drawn from the customer table."""
 
 from __future__ import annotations
 
@@ -15,30 +9,25 @@ from skewer.operators import generate
 from skewer.sources.sinks import write_delimited
 from skewer.sources.tables import read_table
 
-PURCHASES_PER_CUSTOMER = 100
-SKEWED_PURCHASES_PER_CUSTOMER = 130
+#: Rows of the uniform and of the skewed feed.
+PURCHASES = 5_000_000
+SKEWED_PURCHASES = 13_000_000
 
 
 def _customers(spark, data_dir):
     return read_table(spark, data_dir, "customers")
 
 
-def _n_customers(customers: DataFrame) -> int:
-    return customers.where(F.col("cust_id").isNotNull()).select("cust_id").distinct().count()
-
+def gen_purchases(spark: SparkSession, data_dir: str, n: int = PURCHASES,
+                  seed: int = 0) -> DataFrame:
+    """``n`` uniform synthetic purchases of existing customers."""
+    return generate.gen_purchases(_customers(spark, data_dir), n, seed)
 
-def gen_purchases(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Uniform synthetic purchases of existing customers, 100 per customer."""
-    customers = _customers(spark, data_dir)
-    n = PURCHASES_PER_CUSTOMER * _n_customers(customers)
-    return generate.gen_purchases(customers, n, seed)
 
-
-def gen_skewed_purchases(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Synthetic purchases with six planted hot buyers holding 46.6% of rows."""
-    customers = _customers(spark, data_dir)
-    n = SKEWED_PURCHASES_PER_CUSTOMER * _n_customers(customers)
-    return generate.gen_skewed_purchases(customers, n, seed=seed)
+def gen_skewed_purchases(spark: SparkSession, data_dir: str, n: int = SKEWED_PURCHASES,
+                         seed: int = 0) -> DataFrame:
+    """``n`` synthetic purchases, six planted hot buyers holding 46.6% of them."""
+    return generate.gen_skewed_purchases(_customers(spark, data_dir), n, seed=seed)
 
 
 def run_gen_purchases(spark: SparkSession, data_dir: str, out_dir: str, n: int,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skewer.operators import purchases as pur
 from skewer.operators import skew
 from skewer.operators.dedupe import once_per_key
+from skewer.operators.joins import checked_broadcast
 from skewer.operators.loads import merge_new_keys
 from skewer.operators.reports import distinct_customers
 from skewer.sources.sinks import write_table
@@ -74,7 +75,7 @@ def skewed_customer_join(spark: SparkSession, data_dir: str, seed: int = 0) -> D
         "trans_id", "cust_id", "trans_total", "num_items", "trans_desc")
     dim = distinct_customers(customers, *pur.CUSTOMER_ATTRS)
     joined = skew.skew_join(facts, dim, "cust_id", "inner", fraction=0.1, min_share=0.01,
-                            seed=seed, id_col="trans_id", split_always=True)
+                            seed=seed, id_col="trans_id")
     return joined.select(*facts.columns, *pur.CUSTOMER_ATTRS)
 
 
@@ -127,7 +128,8 @@ def skew_join_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     Ways: a sort-merge join with adaptive execution off, the same with
     adaptive skew splitting on, the hot-key split join (hot-key detection
     included), and a plain broadcast of the customers. Automatic broadcast
-    is off for the first three. Each result is written to the ``noop`` sink.
+    is off for the first three, and the last falls back to a shuffle when the
+    customers are too many. One untimed pass comes first. Each result is written to the ``noop`` sink.
     """
     customers, purchases = _inputs(spark, data_dir)
     facts = purchases.select("trans_id", "cust_id", "trans_total", "num_items", "trans_desc")
@@ -140,18 +142,18 @@ def skew_join_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+        _timed_noop(facts.join(dim.hint("merge"), "cust_id"))  # pays for the first read
         conf.set("spark.sql.adaptive.enabled", "false")
         results.append(("shuffle_join", _timed_noop(facts.join(dim.hint("merge"), "cust_id"))))
         conf.set("spark.sql.adaptive.enabled", "true")
         results.append(("adaptive_skew_join",
                         _timed_noop(facts.join(dim.hint("merge"), "cust_id"))))
         start = time.perf_counter()
-        split = skew.skew_join(facts, dim, "cust_id", id_col="trans_id", split_always=True,
-                               broadcast_limit=0)
+        split = skew.skew_join(facts, dim, "cust_id", id_col="trans_id")
         split.write.format("noop").mode("overwrite").save()
         results.append(("hot_key_split_join", time.perf_counter() - start))
         results.append(("broadcast_join",
-                        _timed_noop(facts.join(F.broadcast(dim), "cust_id"))))
+                        _timed_noop(facts.join(checked_broadcast(dim), "cust_id"))))
     finally:
         for k, v in saved.items():
             if v is None:

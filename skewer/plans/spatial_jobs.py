@@ -116,12 +116,12 @@ def distance_outliers(spark: SparkSession, data_dir: str, k: int = OUTLIER_K,
 def outlier_counts_by_region(spark: SparkSession, data_dir: str, k: int = OUTLIER_K,
                              r: float = OUTLIER_R) -> DataFrame:
     """Distance outliers in each of the 16 coarse regions, all regions listed."""
-    found = outliers.distance_outliers(_points(spark, data_dir), k, r)
+    found = outliers.weighted_outliers(_points(spark, data_dir), k, r)
     n = EXTENT // REGION_SIZE
     counts = (found.where(in_extent("x", "y", EXTENT))
               .select(cell_id(cell_index("x", REGION_SIZE), cell_index("y", REGION_SIZE),
-                              n).alias("cell_id"))
-              .groupBy("cell_id").agg(F.count(F.lit(1)).alias("n_outliers")))
+                              n).alias("cell_id"), "w")
+              .groupBy("cell_id").agg(F.sum("w").alias("n_outliers")))
     regions = density.make_grid(spark, EXTENT, REGION_SIZE).select("cell_id")
     return (regions.join(counts, "cell_id", "left")
             .select("cell_id", F.coalesce("n_outliers", F.lit(0)).cast("long")

@@ -1,15 +1,12 @@
 """Session construction and the shared work folder.
 
 Jobs that cut lineage (iterative algorithms) or keep streaming progress need a
-folder every executor can reach. On a cluster that folder is the one the
-session names in ``spark.checkpoint.dir``; only a local session without that
-setting gets a fresh private folder.
+folder every executor can reach: the one the session names in
+``spark.checkpoint.dir``, or else a folder in its warehouse.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,41 +33,22 @@ def get_session(app_name: str = "skewer", master: str | None = None,
     return builder.getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session.
+    """The shared folder of this session.
 
     Read from the session (``spark.checkpoint.dir`` or an earlier
-    ``setCheckpointDir``). A local session without one gets a new private
-    folder; a cluster session without one is a configuration error, because a
-    machine-local folder would not survive the loss of an executor.
+    ``setCheckpointDir``); without either it lies in the session's warehouse.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
+    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if not _is_local(spark):
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by all executors")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="skewer-ckpt-"))
-    return sc.getCheckpointDir()
+        return configured
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/skewer-work"
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's files."""
-    root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 #: Target size of one shuffle partition.

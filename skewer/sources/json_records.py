@@ -23,11 +23,6 @@ from pyspark.sql import types as T
 #: Lines per block of the framing scan.
 BLOCK_LINES = 1 << 14
 
-_STRING = r'"(?:[^"\\]|\\.)*"'
-#: A flat-object member: quoted key, colon, then a quoted string or a bare token.
-MEMBER_RE = r'"((?:[^"\\]|\\.)*)"\s*:\s*(' + _STRING + r'|[^,}\s]+)'
-
-
 def _first_close(seg):
     pos = F.instr(seg, "}")
     return F.when(pos > 0, F.substring(seg, F.lit(1), pos)).otherwise(seg)
@@ -98,7 +93,7 @@ def parse_records(records: DataFrame, schema: T.StructType) -> tuple[DataFrame,
 
     parsed: ``file_name, line_no`` and the schema's fields (a missing key is
     null); rejects: ``file_name, line_no, text`` for records that are not a
-    valid JSON object of the schema. No bad record fails the job.
+    valid JSON object. No bad record fails the job.
     """
     parsed = _with_parse(records, schema)
     good = parsed.where("_ok").select(
@@ -108,11 +103,12 @@ def parse_records(records: DataFrame, schema: T.StructType) -> tuple[DataFrame,
 
 
 def _with_parse(records: DataFrame, schema: T.StructType) -> DataFrame:
-    corrupt = "_corrupt_record"
-    full = T.StructType(list(schema.fields) + [T.StructField(corrupt, T.StringType())])
-    parsed = records.withColumn("_j", F.from_json(
-        "text", full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt}))
-    return parsed.withColumn("_ok", F.col("_j").isNotNull() & F.col(f"_j.{corrupt}").isNull())
+    """Add ``_ok`` and the typed fields ``_j``; a value of another type is null."""
+    members = F.from_json("text", "map<string,string>", {"allowSingleQuotes": "false"})
+    parsed = records.withColumn("_m", members)
+    fields = [F.element_at("_m", f.name).try_cast(f.dataType).alias(f.name)
+              for f in schema.fields]
+    return parsed.withColumns({"_ok": F.col("_m").isNotNull(), "_j": F.struct(*fields)})
 
 
 def record_lines(records: DataFrame, schema: T.StructType) -> DataFrame:
@@ -122,16 +118,15 @@ def record_lines(records: DataFrame, schema: T.StructType) -> DataFrame:
     source, JSON null as the empty string; missing keys are omitted.
     """
     df = _with_parse(records, schema).where("_ok")
-    decoded = F.from_json("text", "map<string,string>")
-    members = F.arrays_zip(F.regexp_extract_all("text", F.lit(MEMBER_RE), 1).alias("k"),
-                           F.regexp_extract_all("text", F.lit(MEMBER_RE), 2).alias("v"))
-    df = df.withColumns({"_m": decoded, "_kv": members})
+    # without escapes and strings, only numbers, true, false and null stand after the colons
+    bare = F.regexp_replace(F.regexp_replace("text", r"(?s)\\.", ""), r'"[^"]*"', '""')
+    df = df.withColumn("_kv", F.arrays_zip(
+        F.json_object_keys("text").alias("k"),
+        F.regexp_extract_all(bare, F.lit(r":\s*([^,}\s]+)"), 1).alias("v")))
 
     def render(kv):
-        raw = kv["v"]
-        value = (F.when(raw.startswith('"'), F.element_at(F.col("_m"), kv["k"]))
-                 .when(raw == "null", F.lit(""))
-                 .otherwise(raw))
+        value = F.when(kv["v"] == '""', F.element_at("_m", kv["k"])).when(
+            kv["v"] != "null", kv["v"])
         return F.concat(kv["k"], F.lit(":"), F.coalesce(value, F.lit("")))
 
     return df.select("file_name", "line_no",

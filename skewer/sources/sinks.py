@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,10 +16,19 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Fal
      .csv(path))
 
 
+def plain_decimal(number: Column) -> Column:
+    """A number's shortest text without an exponent; ``12.0`` stays ``12.0``."""
+    text = number.cast("string")
+    plain = F.regexp_replace(number.try_cast("decimal(38,12)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+
+
 def write_keyed_lines(df: DataFrame, path: str, key: str, sep: str = ",",
                       mode: str = "errorifexists") -> None:
-    """Write ``key<TAB>v1,v2,...`` lines; nulls are written as empty fields."""
-    values = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns if c != key]
+    """Write ``key<TAB>v1,v2,...`` lines; nulls are empty fields, numbers plain decimals."""
+    types = dict(df.dtypes)
+    text = lambda c: plain_decimal(F.col(c)) if types[c] in ("double", "float") else F.col(c).cast("string")
+    values = [F.coalesce(text(c), F.lit("")) for c in df.columns if c != key]
     line = F.concat(F.col(key).cast("string"), F.lit("\t"), F.concat_ws(sep, *values))
     df.select(line.alias("value")).write.mode(mode).text(path)
 

@@ -1,12 +1,8 @@
 """Running aggregates over the purchase and link streams.
 
-Purchases can arrive twice; a repeat is dropped by streaming deduplication on
-``trans_id`` before it reaches an aggregate. Without a bound on how late a
-repeat may come, every id must stay in the state store (RocksDB keeps it on
-local disk, checkpointed with the query); a ``horizon`` bounds that state by
-purchase time. The daily report has event time: with a watermark, ids older
-than the allowed lateness leave the state and a repeat that old is dropped
-as late.
+Purchases can arrive twice, and late by any time. A repeat is dropped by
+streaming deduplication on ``trans_id`` before it reaches an aggregate, and
+every id stays in the state store, so no row is ever dropped for being late.
 """
 
 from __future__ import annotations
@@ -14,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: How long after its purchase time a row may arrive and still count.
-ALLOWED_LATENESS = "6 days"
-
 
 def utc_day(ts: str):
     """UTC calendar date of a timestamp, whatever the session time zone."""
@@ -24,38 +17,24 @@ def utc_day(ts: str):
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / micros_per_day).cast("int"))
 
 
-def distinct_purchases(purchases: DataFrame, cols: list[str],
-                       horizon: str | None = None) -> DataFrame:
-    """Streaming purchases once per ``trans_id``.
-
-    Without ``horizon`` every id stays in the state store, so a repeat is
-    dropped however late it comes. With ``horizon`` (for example
-    ``"30 days"``) ids leave the state once the purchase-time watermark has
-    passed them by that much, bounding the state; a repeat arriving later
-    than that is dropped as late.
-    """
-    if horizon is None:
-        return purchases.select("trans_id", *cols).dropDuplicates(["trans_id"])
-    keep = cols if "trans_time" in cols else [*cols, "trans_time"]
-    return (purchases.select("trans_id", *keep)
-            .withWatermark("trans_time", horizon)
-            .dropDuplicatesWithinWatermark(["trans_id"]))
+def distinct_purchases(purchases: DataFrame, cols: list[str]) -> DataFrame:
+    """Streaming purchases once per ``trans_id``, however late a repeat comes."""
+    return purchases.select("trans_id", *cols).dropDuplicates(["trans_id"])
 
 
-def customer_totals(purchases: DataFrame, horizon: str | None = None) -> DataFrame:
+def customer_totals(purchases: DataFrame) -> DataFrame:
     """Running ``cust_id, n_trans, total`` over distinct purchases."""
     p = distinct_purchases(purchases.where(F.col("cust_id").isNotNull()),
-                           ["cust_id", "trans_total"], horizon)
+                           ["cust_id", "trans_total"])
     return p.groupBy("cust_id").agg(
         F.count(F.lit(1)).alias("n_trans"),
         F.coalesce(F.sum("trans_total"), F.lit(0.0)).alias("total"))
 
 
-def basket_stats(purchases: DataFrame, threshold: float = 200,
-                 horizon: str | None = None) -> DataFrame:
+def basket_stats(purchases: DataFrame, threshold: float = 200) -> DataFrame:
     """Running sum, mean, min and max total per basket size, totals >= threshold."""
     p = distinct_purchases(purchases.where(F.col("trans_total") >= threshold),
-                           ["num_items", "trans_total"], horizon)
+                           ["num_items", "trans_total"])
     return p.groupBy("num_items").agg(
         F.sum("trans_total").alias("sum_total"),
         F.avg("trans_total").alias("avg_total"),
@@ -63,10 +42,10 @@ def basket_stats(purchases: DataFrame, threshold: float = 200,
         F.max("trans_total").alias("max_total"))
 
 
-def daily_totals(purchases: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
+def daily_totals(purchases: DataFrame) -> DataFrame:
     """Running purchases and spend per UTC day of ``trans_time``, late rows included."""
     p = distinct_purchases(purchases.where(F.col("trans_time").isNotNull()),
-                           ["trans_time", "trans_total"], lateness)
+                           ["trans_time", "trans_total"])
     return p.groupBy(utc_day("trans_time").alias("day")).agg(
         F.count(F.lit(1)).alias("n_trans"),
         F.coalesce(F.sum("trans_total"), F.lit(0.0)).alias("total"))

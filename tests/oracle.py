@@ -30,7 +30,7 @@ def _norm(v):
         return float(v)
     if isinstance(v, float):
         if math.isnan(v):
-            return None
+            return "NaN"
         return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:

@@ -61,13 +61,6 @@ def test_gen_skewed_rejects_unknown_hot_ids(spark):
         generate.gen_skewed_purchases(customers, 10, hot={99: 0.5})
 
 
-def test_registered_generators_scale_with_customers(spark):
-    data_dir = sf_dir("sf0.001")
-    m = read_table(spark, data_dir, "customers").select("cust_id").distinct().count()
-    assert gj.gen_purchases(spark, data_dir).count() == 100 * m
-    assert gj.gen_skewed_purchases(spark, data_dir).count() == 130 * m
-
-
 def test_other_generators_bounds(spark):
     c = generate.gen_customers(spark, 1000, seed=2)
     s = c.agg(F.min("age"), F.max("age"), F.min("country_code"), F.max("country_code"),
@@ -78,3 +71,10 @@ def test_other_generators_bounds(spark):
     r = generate.gen_rectangles(spark, 1000)
     fits = (F.col("x") + F.col("w") <= 10000) & (F.col("y") + F.col("h") <= 10000)
     assert r.where(~fits).count() == 0
+
+
+def test_registered_feeds_have_their_full_size(spark):
+    import inspect
+    size = lambda job: inspect.signature(job).parameters["n"].default
+    assert size(gj.gen_purchases) == 5_000_000 and size(gj.gen_skewed_purchases) == 13_000_000
+    assert gj.gen_purchases(spark, sf_dir("sf0.001"), n=1234).count() == 1234

@@ -133,15 +133,6 @@ def test_final_assignment_distance(spark):
         assert abs(r.distance - ((r.x - cx) ** 2 + (r.y - cy) ** 2) ** 0.5) < 1e-9
 
 
-@pytest.mark.parametrize("damping", [None, 0.85])
-def test_pagerank_shuffle_path_equals_broadcast_path(spark, monkeypatch, damping):
-    links = spark.read.parquet(sf_dir("odd") + "/links.parquet")
-    small = rows_of_spark(graph.pagerank(links, 12, damping))
-    monkeypatch.setattr(graph, "BROADCAST_ROW_LIMIT", 1)
-    large = rows_of_spark(graph.pagerank(links, 12, damping))
-    assert_same_rows(large, small)
-
-
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", [
     (it.kmeans_round_centroids, it.KMEANS_ROUND_CENTROIDS_SQL),

@@ -1,46 +1,10 @@
-import pytest
-from pyspark.errors import PySparkException
-from pyspark.sql.utils import CapturedException
-
 from skewer.operators import joins
-from tests.oracle import assert_same_rows, rows_of_spark
-
-
-@pytest.fixture()
-def frames(spark):
-    fact = spark.createDataFrame([(1, 10), (2, 20), (3, 30), (4, None)], "id long, k long")
-    dim = spark.createDataFrame([(10, "a", 2), (10, "b", 1), (20, "c", 5)],
-                                "k long, v string, ord int")
-    return fact, dim
-
-
-def test_lookup_first_row_per_key_wins(frames):
-    fact, dim = frames
-    got = rows_of_spark(joins.lookup_join(fact, dim, "k", dedupe_by="ord").select("id", "v"))
-    assert_same_rows(got, [(1, "b"), (2, "c")])
-
-
-def test_lookup_keep_and_error(spark, frames):
-    fact, dim = frames
-    kept = rows_of_spark(joins.lookup_join(fact, dim, "k", dedupe_by="ord", on_missing="keep")
-                         .select("id", "v"))
-    assert_same_rows(kept, [(1, "b"), (2, "c"), (3, None), (4, None)])
-    with pytest.raises((PySparkException, CapturedException)):
-        joins.lookup_join(fact, dim, "k", dedupe_by="ord", on_missing="error").collect()
-
-
-def test_repartition_join_matches_plain_join(frames):
-    fact, dim = frames
-    for how in ("inner", "left", "full"):
-        got = joins.repartition_join(fact, dim, "k", how)
-        assert_same_rows(rows_of_spark(got), rows_of_spark(fact.join(dim, "k", how)))
-        plan = got._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" not in plan
 
 
-def test_bounded_rows(spark):
-    df = spark.range(10)
-    assert joins.bounded_rows(df, 10) and not joins.bounded_rows(df, 9)
+def test_broadcast_only_under_the_limit(spark):
+    hinted = lambda df: "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+    assert hinted(joins.checked_broadcast(spark.range(10), 10))
+    assert not hinted(joins.checked_broadcast(spark.range(11), 10))
 
 
 def test_scaled_conf_sizes_partitions():
@@ -51,10 +15,7 @@ def test_scaled_conf_sizes_partitions():
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
 
 
-def test_bounded_size_counts_text_bytes(spark):
-    df = spark.createDataFrame([(i, "x" * 1000) for i in range(100)], "id long, s string")
-    assert joins.bounded_size(df, 100, 200_000)
-    assert not joins.bounded_size(df, 100, 50_000)
-    assert not joins.bounded_size(df, 99, 10 ** 9)
-    plan = joins.maybe_broadcast(df, 100, 50_000)
-    assert "broadcast" not in plan._jdf.queryExecution().analyzed().toString().lower()
+def test_work_folder_lies_where_the_session_says(spark):
+    from skewer.session import new_work_dir
+    root = spark.sparkContext.getCheckpointDir()
+    assert new_work_dir(spark, "x").startswith(root.rstrip("/") + "/x-")

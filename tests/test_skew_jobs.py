@@ -39,19 +39,49 @@ def test_skew_join_equals_plain_join_for_any_hot_set(spark, hot):
                                 "cust_id long, name string")
     for how in ("inner", "left"):
         want = fact.join(dim, "cust_id", how)
-        for limit in (0, 100):
-            got = skew.skew_join(fact, dim, "cust_id", how, hot=hot, id_col="trans_id",
-                                 split_always=True, broadcast_limit=limit)
-            assert_same_rows(rows_of_spark(got.select(*want.columns)), rows_of_spark(want))
         got = skew.skew_join(fact, dim, "cust_id", how, hot=hot, id_col="trans_id")
         assert_same_rows(rows_of_spark(got.select(*want.columns)), rows_of_spark(want))
 
 
-def test_skew_join_hot_side_is_broadcast(spark):
-    data_dir = sf_dir("sf0.01")
-    df = sj.skewed_customer_join(spark, data_dir)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+def test_hot_half_is_broadcast_and_the_rest_shuffled(spark):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = sj.skewed_customer_join(spark, sf_dir("sf0.01"))
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert plan.count("BroadcastHashJoin") == 1 and plan.count("SortMergeJoin") == 1
+
+
+def test_skew_jobs_on_hand_written_rows(spark, tmp_out):
+    # made up for the test: buyer 17 twice, one repeated purchase, one unknown and one null buyer
+    time = "timestamp'2026-01-05 10:00:00'"
+    spark.sql(f"""select * from values
+        (1L, 17L, 10.5D, 2, 'a', {time}), (2L, 17L, 20D, 1, 'b', {time}), (2L, 17L, 20D, 1, 'b', {time}),
+        (3L, 5L, 30D, 3, 'c', {time}), (4L, 99L, 40D, 4, 'd', {time}), (5L, null, 50D, 5, 'e', {time})
+        as t(trans_id, cust_id, trans_total, num_items, trans_desc, trans_time)
+        """).write.parquet(f"{tmp_out}/purchases.parquet")
+    spark.sql("""select * from values (17L, 'ann', 30, 'female', 1, 5.00BD), (5L, 'bo', 40, 'male', 2, 6.00BD),
+        (7L, 'cy', 50, 'male', 2, 7.00BD) as t(cust_id, name, age, gender, country_code, salary)
+        """).selectExpr("cust_id", "name", "age", "gender", "country_code",
+                        "cast(salary as decimal(12,2)) salary").write.parquet(f"{tmp_out}/customers.parquet")
+    ids = lambda df: sorted(r.trans_id for r in df.collect())
+    assert ids(sj.purchases_with_customer(spark, tmp_out)) == [1, 2, 3]
+    assert ids(sj.skewed_customer_join(spark, tmp_out)) == [1, 2, 2, 3]
+    assert sorted(rows_of_spark(sj.unknown_customer_purchases(spark, tmp_out).select("trans_id", "reason"))) == [
+        (4, "unknown_customer"), (5, "null_customer")]
+    assert [r.cust_id for r in sj.idle_customers(spark, tmp_out).collect()] == [7]
+    assert sorted(rows_of_spark(sj.skewed_join_country_spend(spark, tmp_out))) == [(1, 2, 30.5, 1), (2, 1, 30.0, 1)]
+    assert sorted(rows_of_spark(sj.approx_country_buyers(spark, tmp_out))) == [(1, 1), (2, 1)]
+    from skewer.plans import customer_reports as cr
+    assert sorted(rows_of_spark(cr.customer_spend_totals(spark, tmp_out).select("cust_id", "n_trans", "total"))) == [
+        (5, 1, 30.0), (17, 2, 30.5)]
+    assert sorted(rows_of_spark(cr.country_customer_totals(spark, tmp_out))) == [
+        (1, 1, 10.5, 20.0), (2, 1, 30.0, 30.0)]
+    assert rows_of_spark(cr.customers_by_activity(spark, tmp_out).select("cust_id")) == [(5,), (17,)]
+    bands = {r.cust_id: r.age_band for r in cr.customer_age_bands(spark, tmp_out).collect()}
+    assert len(set(bands.values())) == 3 and "30" in bands[17]
 
 
 def test_hot_customer_keys_finds_heavy_buyers(spark):

@@ -104,13 +104,27 @@ def test_utc_day_ignores_session_time_zone(spark):
     assert want == got == ["2026-01-01", "2026-01-02"]
 
 
-def test_horizon_bounded_dedupe_matches_batch_when_repeats_are_recent(spark, tmp_out):
-    from skewer.streaming import aggregates
-    from skewer.streaming.io import epoch_writer, read_latest, run_until_caught_up, table_stream
+def test_daily_totals_count_every_purchase_when_newest_files_come_first(spark, tmp_out):
     data_dir = sf_dir("sf0.01")
-    stream = table_stream(spark, data_dir, "purchases")
+    feed, work = os.path.join(tmp_out, "feed"), os.path.join(tmp_out, "work")
+    purchases = read_table(spark, data_dir, "purchases")
+    month = F.coalesce(F.month("trans_time"), F.lit(1))
+    for i, part in enumerate((3, 2, 1)):
+        staged = os.path.join(tmp_out, f"staged-{i}")
+        purchases.where(month == part).coalesce(1).write.parquet(staged)
+        _deliver(spark, staged, feed, "purchases", i)
+        got = st.run_purchase_aggregate(spark, feed, work, "daily_totals")
+    check_against_sql(got, data_dir, st.PURCHASE_STREAM_DAILY_TOTALS_SQL)
+
+
+def test_merged_changelog_gives_the_latest_rows(spark, tmp_out):
+    from skewer.streaming.io import epoch_writer, read_latest
     out = os.path.join(tmp_out, "out")
-    run_until_caught_up(aggregates.customer_totals(stream, horizon="30 days"),
-                        epoch_writer(out), os.path.join(tmp_out, "ck"))
-    check_against_sql(read_latest(spark, out, ["cust_id"]), data_dir,
-                      st.PURCHASE_STREAM_CUSTOMER_TOTALS_SQL)
+    write = epoch_writer(out)
+    want = {}
+    for n in range(7):
+        want |= {n: n, 0: n}
+        write(spark.createDataFrame([(k, n) for k in {0, n}], "k long, v long"), n)
+        got = dict(rows_of_spark(read_latest(spark, out, ["k"], merge_every=3)))
+        assert got == want
+    assert sorted(x for x in os.listdir(out + "-merged") if "upto" in x) == ["upto=2", "upto=5"]
