@@ -222,7 +222,8 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     candidates = bands.join(shared, "band").where("doc_id <> `to`").select(
         F.col("doc_id").alias("src"), F.col("to").alias("dst"))
     groups = stored(_deal(connected_components(candidates), sketches), "groups")
-    texts = docs.select("doc_id", "text").join(groups, "doc_id")
+    # candidates grow with the corpus, so they are never broadcast to the texts
+    texts = docs.select("doc_id", "text").join(groups.hint("merge"), "doc_id")
     links = (texts.repartition("group").sortWithinPartitions("group", "doc_id")
              .mapInArrow(lambda batches: _classes(batches, percent), "src long, dst long"))
     classes = connected_components(links.union(copies))
