@@ -149,7 +149,8 @@ def test_text_counts_and_monotone_trees(spark):
     trees = boosted_trees.fit(x, y, np.array([1, 0]))
     grid = np.stack([np.linspace(0, 1, 500), np.full(500, 0.4)], axis=1)
     assert (np.diff(trees.probability(grid)) >= -1e-12).all()
-    assert ((trees.probability(x) > 0.5) == y).mean() > 0.9
+    best_cut = max(((x[:, 0] > cut) == y).mean() for cut in np.linspace(0, 1, 101))
+    assert ((trees.probability(x) > 0.5) == y).mean() > best_cut - 0.01
 
 
 def test_models_on_labels_held_out(spark):
