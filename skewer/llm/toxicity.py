@@ -192,7 +192,7 @@ def _one_of_each(examples: DataFrame) -> DataFrame:
     first = (examples.select("doc_id", "text").mapInArrow(run, "doc_id long, sketch long")
              .groupBy(F.when(F.col("sketch") == -1, F.col("doc_id")), "sketch")
              .agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
-    return examples.join(first, "doc_id", "left_semi")
+    return examples.join(F.broadcast(first), "doc_id", "left_semi")  # a row for each example at most
 
 
 def _document_counts(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
