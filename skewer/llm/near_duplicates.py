@@ -9,7 +9,9 @@
 3. Texts that agree in all slots of a band are candidates. Linking them to one
    member of the band gives candidate groups by union-find.
 4. Within a group the true links are found from the full shingle sets, and
-   union-find over these gives the classes.
+   union-find over these gives the classes. Groups too large for one task are
+   first compared in parts, which joins nearly all their texts; what shares a
+   band and is still apart is then compared block by block.
 """
 
 from __future__ import annotations
@@ -113,14 +115,15 @@ def sketch(docs: DataFrame) -> DataFrame:
         run, "doc_id long, n_shingles long, words binary, bands array<long>")
 
 
-def links_within(texts: list[bytes], percent: int) -> np.ndarray:
-    """For each text of a group, the first text of its class.
+def _linked(texts: list[bytes], percent: int, rows: np.ndarray | None = None) -> np.ndarray:
+    """Whether each of ``rows`` (by default every text) is linked with each text.
 
     Shares are counted exactly, by products of 0/1 matrices over the shingles
     that at least two texts have.
     """
     hashes, starts = shingle_sets(texts)
     sizes, n = np.diff(starts), len(texts)
+    some = slice(None) if rows is None else rows
     doc = np.repeat(np.arange(n), sizes)
     _, column, seen = np.unique(hashes, return_inverse=True, return_counts=True)
     common = seen[column] > 1
@@ -128,17 +131,23 @@ def links_within(texts: list[bytes], percent: int) -> np.ndarray:
     column, doc = column[common][order], doc[common][order]
     column = np.cumsum(np.diff(column, prepend=column[:1]) > 0)
     width = max(256, (1 << 24) // n)
-    shared = np.zeros((n, n), np.float32)
+    shared = np.zeros((len(sizes[some]), n), np.float32)
     for left in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         at = slice(*np.searchsorted(column, (left, left + width)))
         marks = np.zeros((n, min(width, int(column[-1]) + 1 - left)), np.float32)
         marks[doc[at], column[at] - left] = 1
-        shared += marks @ marks.T
-    linked = np.zeros((n, n), bool)
-    for row in range(n):
+        shared += marks[some] @ marks.T
+    linked = np.zeros(shared.shape, bool)
+    for row, size in enumerate(sizes[some]):
         share = shared[row].astype(np.int64)
-        linked[row] = (share > 0) & ((100 + percent) * share >= percent * (sizes[row] + sizes))
-    label = np.arange(n)
+        linked[row] = (share > 0) & ((100 + percent) * share >= percent * (size + sizes))
+    return linked
+
+
+def links_within(texts: list[bytes], percent: int) -> np.ndarray:
+    """For each text of a group, the first text of its class."""
+    linked = _linked(texts, percent)
+    label = np.arange(len(texts))
     while True:
         least = np.array([label[row].min() if row.any() else i for i, row in enumerate(linked)])
         least = np.minimum(least, label)[np.minimum(least, label)]
@@ -147,28 +156,57 @@ def links_within(texts: list[bytes], percent: int) -> np.ndarray:
         label = least
 
 
-def _classes(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Links of each text to the first of its class; rows come group by group."""
-    group, ids, texts = None, [], []
-
-    def links():
-        label = links_within(texts, percent) if len(ids) > 1 else np.zeros(len(ids), np.int64)
-        ids_ = np.array(ids, np.int64)
-        moved = label != np.arange(len(ids))
-        return pa.RecordBatch.from_arrays([pa.array(ids_[moved]), pa.array(ids_[label[moved]])],
-                                          ["src", "dst"])
+def links_between(texts: list[bytes], classes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join different ``classes``, one for each text and class it reaches.
 
+    Texts of the most common class are not compared with each other.
+    """
+    names, class_, sizes = np.unique(classes, return_inverse=True, return_counts=True)
+    rows = np.flatnonzero(class_ != np.argmax(sizes))
+    found = []
+    for row, linked in zip(rows, _linked(texts, percent, rows) if len(rows) else ()):
+        to = np.flatnonzero(linked & (class_ != class_[row]))
+        found += [(row, to[i]) for i in np.unique(class_[to], return_index=True)[1]]
+    return found
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes], list]]:
+    """Ids, texts and classes of each group; rows come group by group."""
+    group, rows = None, ([], [], [])
     for batch, lowered in text_slices(batches, lower=True):
-        for key, doc_id, text in zip(batch.column("group").to_pylist(),
-                                     batch.column("doc_id").to_pylist(), lowered):
-            if key != group and ids:
-                yield links()
-                ids, texts = [], []
+        for key, *row in zip(batch.column("group").to_pylist(), batch.column("doc_id").to_pylist(),
+                             lowered, batch.column("class").to_pylist()):
+            if key != group and rows[0]:
+                yield rows
+                rows = ([], [], [])
             group = key
-            ids.append(doc_id)
-            texts.append(text)
-    if ids:
-        yield links()
+            for values, value in zip(rows, row):
+                values.append(value)
+    if rows[0]:
+        yield rows
+
+
+def _links(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """True links (``src``, ``dst``) found in groups of texts (``doc_id``, ``group``, ``class``).
+
+    Where ``class`` is null all texts are compared, else those of different classes.
+    """
+
+    def run(batches):
+        for ids, texts, classes in _groups(batches):
+            if len(ids) == 1:
+                continue
+            if classes[0] is None:
+                pairs = [(i, to) for i, to in enumerate(links_within(texts, percent)) if i != to]
+            else:
+                pairs = links_between(texts, np.array(classes), percent)
+            src, dst = np.array(ids, np.int64)[np.array(pairs, np.int64).reshape(-1, 2)].T
+            yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], ["src", "dst"])
+
+    # groups grow with the corpus, so they are never broadcast to the texts
+    texts = docs.select("doc_id", "text").join(groups.hint("merge"), "doc_id")
+    return (texts.repartition("group").sortWithinPartitions("group", "doc_id")
+            .mapInArrow(run, "src long, dst long"))
 
 
 def _deal(members: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -200,6 +238,50 @@ def _deal(members: DataFrame, sketches: DataFrame) -> DataFrame:
             .union(everywhere.select("doc_id", key(F.col("piece"))))).distinct()
 
 
+def _still_apart(members: DataFrame, sketches: DataFrame, links: DataFrame) -> DataFrame | None:
+    """Texts of large groups that share a band but no class, as ``doc_id, group, class``.
+
+    None without large groups. In each band with several classes, large classes
+    are cut into blocks and small ones put together in blocks; every two blocks
+    that can hold a new link are a group. So no link is lost however many texts
+    share a band, and a class that is complete costs nothing.
+    """
+    large = members.groupBy("component").count().where(F.col("count") > GROUP_TEXTS)
+    if large.isEmpty():
+        return None
+    classes = connected_components(links).withColumnRenamed("component", "class")
+    bands = stored(
+        members.join(large, "component", "left_semi").join(classes, "node", "left")
+        .select(F.col("node").alias("doc_id"), F.coalesce("class", "node").alias("class"))
+        .join(sketches.select("doc_id", "bands"), "doc_id")
+        .select("doc_id", "class", F.explode("bands").alias("band")), "bands")
+    block = GROUP_TEXTS // 2
+    sizes = bands.groupBy("band", "class").agg(F.count("*").alias("n"))
+    small = F.col("n") <= block // 8
+    mixed = (sizes.groupBy("band").agg(F.count("*").alias("classes"),
+                                       F.sum(F.when(small, F.col("n")).otherwise(0)).alias("rest"))
+             .where("classes > 1"))
+    blocks = F.ceil(F.when(small, F.col("rest")).otherwise(F.col("n")) / block)
+    dealt = sizes.join(mixed, "band").select(
+        "band", "class", F.when(~small, F.col("class")).alias("owner"), blocks.alias("blocks"))
+    part = F.pmod(F.xxhash64(F.when(F.col("owner").isNull(), F.col("class"))
+                             .otherwise(F.col("doc_id"))), F.col("blocks"))
+    placed = stored(bands.join(dealt, ["band", "class"]).select(
+        "doc_id", "class", "band", "owner", part.alias("part")), "blocks")
+    units = placed.select("band", "owner", "part").distinct()
+    one, other = F.struct("owner", "part"), F.struct("to_owner", "to_part")
+    pairs = (units.join(units.toDF("band", "to_owner", "to_part"), "band")
+             .where((one <= other) & ~F.coalesce(F.col("owner") == F.col("to_owner"), F.lit(False)))
+             .select("band", F.xxhash64("band", "owner", "part", "to_owner", "to_part").alias("group"),
+                     F.explode(F.array_distinct(F.array(
+                         one, F.struct(F.col("to_owner").alias("owner"), F.col("to_part").alias("part"))
+                     ))).alias("unit"))
+             .select("band", "group", "unit.owner", "unit.part"))
+    same = ((placed["band"] == pairs["band"]) & (placed["part"] == pairs["part"])
+            & placed["owner"].eqNullSafe(pairs["owner"]))
+    return placed.join(pairs, same).select("doc_id", "group", "class")
+
+
 def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Class of every document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -221,11 +303,12 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
               .where("`to` < last").select("band", "to"))
     candidates = bands.join(shared, "band").where("doc_id <> `to`").select(
         F.col("doc_id").alias("src"), F.col("to").alias("dst"))
-    groups = stored(_deal(connected_components(candidates), sketches), "groups")
-    # candidates grow with the corpus, so they are never broadcast to the texts
-    texts = docs.select("doc_id", "text").join(groups.hint("merge"), "doc_id")
-    links = (texts.repartition("group").sortWithinPartitions("group", "doc_id")
-             .mapInArrow(lambda batches: _classes(batches, percent), "src long, dst long"))
+    members = connected_components(candidates)
+    groups = stored(_deal(members, sketches).withColumn("class", F.lit(None).cast("long")), "groups")
+    links = stored(_links(docs, groups, percent), "links")
+    apart = _still_apart(members, sketches, links)
+    if apart is not None:
+        links = links.union(_links(docs, apart, percent))
     classes = connected_components(links.union(copies))
     return (sketches.select("doc_id", "n_shingles")
             .join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")

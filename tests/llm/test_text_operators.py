@@ -72,13 +72,16 @@ def sets_of(texts):
     return [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for w in words]
 
 
-@pytest.mark.parametrize("group_texts", [4000, 12])
-def test_near_duplicate_classes_equal_brute_force(spark, monkeypatch, group_texts):
+@pytest.mark.parametrize("group_texts,deals", [(4000, 12), (12, 12), (16, 1)])
+def test_near_duplicate_classes_equal_brute_force(spark, monkeypatch, group_texts, deals):
     monkeypatch.setattr(near_duplicates, "GROUP_TEXTS", group_texts)
+    monkeypatch.setattr(near_duplicates, "DEALS", deals)
     texts = odd_texts()
     base = texts[8].split() + [f"x{i}" for i in range(200)]
     for i in range(40):  # a group of near copies that is larger than the small limit
         texts.append(" ".join([*base[:i * 4], f"new{i}", *base[i * 4 + 1:]]))
+        # like many of the above, linked with few of them
+        texts.append(" ".join([*base[:i * 3], *(f"y{i // 2}-{k}" for k in range(12)), *base[i * 3 + 12:]]))
     sets = sets_of(texts)
     label = list(range(len(texts)))
     for i in range(len(texts)):
