@@ -1,6 +1,6 @@
 """Words, lines and hashes of many texts at once, as numpy arrays.
 
-Used inside Spark tasks: an Arrow batch is cut into slices of a few megabytes
+Used inside Spark tasks: an Arrow batch is cut into slices of about a megabyte
 of text, and each slice is worked on with whole-array operations. A word is a
 longest run of bytes other than space, tab, newline, vertical tab, form feed
 and carriage return.
@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; a longer single text is a slice of its own.
-SLICE_BYTES = 4 << 20
+#: With its newlines a slice stays under 2**20 bytes, the least table of powers.
+SLICE_BYTES = 1_000_000
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -37,7 +38,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-@functools.lru_cache(maxsize=4)
+@functools.lru_cache(maxsize=2)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, for 2**bits places."""
     n = 1 << bits
