@@ -105,30 +105,25 @@ def read_ranks(tokenizer_dir: str | None = None, name: str = RANKS_FILE) -> byte
         return file.read()
 
 
-def encode_column(spark: SparkSession, text: Column, ranks: bytes) -> Column:
-    """Ids of each text without special tokens, packed; a null text has none."""
-    shared = spark.sparkContext.broadcast(ranks)
-
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(shared.value)
-        return pa.array((codec.encode(x.as_py() or "").tobytes() for x in texts), pa.binary(),
-                        size=len(texts))
+def round_trip(spark: SparkSession, text: Column, ranks: bytes) -> Column:
+    """Packed ``ids`` of each text without special tokens, and the bytes ``decoded`` from them.
 
-    return encode(text)
-
-
-def decode_column(spark: SparkSession, ids: Column, ranks: bytes) -> Column:
-    """Bytes that packed ids stand for."""
+    A null text has no ids. One Python worker does both, so only one holds the ranks.
+    """
     shared = spark.sparkContext.broadcast(ranks)
 
-    @F.arrow_udf("binary")
-    def decode(packed: pa.Array) -> pa.Array:
+    @F.arrow_udf("ids binary, decoded binary")
+    def run(texts: pa.Array) -> pa.Array:
         codec = _codec(shared.value)
-        return pa.array((codec.decode(np.frombuffer(x.as_py() or b"", "<u4")) for x in packed),
-                        pa.binary(), size=len(packed))
+        ids, decoded = [], []
+        for text in texts:
+            encoded = codec.encode(text.as_py() or "")
+            ids.append(encoded.tobytes())
+            decoded.append(codec.decode(encoded))
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())],
+                                          ["ids", "decoded"])
 
-    return decode(ids)
+    return run(text)
 
 
 def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None,
@@ -140,8 +135,8 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None,
     """
     spark = docs.sparkSession
     ranks = read_ranks(tokenizer_dir)
-    encoded = docs.select(*carried, encode_column(spark, F.col("text"), ranks).alias("ids"))
-    return encoded.withColumn("decoded", decode_column(spark, F.col("ids"), ranks))
+    both = docs.select(*carried, round_trip(spark, F.col("text"), ranks).alias("round_trip"))
+    return both.select(*carried, "round_trip.ids", "round_trip.decoded")
 
 
 def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
