@@ -43,6 +43,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.union(roots).union(lone).distinct().withColumnRenamed("to", "component")
 
 
+def sized_components(links: DataFrame) -> DataFrame:
+    """:func:`connected_components` with ``n_nodes``, the number of nodes in each component."""
+    nodes = connected_components(links)
+    sizes = nodes.groupBy("component").agg(F.count("*").alias("n_nodes"))
+    return nodes.join(sizes, "component").select("node", "component", "n_nodes")
+
+
 def _all_stars(edges: DataFrame) -> bool:
     """True if every node points at one other and that one points nowhere."""
     doubled = edges.groupBy("node").count().where("count > 1").select("node")

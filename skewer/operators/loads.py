@@ -33,3 +33,16 @@ def merge_new_keys(spark: SparkSession, incoming: DataFrame, target_path: str,
     counted = Observation()
     fresh.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(target_path)
     return counted.get["n"]
+
+
+def merge_latest(target: DataFrame, changes: DataFrame, key: str, order: str) -> DataFrame:
+    """``target`` with each changed or new key's values from its last row in ``changes``.
+
+    Values are taken with their nulls; changes without a key do nothing, and
+    merging the same changes again gives the same table.
+    """
+    values = [name for name in target.columns if name != key]
+    latest = (changes.where(F.col(key).isNotNull()).groupBy(key)
+              .agg(F.max_by(F.struct(*values), order).alias("latest")).select(key, "latest.*"))
+    return (target.dropDuplicates([key]).join(latest.select(key), key, "left_anti")
+            .unionByName(latest))

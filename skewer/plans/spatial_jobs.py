@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skewer.functions.grid import cell_id, cell_index, in_extent
 from skewer.operators import density, outliers, spatial
+from skewer.operators import density_clusters as clusters
 from skewer.sources.sinks import write_delimited, write_lines, write_table
 from skewer.sources.tables import read_table
 
@@ -128,6 +129,12 @@ def outlier_counts_by_region(spark: SparkSession, data_dir: str, k: int = OUTLIE
                     .alias("n_outliers")))
 
 
+def density_clusters(spark: SparkSession, data_dir: str, k: int = OUTLIER_K,
+                     r: float = OUTLIER_R) -> DataFrame:
+    """Clusters of the points that are not distance outliers."""
+    return clusters.density_clusters(_points(spark, data_dir), k, r)
+
+
 # --------------------------------------------------------------------- jobs
 
 def _pair_lines(df: DataFrame) -> DataFrame:

@@ -28,19 +28,42 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
             .csv(path))
 
 
-def read_edges(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """Tab-separated ``src, dst`` edge list; ``#`` lines are comments.
+def read_edges(spark: SparkSession, path: str) -> DataFrame:
+    """Links ``src, dst`` from tab-separated text files.
 
-    ``header=True`` drops the first line of each file, as edge dumps with a
-    title line need; rows with a missing or unreadable endpoint are dropped.
+    Comments (``#``), title lines and lines without two readable nodes are left
+    out; spaces around a node and further fields do not matter.
     """
-    schema = T.StructType([T.StructField("src", T.LongType()),
-                           T.StructField("dst", T.LongType())])
-    df = (spark.read.schema(schema).option("sep", "\t").option("comment", "#")
-          .option("header", header).option("mode", "PERMISSIVE").csv(path))
+    df = (spark.read.schema("src long, dst long").option("sep", "\t").option("comment", "#")
+          .option("quote", "").option("ignoreLeadingWhiteSpace", True)
+          .option("ignoreTrailingWhiteSpace", True).option("mode", "PERMISSIVE")
+          .option("recursiveFileLookup", True).csv(path))
     return df.dropna()
 
 
+def read_customer_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed customers from comma-separated files with a title line, and each row's ``place``.
+
+    Fields may stand in double quotes. ``NA``, empty and unreadable values are
+    null, as are missing last fields; surplus fields are ignored. ``place`` sorts
+    rows by file name and then by their order in the file.
+    """
+    names = CUSTOMER_FIELDS
+    text = (spark.read.schema(", ".join(f"{name} string" for name in names))
+            .option("header", True).option("enforceSchema", True).option("escape", '"')
+            .option("nullValue", "NA").option("mode", "PERMISSIVE")
+            .option("recursiveFileLookup", True).csv(path))
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start",
+                     F.monotonically_increasing_id().alias("row"))
+    number = lambda name: F.trim(F.col(name))
+    filled = lambda name: F.when(F.col(name) != "", F.col(name))
+    return text.select("*", place.alias("place")).select(
+        _typed_int(number("cust_id"), "bigint").alias("cust_id"), filled("name").alias("name"),
+        _typed_int(number("age"), "int").alias("age"), filled("gender").alias("gender"),
+        _typed_int(number("country_code"), "int").alias("country_code"),
+        _typed_decimal(number("salary")).alias("salary"), "place")
+
+
 # ------------------------------------------------------------- raw CSV lines
 
 #: Header line of a customer file.
