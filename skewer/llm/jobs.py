@@ -71,8 +71,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class of near-duplicates that each document belongs to; the first one is kept."""
-    return near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"))
+    """Class of documents at least 85% alike that each document belongs to; the first is kept."""
+    return near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:

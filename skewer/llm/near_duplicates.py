@@ -282,7 +282,7 @@ def _still_apart(members: DataFrame, sketches: DataFrame, links: DataFrame) -> D
     return placed.join(pairs, same).select("doc_id", "group", "class")
 
 
-def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Class of every document: ``doc_id, n_shingles, component_id, kept``.
 
     Two documents are linked if their sets of five-word shingles (ASCII letters

@@ -72,8 +72,9 @@ def sets_of(texts):
     return [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for w in words]
 
 
-@pytest.mark.parametrize("group_texts,deals", [(4000, 12), (12, 12), (16, 1)])
-def test_near_duplicate_classes_equal_brute_force(spark, monkeypatch, group_texts, deals):
+@pytest.mark.parametrize("group_texts,deals,percent", [
+    (4000, 12, 85), (12, 12, 85), (16, 1, 85), (4000, 12, 80)])
+def test_near_duplicate_classes_equal_brute_force(spark, monkeypatch, group_texts, deals, percent):
     monkeypatch.setattr(near_duplicates, "GROUP_TEXTS", group_texts)
     monkeypatch.setattr(near_duplicates, "DEALS", deals)
     texts = odd_texts()
@@ -86,10 +87,10 @@ def test_near_duplicate_classes_equal_brute_force(spark, monkeypatch, group_text
     label = list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
-            if sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+            if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                 old, new = max(label[i], label[j]), min(label[i], label[j])
                 label = [new if x == old else x for x in label]
-    rows = near_duplicates.group_near_duplicates(documents(spark, texts)).collect()
+    rows = near_duplicates.group_near_duplicates(documents(spark, texts), percent).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in rows) == [
         (i, len(sets[i]), label[i], label[i] == i) for i in range(len(texts))]
 
@@ -249,3 +250,13 @@ def test_pipeline_stages(spark):
         assert docs.columns == documents_.columns and docs.count() > 500, name
     last = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)
     assert last.count() == docs.count()
+
+
+def test_pipeline_drops_copies_that_are_four_fifths_alike(spark):
+    import corpus_pipeline
+    words = [f"w{i}" for i in range(104)]
+    # 100 shingles each, 90 of them shared: 90 of 110 are 82%
+    near = [*words[:94], *(f"other{i}" for i in range(10))]
+    docs = documents(spark, [" ".join(words), " ".join(near), "something else altogether, not a copy"])
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
