@@ -7,8 +7,10 @@ equal anchors at equal places. Consecutive windows with one anchor form a
 
 Only phrases whose anchor occurs elsewhere can hold a repeated window. Of those,
 copies of a phrase repeat its first occurrence as a whole. What is left are
-phrases that share an anchor but differ somewhere; these few are gathered by
-anchor with their symbols, and a resolver finds their common windows.
+phrases that share an anchor but differ somewhere. Where these are few they are
+gathered by anchor with their symbols, and a resolver finds their common windows.
+A line that stands in many documents gives one anchor to any number of phrases;
+these are not gathered, but each of their windows is looked up by its hash.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from skewer.llm.text_arrays import Words, byte_sums, row_hashes, stretch_hash, t
 #: Low bits of a gram's order that hold its place.
 _PLACES = np.uint64((1 << 28) - 1)
 SLICE_BYTES = 1 << 19
+#: Phrases of an anchor up to which they are gathered in one task.
+GATHERED = 1_000
 
 
 @dataclass(frozen=True)
@@ -141,60 +145,98 @@ def covered_spans(docs: DataFrame, unit: Unit, resolve: Callable) -> DataFrame:
     copies = marked.where("is_first is null").select(
         "doc_id", "start", (F.col("start") + F.col("n") + (unit.window - 1)).alias("end"))
 
-    differing = (shared.groupBy("anchor").agg(F.min("phrase").alias("a"), F.max("phrase").alias("b"))
-                 .where("a <> b").select("anchor"))
+    differing = (shared.groupBy("anchor")
+                 .agg(F.min("phrase").alias("a"), F.max("phrase").alias("b"),
+                      (F.count("*") > GATHERED).alias("many"))
+                 .where("a <> b").select("anchor", "many"))
     open_phrases = (marked.where("is_first").join(differing, "anchor").groupBy("doc_id")
-                    .agg(F.collect_list(F.struct("anchor", "start", "n")).alias("phrases")))
-    contents = docs.select("doc_id", "text").join(open_phrases, "doc_id").mapInArrow(
+                    .agg(F.collect_list(F.struct("anchor", "start", "n", "many")).alias("phrases")))
+    contents = stored(docs.select("doc_id", "text").join(open_phrases, "doc_id").mapInArrow(
         lambda batches: _contents(batches, unit),
-        "anchor long, doc_id long, start int, symbols binary")
-    resolved = (contents.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
+        "anchor long, doc_id long, start int, symbols binary, window long"), "contents")
+    resolved = (contents.where("symbols is not null").drop("window")
+                .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
                 .mapInArrow(lambda batches: _resolved(batches, resolve),
                             "doc_id long, start int, end int"))
-    return (copies.union(resolved).groupBy("doc_id")
+    looked_up = _later_windows(contents.where("window is not null").drop("symbols"), place, unit)
+    return (copies.union(resolved).union(looked_up).groupBy("doc_id")
             .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
 
 
+def _later_windows(windows: DataFrame, place: list[str], unit: Unit) -> DataFrame:
+    """Ranges of the windows that do not stand at the first place of their hash."""
+    key = ["anchor", "window"]
+    first = windows.groupBy(*key).agg(F.min(F.struct(*place)).alias("first")).select(*key, "first.*")
+
+    def run(batches):
+        for batch in batches:
+            rows = [(doc_id, *span) for doc_id, starts in zip(batch.column("doc_id").to_pylist(),
+                                                              batch.column("starts"))
+                    for span in ranges(starts.values.to_numpy(), unit.window)]
+            yield _span_batch(rows)
+
+    # the place is part of the key, so a window that many documents have is spread over tasks
+    return (windows.join(first, [*key, *place], "left_anti").groupBy("doc_id")
+            .agg(F.sort_array(F.collect_list("start")).alias("starts"))
+            .mapInArrow(run, "doc_id long, start int, end int"))
+
+
 def _contents(batches: Iterator[pa.RecordBatch], unit: Unit) -> Iterator[pa.RecordBatch]:
-    """Symbols of each document's listed phrases."""
+    """Symbols of each document's listed phrases, or a hash of each window if there are many."""
+    names = ["anchor", "doc_id", "start", "symbols", "window"]
+    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64())
     for batch, texts in text_slices(batches, max_bytes=SLICE_BYTES):
         symbols = Symbols(texts, unit)
-        rows = []
+        rows, many = [], []
         for i, (doc_id, listed) in enumerate(zip(batch.column("doc_id").to_pylist(),
                                                  batch.column("phrases").to_pylist())):
             for phrase in listed:
+                if phrase["many"]:
+                    many.append((phrase["anchor"], doc_id, phrase["start"], phrase["n"],
+                                 symbols.begin[i]))
+                    continue
                 at = symbols.begin[i] + phrase["start"]
                 content = symbols.codes[at:at + phrase["n"] + unit.window - 1].tobytes()
-                rows.append((phrase["anchor"], doc_id, phrase["start"], content))
-        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
+                rows.append((phrase["anchor"], doc_id, phrase["start"], content, None))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [()] * 4, kinds)],
-            ["anchor", "doc_id", "start", "symbols"])
-
-
-#: Bytes of phrases resolved at once; all phrases of an anchor stay together.
+            [pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [()] * 5, kinds)], names)
+        if many:
+            anchor, doc, start, n, begin = np.array(many, np.int64).T
+            inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            start = np.repeat(start, n) + inside
+            at = np.repeat(begin, n) + start
+            hashes = stretch_hash(symbols.sums, at, at + unit.window).view(np.int64)
+            table = pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(anchor, n)), pa.array(np.repeat(doc, n)),
+                 pa.array(start.astype(np.int32)), pa.nulls(len(at), pa.binary()),
+                 pa.array(hashes)], names)
+            for first in range(0, len(table), 100_000):
+                yield table.slice(first, 100_000)
+
+
+def _span_batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = (pa.int64(), pa.int32(), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [()] * 3, kinds)],
+        ["doc_id", "start", "end"])
+
+
+#: Bytes of phrases resolved at once; the gathered phrases of an anchor stay together.
 RESOLVE_BYTES = 1 << 20
 
 
 def _resolved(batches: Iterator[pa.RecordBatch], resolve: Callable) -> Iterator[pa.RecordBatch]:
-    def output(rows):
-        found = list(resolve(rows))
-        kinds = (pa.int64(), pa.int32(), pa.int32())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(x, kind) for x, kind in zip(zip(*found) if found else [()] * 3, kinds)],
-            ["doc_id", "start", "end"])
-
     rows, size, anchor = [], 0, None
     for batch in batches:
         for row in batch.to_pylist():
             if row["anchor"] != anchor and size > RESOLVE_BYTES:
-                yield output(rows)
+                yield _span_batch(list(resolve(rows)))
                 rows, size = [], 0
             anchor = row["anchor"]
             rows.append(row)
             size += len(row["symbols"])
     if rows:
-        yield output(rows)
+        yield _span_batch(list(resolve(rows)))
 
 
 def ranges(places: np.ndarray, window: int) -> Iterator[tuple[int, int]]:

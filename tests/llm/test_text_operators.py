@@ -5,13 +5,14 @@ All texts here are made up for the test.
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from skewer.llm import (boosted_trees, byte_pairs, byte_repeats, jobs, mixing, near_duplicates,
-                        page_text, quality, shards, top_k, toxicity, word_repeats)
+                        page_text, quality, repeats, shards, top_k, toxicity, word_repeats)
 from skewer.llm.ship import ship_package
 from tests.conftest import sf_dir
 
@@ -104,7 +105,9 @@ def test_signatures_estimate_similarity():
         assert abs((one == two).mean() - shared / (2000 - shared)) < 0.12
 
 
-def test_repeated_strings_equal_brute_force(spark):
+@pytest.mark.parametrize("gathered", [1000, 1])
+def test_repeated_strings_equal_brute_force(spark, monkeypatch, gathered):
+    monkeypatch.setattr(repeats, "GATHERED", gathered)
     texts, seen = odd_texts(), set()
     rows = {r.doc_id: r for r in byte_repeats.remove_repeats(documents(spark, texts)).collect()}
     assert len(rows) == len(texts)
@@ -122,7 +125,9 @@ def test_repeated_strings_equal_brute_force(spark):
             len(data), sum(gone), runs, kept)
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("gathered", [1000, 1])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, gathered):
+    monkeypatch.setattr(repeats, "GATHERED", gathered)
     texts, first = odd_texts(), {}
     rows = {r.doc_id: r for r in word_repeats.passage_digests(documents(spark, texts)).collect()}
     for i, text in enumerate(texts):
@@ -136,6 +141,20 @@ def test_repeated_passages_equal_brute_force(spark):
             len(words), sum(gone), hashlib.sha256(kept).hexdigest())
 
 
+def test_phrases_around_a_common_line_are_not_gathered(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "GATHERED", 20)
+    line, rng = "this one line stands in each of the documents, whatever else they say", random.Random(2)
+    noise = lambda: "".join(rng.choices("abcdefghij ", k=150))
+    docs = documents(spark, [f"{noise()}{line}{noise()}" for _ in range(60)])
+    unit = repeats.Unit(100, 37, words=False, across=False)
+
+    def resolve(rows):
+        assert max(Counter(row["anchor"] for row in rows).values()) <= 20
+        return []
+
+    assert repeats.covered_spans(docs, unit, resolve).count() == 0
+
+
 def test_automaton_gives_matching_statistics():
     automaton = word_repeats.SuffixAutomaton()
     automaton.add(list("abcbc"))
