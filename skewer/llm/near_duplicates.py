@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skewer.llm.storage import stored
-from skewer.llm.text_arrays import Words, mix, text_slices
+from skewer.llm.text_arrays import SLICE_BYTES, Words, mix, text_slices
 from skewer.operators.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -38,6 +38,8 @@ SLOTS = 241
 
 #: Candidate groups above this many texts are dealt out; see :func:`_deal`.
 GROUP_TEXTS = 4_000
+#: A longer text counts as one more for each so many bytes, which bounds a group's bytes too.
+TEXT_BYTES = 4_000
 #: Ways in which a larger group is dealt out.
 DEALS = 12
 
@@ -98,7 +100,11 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def sketch(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``words`` (digest of all words in order) and ``bands``."""
+    """``doc_id``, ``n_shingles``, ``words`` (digest of all words in order), ``bands`` and ``weight``.
+
+    The weight is the number of texts that a text counts as in its group.
+    """
+    text_bytes = TEXT_BYTES
 
     def run(batches):
         for batch, texts in text_slices(batches, lower=True):
@@ -108,11 +114,25 @@ def sketch(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(starts)), pa.array(digests, pa.binary()),
                  pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * BANDS,
-                                          keys.ravel())],
-                ["doc_id", "n_shingles", "words", "bands"])
+                                          keys.ravel()),
+                 pa.array([1 + len(x) // text_bytes for x in texts], pa.int64())],
+                ["doc_id", "n_shingles", "words", "bands", "weight"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, words binary, bands array<long>")
+        run, "doc_id long, n_shingles long, words binary, bands array<long>, weight long")
+
+
+def _sliced_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`shingle_sets`, worked out for about a megabyte of text at a time."""
+    sets, sizes, start, held = [], [], 0, 0
+    for i, text in enumerate(texts):
+        held += len(text)
+        if i + 1 == len(texts) or held + len(texts[i + 1]) > SLICE_BYTES:
+            hashes, starts = shingle_sets(texts[start:i + 1])
+            sets.append(hashes)
+            sizes.append(np.diff(starts))
+            start, held = i + 1, 0
+    return np.concatenate(sets), np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
 
 
 def _linked(texts: list[bytes], percent: int, rows: np.ndarray | None = None) -> np.ndarray:
@@ -121,7 +141,7 @@ def _linked(texts: list[bytes], percent: int, rows: np.ndarray | None = None) ->
     Shares are counted exactly, by products of 0/1 matrices over the shingles
     that at least two texts have.
     """
-    hashes, starts = shingle_sets(texts)
+    hashes, starts = _sliced_sets(texts)
     sizes, n = np.diff(starts), len(texts)
     some = slice(None) if rows is None else rows
     doc = np.repeat(np.arange(n), sizes)
@@ -179,6 +199,8 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[byte
             if key != group and rows[0]:
                 yield rows
                 rows = ([], [], [])
+            elif rows[0] and (rows[0][-1], rows[1][-1]) == (row[0], row[1]):
+                continue  # a repeated row
             group = key
             for values, value in zip(rows, row):
                 values.append(value)
@@ -209,26 +231,29 @@ def _links(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(run, "src long, dst long"))
 
 
+def _sizes(members: DataFrame) -> DataFrame:
+    return members.groupBy("component").agg(F.sum("weight").alias("count"))
+
+
 def _deal(members: DataFrame, sketches: DataFrame) -> DataFrame:
     """Split groups that are too large for one task; ``doc_id`` and ``group``.
 
     A text of a large group goes to one part for each of several bands' keys,
     and a part that is still too large is cut at random. Each part also gets
     the group's first texts, so that texts close to these are linked whichever
-    part they are in.
+    part they are in. Long texts count as several.
     """
-    sizes = members.groupBy("component").count()
-    sized = members.join(sizes, "component")
+    sized = members.join(_sizes(members), "component")
     small = sized.where(F.col("count") <= GROUP_TEXTS).select(
         F.col("node").alias("doc_id"), F.xxhash64("component").alias("group"))
     large = (sized.where(F.col("count") > GROUP_TEXTS).withColumnRenamed("node", "doc_id")
              .join(sketches.select("doc_id", F.slice("bands", 1, DEALS).alias("bands")), "doc_id"))
     parts = F.ceil(F.col("count") / (GROUP_TEXTS // 2))
-    dealt = large.select("doc_id", "component", parts.alias("parts"), F.posexplode("bands"))
+    dealt = large.select("doc_id", "component", "weight", parts.alias("parts"), F.posexplode("bands"))
     part = F.pmod(F.xxhash64("col"), F.col("parts"))
     dealt = dealt.withColumn("part", part)
     crowd = dealt.groupBy("component", "pos", "part").agg(
-        F.ceil(F.count("*") / GROUP_TEXTS).alias("cuts"), F.min("doc_id").alias("first"))
+        F.ceil(F.sum("weight") / GROUP_TEXTS).alias("cuts"), F.min("doc_id").alias("first"))
     cut = F.pmod(F.xxhash64("doc_id", "pos"), F.col("cuts"))
     key = lambda piece: F.xxhash64("component", "pos", "part", piece).alias("group")
     firsts = crowd.groupBy("component").agg(F.min("first").alias("doc_id"))
@@ -246,17 +271,17 @@ def _still_apart(members: DataFrame, sketches: DataFrame, links: DataFrame) -> D
     that can hold a new link are a group. So no link is lost however many texts
     share a band, and a class that is complete costs nothing.
     """
-    large = members.groupBy("component").count().where(F.col("count") > GROUP_TEXTS)
+    large = _sizes(members).where(F.col("count") > GROUP_TEXTS)
     if large.isEmpty():
         return None
     classes = connected_components(links).withColumnRenamed("component", "class")
     bands = stored(
         members.join(large, "component", "left_semi").join(classes, "node", "left")
-        .select(F.col("node").alias("doc_id"), F.coalesce("class", "node").alias("class"))
+        .select(F.col("node").alias("doc_id"), F.coalesce("class", "node").alias("class"), "weight")
         .join(sketches.select("doc_id", "bands"), "doc_id")
-        .select("doc_id", "class", F.explode("bands").alias("band")), "bands")
+        .select("doc_id", "class", "weight", F.explode("bands").alias("band")), "bands")
     block = GROUP_TEXTS // 2
-    sizes = bands.groupBy("band", "class").agg(F.count("*").alias("n"))
+    sizes = bands.groupBy("band", "class").agg(F.sum("weight").alias("n"))
     small = F.col("n") <= block // 8
     mixed = (sizes.groupBy("band").agg(F.count("*").alias("classes"),
                                        F.sum(F.when(small, F.col("n")).otherwise(0)).alias("rest"))
@@ -303,7 +328,8 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
               .where("`to` < last").select("band", "to"))
     candidates = bands.join(shared, "band").where("doc_id <> `to`").select(
         F.col("doc_id").alias("src"), F.col("to").alias("dst"))
-    members = connected_components(candidates)
+    weights = sketches.groupBy(F.col("doc_id").alias("node")).agg(F.max("weight").alias("weight"))
+    members = stored(connected_components(candidates).join(weights, "node"), "members")
     groups = stored(_deal(members, sketches).withColumn("class", F.lit(None).cast("long")), "groups")
     links = stored(_links(docs, groups, percent), "links")
     apart = _still_apart(members, sketches, links)

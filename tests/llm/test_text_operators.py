@@ -5,6 +5,7 @@ All texts here are made up for the test.
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -96,6 +97,34 @@ def test_near_duplicate_classes_equal_brute_force(spark, monkeypatch, group_text
         (i, len(sets[i]), label[i], label[i] == i) for i in range(len(texts))]
 
 
+def test_groups_of_long_texts_are_bounded_by_bytes(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "GROUP_TEXTS", 100)
+    words = [f"word{i}" for i in range(5_000)]
+    texts = [" ".join([*words[:i * 100], "new", *words[i * 100 + 1:]]) for i in range(40)]
+    sizes, links = [], near_duplicates._links
+
+    def watched(docs, groups, percent):
+        sizes.extend(r.n for r in docs.join(groups, "doc_id").groupBy(groups["group"]).agg(
+            F.sum(F.length("text")).alias("n")).collect())
+        return links(docs, groups, percent)
+
+    monkeypatch.setattr(near_duplicates, "_links", watched)
+    docs = documents(spark, texts).drop("group")
+    rows = near_duplicates.group_near_duplicates(docs).collect()
+    assert {r.component_id for r in rows} == {0}
+    assert max(sizes) < sum(map(len, texts)) / 2
+
+
+def test_long_texts_are_compared_in_little_memory():
+    words = [f"w{i}" for i in range(150_000)]
+    texts = [" ".join([*words[:i], "new", *words[i + 1:]]).encode() for i in range(12)]
+    tracemalloc.start()
+    assert not near_duplicates.links_within(texts, 85).any()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 * sum(map(len, texts))
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(3)
     pool = rng.integers(0, 1 << 63, 3000, dtype=np.uint64)
