@@ -4,6 +4,10 @@
 stage is a function of the session, the documents its predecessor kept and the
 folder of the input tables. All stages but the last return documents with the
 columns they had; the last returns their token ids.
+
+A document without a ``doc_id`` gets one made from its text, above all usual ids,
+so it comes after the documents that have one. Rows with the same ``doc_id`` and
+text are one document.
 """
 
 from __future__ import annotations
@@ -16,6 +20,12 @@ from skewer.llm.jobs import read_table
 from skewer.llm.storage import stored
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """Give documents without a ``doc_id`` one of 2**62 and more, the same for the same text."""
+    made = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND((1 << 62) - 1) + F.lit(1 << 62)
+    return docs.withColumn("doc_id", F.coalesce("doc_id", made))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules or the quality model reject."""
     verdicts = quality.judge(docs, read_table(spark, data_dir, "labels"), carried=docs.columns)
@@ -23,13 +33,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each class of near-duplicates."""
-    kept = near_duplicates.group_near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the first document of each class of near-duplicates, and one row of it."""
+    docs = with_ids(docs)
+    kept = stored(near_duplicates.group_near_duplicates(docs).where("kept")
+                  .groupBy("doc_id").agg(F.count("*").alias("n_rows")), "kept")
+    once = docs.join(kept.where("n_rows = 1"), "doc_id", "left_semi")
+    # only the few repeated rows are compared by their text
+    repeated = docs.join(kept.where("n_rows > 1"), "doc_id", "left_semi")
+    return once.union(repeated.dropDuplicates(["doc_id", "text"])).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 50 words and more that an earlier document has; drop what is left empty."""
+    docs = with_ids(docs)
     left = word_repeats.remove_passages(docs, carried=[x for x in docs.columns if x != "text"])
     text = F.col("kept")
     return (left.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
@@ -41,10 +57,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources asks for: not, once or twice."""
-    sizes = stored(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")),
-                   "sizes")
-    copies = mixing.allocate(sizes).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id")
+    docs, size = with_ids(docs), mixing.word_count(F.col("text"))
+    sizes = stored(docs.select("doc_id", "source", size.alias("size")), "sizes")
+    # equal rows are taken equally often, so one of them tells for all
+    copies = (mixing.allocate(sizes).where("copies > 0")
+              .select(F.col("doc_id").alias("id"), F.col("source").alias("from"),
+                      F.col("size").alias("n_words"), "copies").distinct())
+    same = ((F.col("doc_id") == F.col("id")) & (F.col("mix_size") == F.col("n_words"))
+            & F.col("source").eqNullSafe(F.col("from")))
+    return (docs.withColumn("mix_size", size).join(copies, same)
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select(*docs.columns))
 

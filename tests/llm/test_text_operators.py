@@ -308,3 +308,20 @@ def test_pipeline_drops_copies_that_are_four_fifths_alike(spark):
     docs = documents(spark, [" ".join(words), " ".join(near), "something else altogether, not a copy"])
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
+def test_pipeline_takes_repeated_rows_and_rows_without_id(spark):
+    import corpus_pipeline
+    text = lambda name, n=60: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(1, text("a"))] * 3 + [(2, text("b")), (None, text("c")), (None, text("c")),
+                                  (None, text("d")), (None, text("a")), (None, None)]
+    docs = spark.createDataFrame([(i, x, "en", "s", None) for i, x in rows], DOCS)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    want = sorted([text("a"), text("b"), text("c"), text("d"), ""])
+    assert sorted(r.text or "" for r in kept.collect()) == want
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs.where("text is not null"), "")
+    assert {r.text for r in cut.collect()} == set(want) - {""}
+    # one source of equal rows: each is taken once or twice, never once for each of the others
+    mixed = corpus_pipeline.mix_sources(spark, docs.where("text is not null"), "").collect()
+    taken = Counter(r.text for r in mixed)
+    assert set(taken) == set(want) - {""} and taken[text("a")] <= 2 * 4 and taken[text("b")] <= 2
