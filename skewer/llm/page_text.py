@@ -2,9 +2,9 @@
 
 Pages that mark their article (``article`` or ``main``) give the text inside
 it. Pages that do not are compared with the page of the nearest URL path on the
-same host: their text lines are aligned by longest common subsequence, and the
-lines both share, such as menus and notices, are deleted. In either case
-elements that are never part of an article are left out.
+same host that has another text: their text lines are aligned by longest common
+subsequence, and the lines both share, such as menus and notices, are deleted. In
+either case elements that are never part of an article are left out.
 
 Lines inside a marked article are never deleted for being shared: two pages may
 quote the same passage.
@@ -15,13 +15,15 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skewer.llm.storage import stored
+
 #: Elements whose content is raw text or never shown.
 RAW = frozenset("script style noscript template textarea iframe svg math title object".split())
 #: Elements that are not part of an article.
@@ -134,39 +136,71 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
     return out
 
 
-def _nearness(a: str, b: str) -> int:
-    """Number of leading path segments that two paths share."""
-    n = 0
-    for x, y in zip(a.split("/"), b.split("/")):
-        if x != y:
-            break
-        n += 1
-    return n
-
-
-def _without_template(rows: Iterator[dict]) -> Iterator[tuple]:
-    """Delete shared lines; rows come in the order of host and path."""
-    before, row = None, next(rows, None)
-    while row is not None:
-        after = next(rows, None)
-        near = [x for x in (before, after) if x and row["host"] and x["host"] == row["host"]
-                and x["lines"] != row["lines"]]  # a copy of the page shows no template
-        lines = row["lines"]
-        if near:
-            other = max(near, key=lambda x: _nearness(row["path"], x["path"]))
-            shared = shared_lines(lines, other["lines"])
-            lines = [line for i, line in enumerate(lines) if i not in shared]
-        yield row["page_id"], row["url"], "\n".join(lines)
-        before, row = row, after
+def _neighbours(places: DataFrame) -> DataFrame:
+    """For each page (``host``, ``digest``) the ``other`` digest of its nearest neighbour.
+
+    ``places`` has one row for each different page of a host, with ``path`` and
+    ``page_id``. Rows are numbered in order across the cluster, so the last page
+    of one task and the first of the next are neighbours like any two others.
+    """
+    order = ["host", "path", "page_id", "digest"]
+    ordered = stored(places.repartitionByRange(*order).sortWithinPartitions(*order)
+                     .withColumn("n", F.monotonically_increasing_id()), "places")
+    tasks = ordered.groupBy(F.shiftright("n", 33).alias("task")).agg(
+        F.min("n").alias("first"), F.max("n").alias("last"))
+    edges = tasks.select("last", F.lead("first").over(Window.orderBy("task")).alias("next_first"))
+    one = ordered.join(edges, F.col("n") == F.col("last"), "left").select(
+        "host", "digest", "path",
+        F.when(F.col("last").isNull(), F.col("n") + 1).otherwise(F.col("next_first")).alias("n"))
+    two = ordered.select("n", F.col("host").alias("next_host"), F.col("digest").alias("next_digest"),
+                         F.col("path").alias("next_path"))
+    # leading path segments that both share
+    a, b = F.split("path", "/"), F.split("next_path", "/")
+    parts = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)
+    near = F.when(parts == 0, F.size(a)).otherwise(parts - 1)
+    pairs = one.join(two, "n").where("host = next_host").withColumn("near", near)
+    return (pairs.select("host", "digest", "near", F.lit(0).alias("before"), F.col("next_digest").alias("other"))
+            .union(pairs.select("host", "next_digest", "near", F.lit(1), "digest"))
+            .groupBy("host", "digest").agg(F.max(F.struct("near", "before", "other"))["other"].alias("other")))
+
+
+def _without_template(lines: DataFrame) -> DataFrame:
+    """Delete the lines that each page shares with its neighbour.
+
+    Equal pages of a host count as one, as a copy of a page shows no template.
+    Only digests of lines are compared, so texts are moved once.
+    """
+    key = ["host", "digest"]
+    places = (lines.where("host <> ''").groupBy(*key)
+              .agg(F.min(F.struct("path", "page_id")).alias("place"), F.any_value("marks").alias("marks")))
+    pages = stored(places.select(*key, "place.*", "marks"), "pages")
+    near = _neighbours(pages.drop("marks"))
+    others = pages.select("host", F.col("digest").alias("other"), F.col("marks").alias("other_marks"))
+
+    def compare(batches):
+        for batch in batches:
+            shared = [sorted(shared_lines(a, b)) for a, b in zip(
+                batch.column("marks").to_pylist(), batch.column("other_marks").to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("host"), batch.column("digest"), pa.array(shared, pa.list_(pa.int32()))],
+                ["host", "digest", "shared"])
+
+    shared = (pages.select(*key, "marks").join(near, key).join(others, ["host", "other"])
+              .select(*key, "marks", "other_marks")
+              .mapInArrow(compare, "host string, digest binary, shared array<int>"))
+    kept = F.filter("lines", lambda line, i: ~F.array_contains("shared", i))
+    return lines.join(shared, key, "left").select(
+        "page_id", "url", F.array_join(F.when(F.col("shared").isNull(), F.col("lines")).otherwise(kept),
+                                       "\n").alias("text"))
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of every page row.
 
     A null or empty page has an empty text; repeated rows are each extracted.
-    Pages without a host are not compared. Pages are put in the order of host
-    and path across the cluster, so a host may spread over many tasks; a page
-    at the edge of a task is compared with its one neighbour there.
+    Pages without a host are not compared. The others are put in the order of
+    host and path across the cluster, so a host may spread over many tasks; the
+    result does not depend on how pages are dealt out.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     is_marked = F.col("html").rlike(MARKED)
@@ -181,35 +215,21 @@ def extract(pages: DataFrame) -> DataFrame:
     def parse(batches):
         for batch in batches:
             lines = [blocks(x.as_py(), False) for x in batch.column("html")]
+            digests = [[blake2b(line.encode(), digest_size=8).digest() for line in page] for page in lines]
+            marks = [[int.from_bytes(x, "little", signed=True) for x in page] for page in digests]
+            whole = [blake2b("\n".join(page).encode(), digest_size=16).digest() for page in lines]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"),
-                 pa.array(lines, pa.list_(pa.string()))], ["page_id", "url", "lines"])
-
-    def compare(batches):
-        rows = (row for batch in batches for row in batch.to_pylist())
-        out = []
-        for row in _without_template(rows):
-            out.append(row)
-            if len(out) == 500:
-                yield _batch(out)
-                out = []
-        if out:
-            yield _batch(out)
+                [batch.column("page_id"), batch.column("url"), pa.array(lines, pa.list_(pa.string())),
+                 pa.array(marks, pa.list_(pa.int64())), pa.array(whole, pa.binary())],
+                ["page_id", "url", "lines", "marks", "digest"])
 
     schema = "page_id long, url string, text string"
     place = F.regexp_extract("url", r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)([^?#]*)", 1)
     path = F.regexp_extract("url", r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)([^?#]*)", 2)
-    lines = (pages.where(~is_marked).mapInArrow(parse, "page_id long, url string, lines array<string>")
-             .select("page_id", "url", "lines",
-                     F.coalesce(F.lower(place), F.lit("")).alias("host"),
+    lines = (pages.where(~is_marked)
+             .mapInArrow(parse, "page_id long, url string, lines array<string>, marks array<long>, "
+                                "digest binary")
+             .select("*", F.coalesce(F.lower(place), F.lit("")).alias("host"),
                      F.coalesce(path, F.lit("")).alias("path")))
-    ordered = lines.repartitionByRange("host", "path", "page_id").sortWithinPartitions(
-        "host", "path", "page_id")
     return pages.where(is_marked).mapInArrow(marked, schema).union(
-        ordered.mapInArrow(compare, schema))
-
-
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int64(), pa.string(), pa.string()))],
-        ["page_id", "url", "text"])
+        _without_template(stored(lines, "lines")))

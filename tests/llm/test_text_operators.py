@@ -273,7 +273,23 @@ def test_page_text(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()}
     assert got[1] == "Head & line\none two three 3 < 4\nlast"
     assert got[4] == "" and got[5] == "just text"
-    assert {got[2], got[3]} == {"alpha\nbeta", "gamma"} or "alpha" in got[2] and "gamma" in got[3]
+    assert (got[2], got[3]) == ("alpha\nbeta", "gamma")
+
+
+@pytest.mark.parametrize("tasks", ["1", "7"])
+def test_shared_lines_go_beside_copies_and_at_edges(spark, tasks):
+    page = lambda body: f"<body><p>Our site<p>Sections<div>{body}</div><p>All rights</body>"
+    bodies = ["one", "two", "two", "two", "two", "three", "four", "four", "four", "five"]
+    rows = [(i, f"http://b.org/n/{i}", page(body)) for i, body in enumerate(bodies)]
+    rows.append((99, "http://alone.org/", page("six")))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    try:
+        got = {r.page_id: r.text for r in page_text.extract(
+            spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got == dict(enumerate(bodies)) | {99: "Our site\nSections\nsix\nAll rights"}
 
 
 def test_empty_tables(spark):
