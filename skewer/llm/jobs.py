@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skewer.llm import (byte_pairs, byte_repeats, mixing, near_duplicates, page_text, quality,
-                        shards, top_k, toxicity, word_repeats)
+                        shards, top_k, toxicity, vector_codes, vectors, whitening, word_repeats)
 from skewer.llm.ship import ship_package
 from skewer.llm.storage import stored
+from skewer.operators.joins import checked_broadcast
 from skewer.sources.tables import table_path
 
 TABLES = {
@@ -90,3 +91,33 @@ def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return shards.assign(read_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened components of every vector, a row for each component."""
+    whole, width = vectors.whole_vectors(read_table(spark, data_dir, "embeddings"), 256)
+    model = whitening.fit(whole, width)
+    schema = ("vec_id long, component int, n long, deviation long, whitened double, "
+              "explained double, identity_error double")
+    if model is None:
+        return spark.createDataFrame([], schema)
+    explained = F.array(*map(F.lit, model.explained.tolist()))
+    return (whitening.whiten(whole, model)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                    "deviation", "whitened", explained[F.col("place")].alias("explained"),
+                    F.lit(model.identity_error).alias("identity_error")))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen-byte code of every vector with its error, alone and summed over its label."""
+    whole, width = vectors.whole_vectors(read_table(spark, data_dir, "embeddings"), 256, "label")
+    schema = "vec_id long, code string, error long, label_error long, codebooks_sha256 string"
+    if not width:
+        return spark.createDataFrame([], schema)
+    codebooks = vector_codes.fit_codebooks(whole, width)
+    coded = stored(vector_codes.encode(whole, codebooks), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(checked_broadcast(by_label), F.col("label").eqNullSafe(F.col("same")))
+            .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                    F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256")))
