@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skewer.llm import (byte_pairs, byte_repeats, mixing, near_duplicates, page_text, quality,
-                        shards, top_k, toxicity, vector_codes, vectors, whitening, word_repeats)
+from skewer.llm import (byte_pairs, byte_repeats, jaccard_join, mixing, near_duplicates,
+                        page_text, quality, shards, top_k, toxicity, vector_codes, vectors, whitening, word_repeats)
 from skewer.llm.ship import ship_package
 from skewer.llm.storage import stored
 from skewer.operators.joins import checked_broadcast
@@ -93,6 +93,11 @@ def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of documents at least 80% alike that each document belongs to, by a similarity join."""
+    return jaccard_join.group_similar(read_table(spark, data_dir, "documents"))
+
+
 def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four leading whitened components of every vector, a row for each component."""
     whole, width = vectors.whole_vectors(read_table(spark, data_dir, "embeddings"), 256)
