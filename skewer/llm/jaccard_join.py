@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from skewer.llm.text_arrays import mix, text_slices
 from skewer.operators.components import connected_components
 
 #: Counters for how common shingles are; each stands for many shingles.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 18
 #: Most matches that a document may ask for.
 MATCHES = 8
 #: Sets that a rare shingle is expected to find.
@@ -53,12 +54,12 @@ def shingle_loads(docs: DataFrame) -> np.ndarray:
         for _, texts in text_slices(batches, lower=True):
             total += np.bincount(_counter(shingle_sets(texts)[0]), minlength=COUNTERS)
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["counter", "n"])
 
-    counted = (docs.select("text").mapInArrow(count, "counter long, n long")
-               .groupBy("counter").agg(F.sum("n").alias("n")).toPandas())  # at most COUNTERS rows
-    loads = np.zeros(COUNTERS)
-    loads[counted["counter"]] = counted["n"]
+    counted = (docs.select("text").mapInArrow(count, "counter int, n long")
+               .groupBy("counter").agg(F.sum("n").alias("n")).toArrow())  # at most COUNTERS rows
+    loads = np.zeros(COUNTERS, np.float32)
+    loads[counted["counter"].to_numpy()] = counted["n"].to_numpy()
     usual = np.median(loads)
     return np.maximum(0, loads - usual - 3 * np.sqrt(usual) - 1)
 
@@ -85,12 +86,12 @@ class OrderedSets:
         self.prefix = np.where(sizes > 0, sizes - needed + self.matches, 0)
 
 
-def _sketches(docs: DataFrame, loads: np.ndarray, percent: int) -> DataFrame:
+def _sketches(docs: DataFrame, loads: Broadcast, percent: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``words`` (digest of all words), ``matches`` and ``prefix`` shingles."""
 
     def run(batches):
         for batch, texts in text_slices(batches, lower=True):
-            sets = OrderedSets(texts, loads, percent)
+            sets = OrderedSets(texts, loads.value, percent)
             rank = np.arange(len(sets.hashes)) - np.repeat(sets.starts[:-1], sets.sizes)
             inside = rank < np.repeat(sets.prefix, sets.sizes)
             ends = np.concatenate(([0], np.cumsum(sets.prefix))).astype(np.int32)
@@ -104,12 +105,12 @@ def _sketches(docs: DataFrame, loads: np.ndarray, percent: int) -> DataFrame:
         run, "doc_id long, n_shingles long, words binary, matches long, prefix array<long>")
 
 
-def _whole_sets(docs: DataFrame, loads: np.ndarray, percent: int) -> DataFrame:
+def _whole_sets(docs: DataFrame, loads: Broadcast, percent: int) -> DataFrame:
     """Whole ordered sets, with how many ``matches`` each asks for and its prefix's length ``cut``."""
 
     def run(batches):
         for batch, texts in text_slices(batches, lower=True):
-            sets = OrderedSets(texts, loads, percent)
+            sets = OrderedSets(texts, loads.value, percent)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sets.matches), pa.array(sets.prefix),
                  pa.ListArray.from_arrays(sets.starts.astype(np.int32),
@@ -249,7 +250,7 @@ def group_similar(docs: DataFrame, percent: int = 80) -> DataFrame:
     nothing. Repeated rows are copies; other columns play no part; rows need a
     ``doc_id``.
     """
-    loads = shingle_loads(docs)
+    loads = docs.sparkSession.sparkContext.broadcast(shingle_loads(docs))
     sketches = stored(_sketches(docs, loads, percent), "prefixes")
     worded = sketches.where("n_shingles > 0")
     first = worded.groupBy("words").agg(F.min("doc_id").alias("dst"))
