@@ -6,10 +6,10 @@ least m within prefixes that are m - 1 shingles longer. Each document picks its
 where its prefix holds common shingles, a longer prefix with more matches to ask
 for costs less than comparing all sets that share a single one.
 
-Sets that share a prefix shingle are not paired with each other. All are compared
-with one of them, which links nearly all that belong together. Only shingles that
-still join different classes are looked at again; the sets around them are
-compared in blocks of bounded size.
+Shared prefix shingles are counted for each two sets only where few sets have a
+shingle. Sets around a more common one are all compared with one of them, which
+links nearly all that belong together. Where different classes are left around
+it, they are compared in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ MATCHES = 8
 #: Sets that a rare shingle is expected to find.
 RARE = 0.1
 #: Documents around a shingle up to which shared shingles are counted for each two of them.
-FEW = 40
+FEW = 20
 #: Shingles of a set that are compared in the time in which one candidate is found.
 COMPARED = 50
 #: Shingles in a block of sets that are compared in one task.
@@ -198,33 +198,34 @@ def _around_leads(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
                                       F.col("is_lead").alias("lead"))
 
 
-def _still_apart(met: DataFrame, links: DataFrame, sizes: DataFrame, percent: int) -> DataFrame | None:
-    """Groups for the documents that share a prefix shingle but no class; None if there are none.
+def _candidates(met: DataFrame, percent: int) -> DataFrame:
+    """``doc_id`` and ``lead`` of sets that share as many prefix shingles as one of them asks for.
 
-    Most shingles hold few documents together: the shared ones of each two are
-    counted. Documents around the others are cut into blocks, and every two blocks
-    make a group. Members of the largest class are not compared with each other.
+    Only for shingles that few documents have in their prefixes.
     """
+    other = met.toDF("shingle", "lead", "lead_size", "lead_matches")
+    alike = 100 * F.least("n_shingles", "lead_size") >= percent * F.greatest("n_shingles", "lead_size")
+    return (met.join(other, "shingle").where((F.col("lead") < F.col("doc_id")) & alike)
+            .groupBy("doc_id", "lead").agg(F.count("*").alias("shared"), F.first("matches").alias("a"),
+                                           F.first("lead_matches").alias("b"))
+            .where(F.col("shared") >= F.least("a", "b")).select("doc_id", "lead"))
+
+
+def _still_apart(met: DataFrame, links: DataFrame, sizes: DataFrame) -> DataFrame | None:
+    """Groups for documents that share a common prefix shingle but no class; None if there are none."""
     classes = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("class"))
     known = met.join(classes, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
-    mixed = (known.groupBy("shingle").agg(F.min("class").alias("a"), F.max("class").alias("b"),
-                                          (F.count("*") > FEW).alias("many"))
-             .where("a <> b").select("shingle", "many"))
-    rest = stored(known.join(mixed, "shingle"), "still-apart")
-    if rest.isEmpty():
-        return None
-    few = rest.where("not many").select("shingle", "doc_id", "class", "matches", "n_shingles")
-    other = few.toDF("shingle", "lead", "lead_class", "lead_matches", "lead_size")
-    alike = (100 * F.least("n_shingles", "lead_size") >= percent * F.greatest("n_shingles", "lead_size"))
-    pairs = (few.join(other, "shingle").where((F.col("lead") < F.col("doc_id")) & (F.col("class") != F.col("lead_class")) & alike)
-             .groupBy("doc_id", "lead").agg(F.count("*").alias("shared"), F.first("matches").alias("a"),
-                                            F.first("lead_matches").alias("b"))
-             .where(F.col("shared") >= F.least("a", "b")).select("doc_id", "lead"))
-    return _around_leads(stored(pairs, "candidates"), sizes).union(_in_blocks(rest.where("many"), sizes))
+    mixed = (known.groupBy("shingle").agg(F.min("class").alias("a"), F.max("class").alias("b"))
+             .where("a <> b").select("shingle"))
+    rest = stored(known.join(mixed, "shingle").select("doc_id", "lead", "class").distinct(), "still-apart")
+    return None if rest.isEmpty() else _in_blocks(rest, sizes)
 
 
 def _in_blocks(rest: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Groups of two blocks each, for all documents that chains of shared shingles connect."""
+    """Groups of two blocks each, for all documents that chains of shared shingles connect.
+
+    Members of the largest class are not compared with each other.
+    """
     families = connected_components(rest.select(F.col("doc_id").alias("src"), F.col("lead").alias("dst")))
     members = stored(
         rest.select("doc_id", "class").distinct()
@@ -257,19 +258,22 @@ def group_similar(docs: DataFrame, percent: int = 80) -> DataFrame:
     copies = (worded.select("words", F.col("doc_id").alias("src")).join(first, "words")
               .where("src <> dst").select("src", "dst"))
     firsts = worded.join(first.select(F.col("dst").alias("doc_id")), "doc_id", "left_semi")
-    tokens = firsts.select("doc_id", "n_shingles", "matches", F.posexplode("prefix").alias("place", "shingle"))
+    tokens = firsts.select("doc_id", F.posexplode("prefix").alias("place", "shingle"))
     # the document that has the fewest rarer shingles is the most like the others
     leads = (tokens.groupBy("shingle").agg(F.min(F.struct("place", "doc_id"))["doc_id"].alias("lead"),
-                                           F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-             .where("a < b").select("shingle", "lead"))
-    met = stored(tokens.join(leads, "shingle").drop("place"), "shared-shingles")
-    involved = met.select("doc_id").distinct()
-    sets = stored(_whole_sets(docs.select("doc_id", "text").join(involved.hint("merge"), "doc_id"), loads, percent)
-                  .dropDuplicates(["doc_id"]), "shingle-sets")
-    sizes = sets.select("doc_id", F.size("shingles").alias("n_shingles"))
-    pairs = met.where("doc_id <> lead").select("doc_id", "lead").distinct()
+                                           F.count("*").alias("n")).where("n > 1"))
+    met = stored(tokens.join(leads, "shingle").select("shingle", "doc_id", "lead", "n"), "shared-shingles")
+    common = met.where(F.col("n") > FEW)
+    traits = firsts.select("doc_id", "n_shingles", "matches").distinct()
+    few = met.where(F.col("n") <= FEW).join(traits, "doc_id").select("shingle", "doc_id", "n_shingles", "matches")
+    pairs = stored(_candidates(few, percent).union(
+        common.where("doc_id <> lead").select("doc_id", "lead")).distinct(), "candidates")
+    involved = pairs.select("doc_id").union(pairs.select("lead")).distinct()
+    sets = stored(_whole_sets(docs.select("doc_id", "text").join(involved.hint("merge"), "doc_id"), loads, percent),
+                  "shingle-sets")
+    sizes = sets.select("doc_id", F.size("shingles").alias("n_shingles")).distinct()
     links = stored(_compared(_around_leads(pairs, sizes), sets, percent), "links")
-    groups = _still_apart(met, links, sizes, percent)
+    groups = _still_apart(common, links, sizes)
     if groups is not None:
         links = links.union(_compared(groups, sets, percent))
     classes = connected_components(links.union(copies)).withColumnRenamed("node", "doc_id")
