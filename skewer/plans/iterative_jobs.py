@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skewer.operators import clustering, graph
+from skewer.operators import clustering, communities, graph, paths
 from skewer.sources.tables import read_table
 
 MAX_ITER = 6
@@ -91,6 +91,23 @@ def dangling_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.dangling_nodes(_links(spark, data_dir))
 
 
+def link_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triangles through every node, and how closely its neighbours are linked."""
+    return communities.triangles(_links(spark, data_dir))
+
+
+def link_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Core number of every node: high at the heart of the graph, low at its fringe."""
+    return communities.core_numbers(_links(spark, data_dir))
+
+
+def link_distances(spark: SparkSession, data_dir: str, n_starts: int = 10) -> DataFrame:
+    """Fewest links from each of the most linked nodes to every node it reaches."""
+    links = _links(spark, data_dir)
+    starts = paths.most_linked(links, n_starts)
+    return paths.distances(links, starts.select(starts["node"].alias("start"), "node"))
+
+
 def pagerank_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """One undamped propagation round from rank 1 on every node."""
     return graph.pagerank(_links(spark, data_dir), iterations=1)
@@ -257,3 +274,24 @@ KMEANS_FINAL_ASSIGNMENT_SQL = _kmeans_sql(MAX_ITER, """
   GROUP BY p.x, p.y)
 SELECT p.x, p.y, CAST(b.pick[1] AS INTEGER) AS cluster_id, sqrt(b.pick[2]) / 100 AS distance
 FROM pts p JOIN best b USING (x, y)""")
+
+
+LINK_TRIANGLES_SQL = f"""
+WITH n AS (SELECT src AS a, dst AS b FROM {_E} WHERE src <> dst
+           UNION SELECT dst, src FROM {_E} WHERE src <> dst),
+d AS (SELECT a AS node, count(*) AS n FROM n GROUP BY a),
+t AS (SELECT x.a AS node, count(*) AS n FROM n x JOIN n y ON y.a = x.b AND y.b > x.b
+      JOIN n z ON z.a = x.a AND z.b = y.b GROUP BY x.a)
+SELECT v.node, coalesce(d.n, 0) AS n_neighbors, coalesce(t.n, 0) AS n_triangles,
+       CASE WHEN d.n > 1 THEN coalesce(t.n, 0) / (d.n * (d.n - 1) / 2) END AS clustering
+FROM {_NODES} v LEFT JOIN d USING (node) LEFT JOIN t USING (node)"""
+
+#: Ways of up to 40 links, which is more than any in the test tables needs.
+LINK_DISTANCES_SQL = f"""
+WITH RECURSIVE starts AS (
+  SELECT node FROM {_NODES} LEFT JOIN (SELECT dst AS node, count(*) AS n FROM {_E} GROUP BY dst) USING (node)
+  ORDER BY coalesce(n, 0) DESC, node LIMIT 10),
+ways AS (SELECT node AS start, node, 0 AS distance FROM starts
+         UNION SELECT w.start, e.dst, w.distance + 1 FROM ways w JOIN {_E} e ON e.src = w.node
+         WHERE w.distance < 40)
+SELECT start, node, min(distance) AS distance FROM ways GROUP BY start, node"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from skewer.functions.grid import cell_id, cell_index, in_extent
 from skewer.operators import density, outliers, spatial
 from skewer.operators import density_clusters as clusters
+from skewer.operators import nearest, quadtree
 from skewer.sources.sinks import write_delimited, write_lines, write_table
 from skewer.sources.tables import read_table
 
@@ -135,6 +136,16 @@ def density_clusters(spark: SparkSession, data_dir: str, k: int = OUTLIER_K,
     return clusters.density_clusters(_points(spark, data_dir), k, r)
 
 
+def nearest_rects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each point row with the rectangle nearest to it and its distance."""
+    return nearest.nearest_rects(_points(spark, data_dir), _rects(spark, data_dir), CELL_SIZE)
+
+
+def adaptive_cells(spark: SparkSession, data_dir: str, max_points: int = 100) -> DataFrame:
+    """Square cells of at most ``max_points`` point rows each, small where points are dense."""
+    return quadtree.adaptive_cells(_points(spark, data_dir), max_points, EXTENT)
+
+
 # --------------------------------------------------------------------- jobs
 
 def _pair_lines(df: DataFrame) -> DataFrame:
@@ -275,3 +286,25 @@ c AS (SELECT CAST(floor((y - 1) / 2500.0) * 4 + floor((x - 1) / 2500.0) + 1 AS B
                AS cell_id, count(*) AS n FROM o GROUP BY 1)
 SELECT g.range + 1 AS cell_id, coalesce(c.n, 0) AS n_outliers
 FROM range(16) g LEFT JOIN c ON c.cell_id = g.range + 1"""
+
+
+NEAREST_RECTS_SQL = """
+WITH p AS (SELECT x, y, count(*) AS n FROM geo_points
+           WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY x, y),
+r AS (SELECT DISTINCT * FROM rects WHERE h IS NOT NULL AND w IS NOT NULL),
+d AS (SELECT p.x, p.y, p.n, r.rect_id,
+             greatest(r.x - p.x, p.x - r.x - r.w, 0) ** 2
+             + greatest(r.y - p.y, p.y - r.y - r.h, 0) ** 2 AS square
+      FROM p CROSS JOIN r),
+near AS (SELECT x, y, n, min({'square': square, 'rect_id': rect_id}) AS best FROM d GROUP BY x, y, n)
+SELECT x, y, best.rect_id AS rect_id, sqrt(best.square) AS distance
+FROM near, range(near.n) copies"""
+
+ADAPTIVE_CELLS_SQL = """
+WITH p AS (SELECT x, y FROM geo_points WHERE x BETWEEN 1 AND 10000 AND y BETWEEN 1 AND 10000),
+c AS (SELECT (x - 1) // side * side + 1 AS x, (y - 1) // side * side + 1 AS y, side, count(*) AS n_points
+      FROM p, (SELECT CAST(2 ** range AS BIGINT) AS side FROM range(15)) GROUP BY 1, 2, 3)
+SELECT x, y, side, n_points FROM c
+WHERE (n_points <= 100 OR side = 1)
+  AND NOT EXISTS (SELECT 1 FROM c o WHERE o.side = 2 * c.side AND o.n_points <= 100
+                  AND o.x = (c.x - 1) // o.side * o.side + 1 AND o.y = (c.y - 1) // o.side * o.side + 1)"""

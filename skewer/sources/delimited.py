@@ -46,14 +46,15 @@ def read_customer_files(spark: SparkSession, path: str) -> DataFrame:
 
     Fields may stand in double quotes. ``NA``, empty and unreadable values are
     null, as are missing last fields; surplus fields are ignored. ``place`` sorts
-    rows by file name and then by their order in the file.
+    rows by file name (of two, the one that begins like the other comes first) and
+    then by their order in the file.
     """
     names = CUSTOMER_FIELDS
     text = (spark.read.schema(", ".join(f"{name} string" for name in names))
             .option("header", True).option("enforceSchema", True).option("escape", '"')
             .option("nullValue", "NA").option("mode", "PERMISSIVE")
             .option("recursiveFileLookup", True).csv(path))
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start",
+    place = F.struct(F.split("_metadata.file_path", "/").alias("file_path"), "_metadata.file_block_start",
                      F.monotonically_increasing_id().alias("row"))
     number = lambda name: F.trim(F.col(name))
     filled = lambda name: F.when(F.col(name) != "", F.col(name))

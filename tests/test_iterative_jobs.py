@@ -14,6 +14,8 @@ CASES = [
     (it.node_degrees, it.NODE_DEGREES_SQL, False),
     (it.dangling_nodes, it.DANGLING_NODES_SQL, False),
     (it.pagerank_one_step, it.PAGERANK_ONE_STEP_SQL, False),
+    (it.link_triangles, it.LINK_TRIANGLES_SQL, False),
+    (it.link_distances, it.LINK_DISTANCES_SQL, False),
     (it.kmeans_assign_points, it.KMEANS_ASSIGN_POINTS_SQL, False),
     (it.kmeans_one_step, it.KMEANS_ONE_STEP_SQL, False),
 ]

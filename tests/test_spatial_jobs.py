@@ -22,6 +22,8 @@ CASES = [
     (sp.point_neighbor_counts, sp.POINT_NEIGHBOR_COUNTS_SQL, False),
     (sp.distance_outliers, sp.DISTANCE_OUTLIERS_SQL, False),
     (sp.outlier_counts_by_region, sp.OUTLIER_COUNTS_BY_REGION_SQL, False),
+    (sp.nearest_rects, sp.NEAREST_RECTS_SQL, False),
+    (sp.adaptive_cells, sp.ADAPTIVE_CELLS_SQL, False),
 ]
 
 
