@@ -153,65 +153,73 @@ def covered_spans(docs: DataFrame, unit: Unit, resolve: Callable) -> DataFrame:
                     .agg(F.collect_list(F.struct("anchor", "start", "n", "many")).alias("phrases")))
     contents = stored(docs.select("doc_id", "text").join(open_phrases, "doc_id").mapInArrow(
         lambda batches: _contents(batches, unit),
-        "anchor long, doc_id long, start int, symbols binary, window long"), "contents")
-    resolved = (contents.where("symbols is not null").drop("window")
+        "anchor long, doc_id long, start int, symbols binary, windows array<long>"), "contents")
+    resolved = (contents.where("symbols is not null").drop("windows")
                 .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
                 .mapInArrow(lambda batches: _resolved(batches, resolve),
                             "doc_id long, start int, end int"))
-    looked_up = _later_windows(contents.where("window is not null").drop("symbols"), place, unit)
+    looked_up = _later_windows(contents.where("windows is not null").drop("symbols"), place, unit)
     return (copies.union(resolved).union(looked_up).groupBy("doc_id")
             .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
 
 
-def _later_windows(windows: DataFrame, place: list[str], unit: Unit) -> DataFrame:
-    """Ranges of the windows that do not stand at the first place of their hash."""
-    key = ["anchor", "window"]
-    first = windows.groupBy(*key).agg(F.min(F.struct(*place)).alias("first")).select(*key, "first.*")
+def _later_windows(phrases: DataFrame, place: list[str], unit: Unit) -> DataFrame:
+    """Ranges of the windows that do not stand at the first place of their hash.
+
+    Each document gets the list of its windows that come first; the rest are the
+    later ones. So a window that many documents have takes no row for each of them.
+    """
+    mark = "window" if unit.across else "start"
+    windows = phrases.select("anchor", "doc_id", F.col("start").alias("begin"), F.posexplode("windows").alias("i", "window"))
+    first = (windows.withColumn("start", F.col("begin") + F.col("i")).groupBy("anchor", "window")
+             .agg(F.min(F.struct(*place)).alias("first")).select("window", "first.*")
+             .groupBy("doc_id").agg(F.collect_list(mark).alias("first")))
+    held = phrases.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("phrases"))
 
     def run(batches):
         for batch in batches:
-            rows = [(doc_id, *span) for doc_id, starts in zip(batch.column("doc_id").to_pylist(),
-                                                              batch.column("starts"))
-                    for span in ranges(starts.values.to_numpy(), unit.window)]
+            rows = []
+            for doc_id, held, first in zip(batch.column("doc_id").to_pylist(), batch.column("phrases"),
+                                           batch.column("first")):
+                start = held.values.field("start").to_numpy()
+                hashes = held.values.field("windows")
+                n = np.diff(hashes.offsets.to_numpy())
+                places = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+                known = first.values.to_numpy() if first.is_valid else np.zeros(0, np.int64)
+                later = places[~np.isin(hashes.flatten().to_numpy() if unit.across else places, known)]
+                rows += [(doc_id, *span) for span in ranges(np.sort(later), unit.window)]
             yield _span_batch(rows)
 
-    # the place is part of the key, so a window that many documents have is spread over tasks
-    return (windows.join(first, [*key, *place], "left_anti").groupBy("doc_id")
-            .agg(F.sort_array(F.collect_list("start")).alias("starts"))
-            .mapInArrow(run, "doc_id long, start int, end int"))
+    return held.join(first, "doc_id", "left").mapInArrow(run, "doc_id long, start int, end int")
 
 
 def _contents(batches: Iterator[pa.RecordBatch], unit: Unit) -> Iterator[pa.RecordBatch]:
     """Symbols of each document's listed phrases, or a hash of each window if there are many."""
-    names = ["anchor", "doc_id", "start", "symbols", "window"]
-    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64())
+    names = ["anchor", "doc_id", "start", "symbols", "windows"]
+    hashed = pa.list_(pa.int64())
+    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), hashed)
     for batch, texts in text_slices(batches, max_bytes=SLICE_BYTES):
         symbols = Symbols(texts, unit)
         rows, many = [], []
         for i, (doc_id, listed) in enumerate(zip(batch.column("doc_id").to_pylist(),
                                                  batch.column("phrases").to_pylist())):
             for phrase in listed:
+                at = symbols.begin[i] + phrase["start"]
                 if phrase["many"]:
-                    many.append((phrase["anchor"], doc_id, phrase["start"], phrase["n"],
-                                 symbols.begin[i]))
+                    many.append((phrase["anchor"], doc_id, phrase["start"], phrase["n"], at))
                     continue
-                at = symbols.begin[i] + phrase["start"]
                 content = symbols.codes[at:at + phrase["n"] + unit.window - 1].tobytes()
                 rows.append((phrase["anchor"], doc_id, phrase["start"], content, None))
         yield pa.RecordBatch.from_arrays(
             [pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [()] * 5, kinds)], names)
         if many:
-            anchor, doc, start, n, begin = np.array(many, np.int64).T
-            inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            start = np.repeat(start, n) + inside
-            at = np.repeat(begin, n) + start
+            anchor, doc, start, n, at = np.array(many, np.int64).T
+            ends = np.concatenate(([0], np.cumsum(n)))
+            at = np.repeat(at - ends[:-1], n) + np.arange(ends[-1])
             hashes = stretch_hash(symbols.sums, at, at + unit.window).view(np.int64)
-            table = pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(anchor, n)), pa.array(np.repeat(doc, n)),
-                 pa.array(start.astype(np.int32)), pa.nulls(len(at), pa.binary()),
-                 pa.array(hashes)], names)
-            for first in range(0, len(table), 100_000):
-                yield table.slice(first, 100_000)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchor), pa.array(doc), pa.array(start.astype(np.int32)), pa.nulls(len(n), pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes))], names)
 
 
 def _span_batch(rows: list[tuple]) -> pa.RecordBatch:
