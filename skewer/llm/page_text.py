@@ -1,7 +1,7 @@
 """Main text of web pages, by mark-up and by comparison with neighbouring pages.
 
-Pages that mark their article (``article`` or ``main``) give the text inside
-it. Pages that do not are compared with the page of the nearest URL path on the
+Pages that hold most of their text in an ``article`` or ``main`` element give the
+text inside it. Other pages are compared with the page of the nearest URL path on the
 same host that has another text: their text lines are aligned by longest common
 subsequence, and the lines both share, such as menus and notices, are deleted. In
 either case elements that are never part of an article are left out.
@@ -28,7 +28,7 @@ from skewer.llm.storage import stored
 RAW = frozenset("script style noscript template textarea iframe svg math title object".split())
 #: Elements that are not part of an article.
 ASIDE = frozenset("nav footer aside form menu dialog button select header".split())
-#: Words in class, id or role that mark an element as not part of an article.
+#: Words of which a class, id or role is made up that marks an element as not part of an article.
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies disqus footer gdpr menu modal nav navbar "
@@ -36,6 +36,10 @@ ASIDE_WORDS = frozenset(
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 #: The same for page headers; an article's own header holds its headline.
 HEADER_WORDS = frozenset("header masthead topbar".split())
+#: Words that may stand beside them in such a name.
+NEUTRAL_WORDS = frozenset(
+    "area bar block bottom box container form global inner left links list main outer page primary "
+    "right secondary section site thread top wrapper".split())
 #: Elements that run on within a line; all others end the block of text around them.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark "
@@ -43,14 +47,13 @@ INLINE = frozenset(
 VOID = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split())
 MAIN = frozenset(("article", "main"))
-#: Pages that mark their article.
-MARKED = r"(?i)<(article|main)[\s>/]"
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)"""
-                  r"""((?:[^"'>]|"[^"]*"|'[^']*')*+>|[^>]*>)""", re.S)
+#: A comment, a declaration or a tag. A tag without its ``>`` ends where the next one begins.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>?|<(/?)([a-zA-Z][^\s/<>]*)"""
+                  r"""((?:"[^"]*"|'[^']*'|[^<>])*+>?)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=>]|$)|display\s*:\s*none""", re.I)
-_WORD = re.compile(r"[a-z0-9]+")
+_WORD = re.compile(r"[a-z]+")
 
 
 def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
@@ -60,15 +63,20 @@ def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
         return False
     if _HIDDEN.search(attributes):
         return True
+    telling = ASIDE_WORDS if in_main else ASIDE_WORDS | HEADER_WORDS
     for names in _NAMES.findall(attributes):
-        words = set(_WORD.findall(names.lower()))
-        if words & ASIDE_WORDS or (not in_main and words & HEADER_WORDS):
-            return True
+        for name in names.strip("\"'").lower().split():
+            words = set(_WORD.findall(name))
+            if words & telling and words <= telling | NEUTRAL_WORDS:
+                return True
     return False
 
 
-def blocks(html: str, marked: bool) -> list[str]:
-    """Text blocks of a page in order; only those within its article if ``marked``."""
+def blocks(html: str) -> tuple[list[str], bool]:
+    """Text blocks of a page in order, and whether they are those of a marked article.
+
+    An article that holds less than half of the text is a teaser of another page.
+    """
     found, parts = [], []
     at, depth = 0, 0
     skip, nested = None, 0
@@ -76,12 +84,12 @@ def blocks(html: str, marked: bool) -> list[str]:
     def close() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            found.append(text)
+            found.append((text, depth > 0))
         parts.clear()
 
     while True:
         tag = _TAG.search(html, at)
-        if skip is None and (depth or not marked):
+        if skip is None:
             parts.append(html[at:tag.start() if tag else len(html)])
         if not tag:
             break
@@ -91,7 +99,7 @@ def blocks(html: str, marked: bool) -> list[str]:
         name, closing = tag[2].lower(), bool(tag[1])
         if name in RAW:
             if not closing and not tag[3].endswith("/>"):
-                end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
+                end = re.compile(rf"</{re.escape(name)}\b[^<>]*>?", re.I).search(html, at)
                 at = end.end() if end else len(html)
             continue
         if skip is not None:
@@ -110,7 +118,10 @@ def blocks(html: str, marked: bool) -> list[str]:
         elif name in MAIN:
             depth = max(0, depth + (-1 if closing else 1))
     close()
-    return found
+    article = [text for text, inside in found if inside]
+    if article and 2 * sum(map(len, article)) >= sum(len(text) for text, _ in found):
+        return article, True
+    return [text for text, _ in found], False
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
@@ -203,18 +214,20 @@ def extract(pages: DataFrame) -> DataFrame:
     result does not depend on how pages are dealt out.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    is_marked = F.col("html").rlike(MARKED)
 
     def marked(batches):
         for batch in batches:
-            texts = ["\n".join(blocks(x.as_py(), True)) for x in batch.column("html")]
+            found = [blocks(x.as_py()) for x in batch.column("html")]
+            texts = pa.array(["\n".join(lines) for lines, _ in found], pa.string())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
-                ["page_id", "url", "text"])
+                [batch.column("page_id"), batch.column("url"), texts], ["page_id", "url", "text"]
+            ).filter(pa.array([is_article for _, is_article in found], pa.bool_()))
 
     def parse(batches):
         for batch in batches:
-            lines = [blocks(x.as_py(), False) for x in batch.column("html")]
+            found = [blocks(x.as_py()) for x in batch.column("html")]
+            batch = batch.filter(pa.array([not is_article for _, is_article in found], pa.bool_()))
+            lines = [lines for lines, is_article in found if not is_article]
             digests = [[blake2b(line.encode(), digest_size=8).digest() for line in page] for page in lines]
             marks = [[int.from_bytes(x, "little", signed=True) for x in page] for page in digests]
             whole = [blake2b("\n".join(page).encode(), digest_size=16).digest() for page in lines]
@@ -226,10 +239,10 @@ def extract(pages: DataFrame) -> DataFrame:
     schema = "page_id long, url string, text string"
     place = F.regexp_extract("url", r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)([^?#]*)", 1)
     path = F.regexp_extract("url", r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)([^?#]*)", 2)
-    lines = (pages.where(~is_marked)
+    lines = (pages
              .mapInArrow(parse, "page_id long, url string, lines array<string>, marks array<long>, "
                                 "digest binary")
              .select("*", F.coalesce(F.lower(place), F.lit("")).alias("host"),
                      F.coalesce(path, F.lit("")).alias("path")))
-    return pages.where(is_marked).mapInArrow(marked, schema).union(
+    return pages.mapInArrow(marked, schema).union(
         _without_template(stored(lines, "lines")))

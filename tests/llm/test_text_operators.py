@@ -5,6 +5,7 @@ All texts here are made up for the test.
 
 import hashlib
 import random
+import time
 import tracemalloc
 from collections import Counter
 
@@ -276,6 +277,24 @@ def test_page_text(spark):
     assert (got[2], got[3]) == ("alpha\nbeta", "gamma")
 
 
+def test_articles_are_found_by_their_elements():
+    story = "The whole story of the page, told at some length."
+    text = lambda html: "\n".join(page_text.blocks(html)[0])
+    assert text(f"<!-- <article> --><p>{story}") == story
+    assert text(f"<script>x = '<main >'</script><p>{story}") == story
+    assert text(f"<article><p class='share-price'>{story}<p id=search-results>5") == f"{story}\n5"
+    assert text(f"<article>Next</article><div>{story}</div>") == f"Next\n{story}"
+    assert text(f"<main>{story}<div class='x comment-list'>no</div><ul id=share-2>no</ul></main><b>no") == story
+    assert text('a<b class="x > y">b</b>c < d') == "abc < d"
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<!", "<a '", '<script>"', "</", "<p><", "<!--", "&", "<div class=\""])
+def test_broken_pages_take_linear_time(piece):
+    begin = time.monotonic()
+    page_text.blocks(piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - begin < 10  # quadratic time would take hours
+
+
 @pytest.mark.parametrize("tasks", ["1", "7"])
 def test_shared_lines_go_beside_copies_and_at_edges(spark, tasks):
     page = lambda body: f"<body><p>Our site<p>Sections<div>{body}</div><p>All rights</body>"
