@@ -2,10 +2,10 @@
 
 Each source has a target number of words. Whole copies of all its documents are
 taken as long as they fit; the rest is a sample without replacement in which
-each document has the same inclusion chance p. For that every document draws a
-repeatable random number u and is ranked by its odds u/(1-u) divided by the
-inclusion odds p/(1-p); documents are taken in this order until the words that
-are missing from the target are reached.
+a document's inclusion odds grow with its number of words. For that every document
+draws a repeatable random number u and is ranked by its odds u/(1-u) divided by
+its inclusion odds; documents are taken in this order until the words that are
+missing from the target are reached. A source without missing words takes no part.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def word_count(text: Column) -> Column:
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, total_percent: float = TOTAL_PERCENT,
                    max_copies: float = MAX_COPIES) -> DataFrame:
-    """Each source's size and target; ``sizes`` has ``source`` and ``size``.
+    """Each source's size, target and mean document; ``sizes`` has ``source`` and ``size``.
 
     Sources take weights in code point order, a null source last. Targets share
     the total by weight; a source whose share is above ``max_copies`` times its
@@ -40,7 +40,8 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, total_percent: float = TOT
     order of size over weight, those that stop are the first ones, so running
     sums find them without a loop.
     """
-    source_size = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    source_size = sizes.groupBy("source").agg(F.sum("size").alias("source_size"),
+                                              F.avg("size").alias("usual_size"))
     by_name = Window.orderBy(F.col("source").isNull(), F.encode("source", "UTF-8"))
     place = (F.row_number().over(by_name) - 1) % len(weights)
     weighted = source_size.withColumn(
@@ -57,7 +58,7 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, total_percent: float = TOT
     stops = F.col("rate") * F.col("weight") > max_copies * F.col("source_size")
     shared_rate = F.min(F.when(~F.col("stops"), F.struct("rank", "rate"))).over(everything)["rate"]
     return (ranked.withColumn("stops", stops)
-            .select("source", "source_size",
+            .select("source", "source_size", "usual_size",
                     F.when(F.col("stops"), max_copies * F.col("source_size"))
                     .otherwise(shared_rate * F.col("weight")).cast("double").alias("target")))
 
@@ -78,8 +79,12 @@ def allocate(docs: DataFrame, seed: int = 0, **shares) -> DataFrame:
                .withColumn("missing", F.col("target") - F.col("whole") * size)
                .withColumn("chance", F.coalesce(F.when(size > 0, missing / size), F.lit(0))))
     u = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    odds = (u / (1 - u)) * (1 - F.col("chance")) / F.greatest("chance", F.lit(1e-12))
-    ranked = (_join(docs, targets)
+    # the chance of a document of usual size, its odds scaled with the document's size
+    inclusion = F.col("chance") / (1 - F.col("chance")) * F.greatest("size", F.lit(1)) / F.col("usual_size")
+    odds = u / (1 - u) / inclusion
+    known = _join(docs, targets)
+    # less than a word is missing where rounding alone keeps a source from its target
+    ranked = (known.where("missing >= 1")
               .withColumn("place", odds / (1 + odds))  # in the order of the odds, within 0 and 1
               .withColumn("part", F.floor(F.col("place") * PARTS)))
     running = Window.partitionBy("source").orderBy("part")
@@ -97,9 +102,10 @@ def allocate(docs: DataFrame, seed: int = 0, **shares) -> DataFrame:
                 F.coalesce(F.max(F.when(F.col("fits"), F.col("place"))),
                            F.min("part") / PARTS - 1e-15).alias("end")))
     taken = F.col("place") <= F.coalesce("end", F.lit(1.0))
-    return (_join(ranked, ends, "left")
-            .withColumn("copies", (F.col("whole") + taken.cast("long")).cast("long"))
-            .drop("whole", "missing", "chance", "place", "part", "end"))
+    copies = lambda more: (F.col("whole") + more).cast("long").alias("copies")
+    columns = [*docs.columns, "source_size", "target"]
+    return (_join(ranked, ends, "left").select(*columns, copies(taken.cast("long")))
+            .union(known.where("missing < 1").select(*columns, copies(F.lit(0)))))
 
 
 def _join(docs: DataFrame, by_source: DataFrame, how: str = "inner") -> DataFrame:

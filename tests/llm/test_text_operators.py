@@ -235,6 +235,10 @@ def test_mix_comes_near_its_targets(spark):
     assert ((by_source.taken - by_source.target).abs() <= 250).all()
     assert abs(by_source.target.sum() - 1.5 * by_source.source_size.sum()) < 1
     assert (by_source.target <= 2 * by_source.source_size + 1e-6).all()
+    # the null source stops at twice its size, empty texts included; longer texts are taken more often
+    assert set(mixed[mixed.source.isna()].copies) == {2}
+    often = mixed[mixed.source == "a"].groupby("size").copies.mean()
+    assert often[500] > often[50] > often[5]
 
 
 def test_shards_are_even_and_keep_copies_together(spark):
@@ -335,6 +339,21 @@ def test_pipeline_stages(spark):
     assert last.count() == docs.count()
 
 
+def test_pipeline_keeps_columns_of_any_name(spark):
+    import corpus_pipeline
+    names = ("kept n_words score base_failed n_removed spans copies id from copy mix_size ids decoded "
+             "round_trip others words group n_rows size").split()
+    base = jobs.read_table(spark, sf_dir("sf0.001"), "documents")
+    docs = base.select("*", *(F.concat(F.lit(name), F.col("doc_id")).alias(name) for name in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = jobs.stored(stage(spark, docs, sf_dir("sf0.001")), "stage")
+        assert docs.columns == [*base.columns, *names], name
+        wrong = [F.col(name) != F.concat(F.lit(name), F.col("doc_id")) for name in names]
+        assert docs.count() and docs.where(F.array_contains(F.array(*wrong), True)).isEmpty(), name
+    last = corpus_pipeline.STAGES[-1][1](spark, docs, sf_dir("sf0.001"))
+    assert last.count() == docs.count()
+
+
 def test_pipeline_drops_copies_that_are_four_fifths_alike(spark):
     import corpus_pipeline
     words = [f"w{i}" for i in range(104)]
