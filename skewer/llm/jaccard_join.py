@@ -254,22 +254,22 @@ def group_similar(docs: DataFrame, percent: int = 80) -> DataFrame:
     loads = docs.sparkSession.sparkContext.broadcast(shingle_loads(docs))
     sketches = stored(_sketches(docs, loads, percent), "prefixes")
     worded = sketches.where("n_shingles > 0")
-    first = worded.groupBy("words").agg(F.min("doc_id").alias("dst"))
+    first = stored(worded.groupBy("words").agg(F.min("doc_id").alias("dst")), "first-copies")
     copies = (worded.select("words", F.col("doc_id").alias("src")).join(first, "words")
               .where("src <> dst").select("src", "dst"))
     firsts = worded.join(first.select(F.col("dst").alias("doc_id")), "doc_id", "left_semi")
     tokens = firsts.select("doc_id", F.posexplode("prefix").alias("place", "shingle"))
+    repeated = tokens.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    met = stored(tokens.join(repeated.hint("merge"), "shingle"), "shared-shingles")
     # the document that has the fewest rarer shingles is the most like the others
-    leads = (tokens.groupBy("shingle").agg(F.min(F.struct("place", "doc_id"))["doc_id"].alias("lead"),
-                                           F.count("*").alias("n")).where("n > 1"))
-    met = stored(tokens.join(leads, "shingle").select("shingle", "doc_id", "lead", "n"), "shared-shingles")
-    common = met.where(F.col("n") > FEW)
+    leads = met.where(F.col("n") > FEW).groupBy("shingle").agg(F.min(F.struct("place", "doc_id"))["doc_id"].alias("lead"))
+    common = met.join(leads, "shingle").select("shingle", "doc_id", "lead")
     traits = firsts.select("doc_id", "n_shingles", "matches").distinct()
     few = met.where(F.col("n") <= FEW).join(traits, "doc_id").select("shingle", "doc_id", "n_shingles", "matches")
     pairs = stored(_candidates(few, percent).union(
         common.where("doc_id <> lead").select("doc_id", "lead")).distinct(), "candidates")
-    involved = pairs.select("doc_id").union(pairs.select("lead")).distinct()
-    sets = stored(_whole_sets(docs.select("doc_id", "text").join(involved.hint("merge"), "doc_id"), loads, percent),
+    involved = stored(pairs.select("doc_id").union(pairs.select("lead")).distinct(), "compared-documents")
+    sets = stored(_whole_sets(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"), loads, percent),
                   "shingle-sets")
     sizes = sets.select("doc_id", F.size("shingles").alias("n_shingles")).distinct()
     links = stored(_compared(_around_leads(pairs, sizes), sets, percent), "links")
