@@ -10,7 +10,9 @@ copies of a phrase repeat its first occurrence as a whole. What is left are
 phrases that share an anchor but differ somewhere. Where these are few they are
 gathered by anchor with their symbols, and a resolver finds their common windows.
 A line that stands in many documents gives one anchor to any number of phrases;
-these are not gathered, but each of their windows is looked up by its hash.
+these are not gathered. Their windows are cut into blocks by the distance to the
+anchor; only where what all windows of a block have in common stands elsewhere
+too is each of them looked up by its hash.
 """
 
 from __future__ import annotations
@@ -24,11 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skewer.llm.storage import stored
-from skewer.llm.text_arrays import Words, byte_sums, row_hashes, stretch_hash, text_slices
+from skewer.llm.text_arrays import Words, byte_sums, mix, row_hashes, stretch_hash, text_slices
 
 #: Low bits of a gram's order that hold its place.
 _PLACES = np.uint64((1 << 28) - 1)
 SLICE_BYTES = 1 << 19
+#: Most windows in a block around a common anchor.
+BLOCK = 16
 #: Phrases of an anchor up to which they are gathered in one task.
 GATHERED = 1_000
 
@@ -153,8 +157,8 @@ def covered_spans(docs: DataFrame, unit: Unit, resolve: Callable) -> DataFrame:
                     .agg(F.collect_list(F.struct("anchor", "start", "n", "many")).alias("phrases")))
     contents = stored(docs.select("doc_id", "text").join(open_phrases, "doc_id").mapInArrow(
         lambda batches: _contents(batches, unit),
-        "anchor long, doc_id long, start int, symbols binary, windows array<long>"), "contents")
-    resolved = (contents.where("symbols is not null").drop("windows")
+        "anchor long, doc_id long, start int, symbols binary, core long, windows array<long>"), "contents")
+    resolved = (contents.where("symbols is not null").drop("core", "windows")
                 .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
                 .mapInArrow(lambda batches: _resolved(batches, resolve),
                             "doc_id long, start int, end int"))
@@ -163,12 +167,15 @@ def covered_spans(docs: DataFrame, unit: Unit, resolve: Callable) -> DataFrame:
             .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
 
 
-def _later_windows(phrases: DataFrame, place: list[str], unit: Unit) -> DataFrame:
+def _later_windows(blocks: DataFrame, place: list[str], unit: Unit) -> DataFrame:
     """Ranges of the windows that do not stand at the first place of their hash.
 
     Each document gets the list of its windows that come first; the rest are the
     later ones. So a window that many documents have takes no row for each of them.
     """
+    seen = blocks.groupBy("core").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n"))
+    shared = seen.where("a < b" if unit.across else "n > 1").select("core")
+    phrases = stored(blocks.join(shared, "core").drop("core"), "shared-blocks")
     mark = "window" if unit.across else "start"
     windows = phrases.select("anchor", "doc_id", F.col("start").alias("begin"), F.posexplode("windows").alias("i", "window"))
     first = (windows.withColumn("start", F.col("begin") + F.col("i")).groupBy("anchor", "window")
@@ -193,11 +200,40 @@ def _later_windows(phrases: DataFrame, place: list[str], unit: Unit) -> DataFram
     return held.join(first, "doc_id", "left").mapInArrow(run, "doc_id long, start int, end int")
 
 
+def _blocks(many: list[tuple], symbols: Symbols, unit: Unit) -> pa.RecordBatch:
+    """Blocks of the windows of phrases ``(anchor, doc_id, start, n, place among all symbols)``.
+
+    ``core`` is a hash of the symbols that all windows of a block hold, and of
+    the block's distance to the anchor.
+    """
+    anchor, doc, start, n, at = np.array(many, np.int64).T
+    size = max(1, min(BLOCK, unit.window // 4))
+    # the anchor is the first gram with its hash
+    gram = at[:, None] + np.arange(unit.window - unit.gram + 1)
+    found = stretch_hash(symbols.sums, gram, gram + unit.gram).view(np.int64) == anchor[:, None]
+    back = found.argmax(axis=1)
+    phrase = np.repeat(np.arange(len(n)), n)
+    inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    block = (inside - back[phrase]) // size
+    first = np.flatnonzero(np.diff(phrase, prepend=-1) | np.diff(block, prepend=1))
+    owner = phrase[first]
+    low = at[owner] + back[owner] + block[first] * size
+    core = stretch_hash(symbols.sums, low + size - 1, low + unit.window)
+    core = mix(core + block[first].astype(np.uint64)).view(np.int64)
+    window = at[phrase] + inside
+    hashes = stretch_hash(symbols.sums, window, window + unit.window).view(np.int64)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(anchor[owner]), pa.array(doc[owner]), pa.array((start[owner] + inside[first]).astype(np.int32)),
+         pa.nulls(len(first), pa.binary()), pa.array(core),
+         pa.ListArray.from_arrays(pa.array(np.append(first, len(phrase)), pa.int32()), pa.array(hashes))], CONTENTS)
+
+
+CONTENTS = ["anchor", "doc_id", "start", "symbols", "core", "windows"]
+
+
 def _contents(batches: Iterator[pa.RecordBatch], unit: Unit) -> Iterator[pa.RecordBatch]:
-    """Symbols of each document's listed phrases, or a hash of each window if there are many."""
-    names = ["anchor", "doc_id", "start", "symbols", "windows"]
-    hashed = pa.list_(pa.int64())
-    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), hashed)
+    """Symbols of each document's listed phrases, or blocks of their windows if there are many."""
+    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.list_(pa.int64()))
     for batch, texts in text_slices(batches, max_bytes=SLICE_BYTES):
         symbols = Symbols(texts, unit)
         rows, many = [], []
@@ -209,17 +245,11 @@ def _contents(batches: Iterator[pa.RecordBatch], unit: Unit) -> Iterator[pa.Reco
                     many.append((phrase["anchor"], doc_id, phrase["start"], phrase["n"], at))
                     continue
                 content = symbols.codes[at:at + phrase["n"] + unit.window - 1].tobytes()
-                rows.append((phrase["anchor"], doc_id, phrase["start"], content, None))
+                rows.append((phrase["anchor"], doc_id, phrase["start"], content, None, None))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [()] * 5, kinds)], names)
+            [pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [()] * 6, kinds)], CONTENTS)
         if many:
-            anchor, doc, start, n, at = np.array(many, np.int64).T
-            ends = np.concatenate(([0], np.cumsum(n)))
-            at = np.repeat(at - ends[:-1], n) + np.arange(ends[-1])
-            hashes = stretch_hash(symbols.sums, at, at + unit.window).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), pa.array(doc), pa.array(start.astype(np.int32)), pa.nulls(len(n), pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes))], names)
+            yield _blocks(many, symbols, unit)
 
 
 def _span_batch(rows: list[tuple]) -> pa.RecordBatch:
