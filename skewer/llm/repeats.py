@@ -170,12 +170,19 @@ def covered_spans(docs: DataFrame, unit: Unit, resolve: Callable) -> DataFrame:
 def _later_windows(blocks: DataFrame, place: list[str], unit: Unit) -> DataFrame:
     """Ranges of the windows that do not stand at the first place of their hash.
 
-    Each document gets the list of its windows that come first; the rest are the
+    Copies of a block repeat its first occurrence as a whole. Of the other blocks
+    each document gets the list of its windows that come first; the rest are the
     later ones. So a window that many documents have takes no row for each of them.
     """
     seen = blocks.groupBy("core").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n"))
     shared = seen.where("a < b" if unit.across else "n > 1").select("core")
-    phrases = stored(blocks.join(shared, "core").drop("core"), "shared-blocks")
+    blocks = stored(blocks.join(shared, "core").withColumn("whole", F.xxhash64("core", "windows")), "shared-blocks")
+    whole = (blocks.groupBy("whole").agg(F.min(F.struct(*place)).alias("first"))
+             .select("whole", "first.*", F.lit(True).alias("is_first")))
+    marked = stored(blocks.join(whole, ["whole", *place], "left"), "marked-blocks")
+    phrases = marked.where("is_first")
+    copies = marked.where("is_first is null").select(
+        "doc_id", "start", (F.col("start") + F.size("windows") + (unit.window - 1)).alias("end"))
     mark = "window" if unit.across else "start"
     windows = phrases.select("anchor", "doc_id", F.col("start").alias("begin"), F.posexplode("windows").alias("i", "window"))
     first = (windows.withColumn("start", F.col("begin") + F.col("i")).groupBy("anchor", "window")
@@ -197,7 +204,7 @@ def _later_windows(blocks: DataFrame, place: list[str], unit: Unit) -> DataFrame
                 rows += [(doc_id, *span) for span in ranges(np.sort(later), unit.window)]
             yield _span_batch(rows)
 
-    return held.join(first, "doc_id", "left").mapInArrow(run, "doc_id long, start int, end int")
+    return copies.union(held.join(first, "doc_id", "left").mapInArrow(run, "doc_id long, start int, end int"))
 
 
 def _blocks(many: list[tuple], symbols: Symbols, unit: Unit) -> pa.RecordBatch:
