@@ -35,11 +35,11 @@ MATCHES = 8
 #: Sets that a rare shingle is expected to find.
 RARE = 0.1
 #: Documents around a shingle up to which shared shingles are counted for each two of them.
-FEW = 20
+FEW = 30
 #: Shingles of a set that are compared in the time in which one candidate is found.
 COMPARED = 50
 #: Shingles in a block of sets that are compared in one task.
-BLOCK_SHINGLES = 1 << 19
+BLOCK_SHINGLES = 1 << 21
 
 
 def _counter(hashes: np.ndarray) -> np.ndarray:
@@ -177,7 +177,7 @@ def _compared(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if rows:
             yield links(rows)
 
-    return (groups.join(sets.hint("merge"), "doc_id").repartition("group").sortWithinPartitions("group", "doc_id")
+    return (stored(groups, "groups").join(sets, "doc_id").repartition("group").sortWithinPartitions("group", "doc_id")
             .mapInArrow(run, "src long, dst long"))
 
 
@@ -206,9 +206,8 @@ def _candidates(met: DataFrame, percent: int) -> DataFrame:
     other = met.toDF("shingle", "lead", "lead_size", "lead_matches")
     alike = 100 * F.least("n_shingles", "lead_size") >= percent * F.greatest("n_shingles", "lead_size")
     return (met.join(other, "shingle").where((F.col("lead") < F.col("doc_id")) & alike)
-            .groupBy("doc_id", "lead").agg(F.count("*").alias("shared"), F.first("matches").alias("a"),
-                                           F.first("lead_matches").alias("b"))
-            .where(F.col("shared") >= F.least("a", "b")).select("doc_id", "lead"))
+            .groupBy("doc_id", "lead", F.least("matches", "lead_matches").alias("asked")).count()
+            .where("count >= asked").select("doc_id", "lead"))
 
 
 def _still_apart(met: DataFrame, links: DataFrame, sizes: DataFrame) -> DataFrame | None:
