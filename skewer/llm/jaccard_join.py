@@ -30,8 +30,8 @@ from skewer.operators.components import connected_components
 
 #: Counters for how common shingles are; each stands for many shingles.
 COUNTERS = 1 << 18
-#: Most matches that a document may ask for.
-MATCHES = 8
+#: Numbers of matches that a document may ask for; long ones need many to tell chance from likeness.
+MATCHES = tuple(1 << i for i in range(13))
 #: Sets that a rare shingle is expected to find.
 RARE = 0.1
 #: Documents around a shingle up to which shared shingles are counted for each two of them.
@@ -76,7 +76,7 @@ class OrderedSets:
         needed = -(-percent * sizes // 100)
         upto = np.concatenate(([0], np.cumsum(load[order] + RARE)))
         best, self.matches = np.full(len(texts), np.inf), np.minimum(sizes, 1)
-        for matches in range(1, MATCHES + 1):
+        for matches in MATCHES:
             end = np.minimum(self.starts[:-1] + sizes - needed + matches, self.starts[1:])
             found = upto[end] - upto[self.starts[:-1]]
             # sets found `matches` times are at most the sets found over `matches`
@@ -198,14 +198,18 @@ def _around_leads(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
                                       F.col("is_lead").alias("lead"))
 
 
+def _alike(percent: int) -> Column:
+    """Whether two sets are near enough in size to share ``percent`` of all their shingles."""
+    return 100 * F.least("n_shingles", "lead_size") >= percent * F.greatest("n_shingles", "lead_size")
+
+
 def _candidates(met: DataFrame, percent: int) -> DataFrame:
     """``doc_id`` and ``lead`` of sets that share as many prefix shingles as one of them asks for.
 
     Only for shingles that few documents have in their prefixes.
     """
     other = met.toDF("shingle", "lead", "lead_size", "lead_matches")
-    alike = 100 * F.least("n_shingles", "lead_size") >= percent * F.greatest("n_shingles", "lead_size")
-    return (met.join(other, "shingle").where((F.col("lead") < F.col("doc_id")) & alike)
+    return (met.join(other, "shingle").where((F.col("lead") < F.col("doc_id")) & _alike(percent))
             .groupBy("doc_id", "lead", F.least("matches", "lead_matches").alias("asked")).count()
             .where("count >= asked").select("doc_id", "lead"))
 
@@ -265,9 +269,12 @@ def group_similar(docs: DataFrame, percent: int = 80) -> DataFrame:
     common = met.join(leads, "shingle").select("shingle", "doc_id", "lead")
     traits = firsts.select("doc_id", "n_shingles", "matches").distinct()
     few = met.where(F.col("n") <= FEW).join(traits, "doc_id").select("shingle", "doc_id", "n_shingles", "matches")
-    pairs = stored(_candidates(few, percent).union(
-        common.where("doc_id <> lead").select("doc_id", "lead")).distinct(), "candidates")
-    involved = stored(pairs.select("doc_id").union(pairs.select("lead")).distinct(), "compared-documents")
+    size = traits.select("doc_id", "n_shingles")
+    around = (common.where("doc_id <> lead").select("doc_id", "lead").distinct().join(size, "doc_id")
+              .join(size.toDF("lead", "lead_size"), "lead").where(_alike(percent)).select("doc_id", "lead"))
+    pairs = stored(_candidates(few, percent).union(around).distinct(), "candidates")
+    involved = stored(pairs.select("doc_id").union(pairs.select("lead")).union(common.select("doc_id")).distinct(),
+                      "compared-documents")
     sets = stored(_whole_sets(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"), loads, percent),
                   "shingle-sets")
     sizes = sets.select("doc_id", F.size("shingles").alias("n_shingles")).distinct()
