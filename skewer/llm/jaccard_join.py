@@ -6,6 +6,10 @@ least m within prefixes that are m - 1 shingles longer. Each document picks its
 where its prefix holds common shingles, a longer prefix with more matches to ask
 for costs less than comparing all sets that share a single one.
 
+Each set also has a row of bits, about one for each shingle, in which a shingle
+flips the bit of its hash. Two rows differ in no more bits than the sets do in
+shingles, so most candidates are ruled out without moving a set.
+
 Shared prefix shingles are counted for each two sets only where few sets have a
 shingle. Sets around a more common one are all compared with one of them, which
 links nearly all that belong together. Where different classes are left around
@@ -86,8 +90,22 @@ class OrderedSets:
         self.prefix = np.where(sizes > 0, sizes - needed + self.matches, 0)
 
 
+def parity_bits(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of bits of all sets in 64-bit words, and where each row begins.
+
+    A row has the next power of two as its length, at least 64. Its two halves
+    laid over each other (exclusive or) are the row of half that length.
+    """
+    sizes = np.diff(starts)
+    length = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    begin = np.concatenate(([0], np.cumsum(length)))
+    place = (hashes & np.repeat(length - 1, sizes).astype(np.uint64)).astype(np.int64)
+    flips = np.bincount(np.repeat(begin[:-1], sizes) + place, minlength=begin[-1])
+    return np.packbits((flips & 1).astype(bool), bitorder="little").view(np.int64), begin // 64
+
+
 def _sketches(docs: DataFrame, loads: Broadcast, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``words`` (digest of all words), ``matches`` and ``prefix`` shingles."""
+    """``doc_id``, ``n_shingles``, ``words`` (digest of all words), ``matches``, ``prefix`` shingles and ``bits``."""
 
     def run(batches):
         for batch, texts in text_slices(batches, lower=True):
@@ -96,13 +114,15 @@ def _sketches(docs: DataFrame, loads: Broadcast, percent: int) -> DataFrame:
             inside = rank < np.repeat(sets.prefix, sets.sizes)
             ends = np.concatenate(([0], np.cumsum(sets.prefix))).astype(np.int32)
             digests = [hashlib.blake2b(b" ".join(x.split()), digest_size=16).digest() for x in texts]
+            bits, begin = parity_bits(sets.hashes, sets.starts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sets.sizes), pa.array(digests, pa.binary()),
-                 pa.array(sets.matches), pa.ListArray.from_arrays(ends, pa.array(sets.hashes[inside].view(np.int64)))],
-                ["doc_id", "n_shingles", "words", "matches", "prefix"])
+                 pa.array(sets.matches), pa.ListArray.from_arrays(ends, pa.array(sets.hashes[inside].view(np.int64))),
+                 pa.ListArray.from_arrays(begin.astype(np.int32), pa.array(bits))],
+                ["doc_id", "n_shingles", "words", "matches", "prefix", "bits"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, words binary, matches long, prefix array<long>")
+        run, "doc_id long, n_shingles long, words binary, matches long, prefix array<long>, bits array<long>")
 
 
 def _whole_sets(docs: DataFrame, loads: Broadcast, percent: int) -> DataFrame:
@@ -214,6 +234,22 @@ def _candidates(met: DataFrame, percent: int) -> DataFrame:
             .where("count >= asked").select("doc_id", "lead"))
 
 
+def _possible(pairs: DataFrame, traits: DataFrame, percent: int) -> DataFrame:
+    """Those of the ``pairs`` whose bits do not show that their sets differ in too many shingles."""
+    def folded(longer: str, other: str) -> Column:
+        half = F.size(other)
+        laid_over = F.zip_with(F.slice(longer, 1, half), F.slice(longer, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(longer) > half, laid_over).otherwise(F.col(longer))
+
+    differing = F.aggregate(F.zip_with(folded("bits", "lead_bits"), folded("lead_bits", "bits"),
+                                       lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    one = traits.select("doc_id", "n_shingles", "bits")
+    return (pairs.join(one, "doc_id").join(one.toDF("lead", "lead_size", "lead_bits"), "lead")
+            .where(_alike(percent))
+            .where((100 + percent) * differing <= (100 - percent) * (F.col("n_shingles") + F.col("lead_size")))
+            .select("doc_id", "lead"))
+
+
 def _still_apart(met: DataFrame, links: DataFrame, sizes: DataFrame) -> DataFrame | None:
     """Groups for documents that share a common prefix shingle but no class; None if there are none."""
     classes = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("class"))
@@ -267,12 +303,10 @@ def group_similar(docs: DataFrame, percent: int = 80) -> DataFrame:
     # the document that has the fewest rarer shingles is the most like the others
     leads = met.where(F.col("n") > FEW).groupBy("shingle").agg(F.min(F.struct("place", "doc_id"))["doc_id"].alias("lead"))
     common = met.join(leads, "shingle").select("shingle", "doc_id", "lead")
-    traits = firsts.select("doc_id", "n_shingles", "matches").distinct()
+    traits = firsts.select("doc_id", "n_shingles", "matches", "bits").dropDuplicates(["doc_id"])
     few = met.where(F.col("n") <= FEW).join(traits, "doc_id").select("shingle", "doc_id", "n_shingles", "matches")
-    size = traits.select("doc_id", "n_shingles")
-    around = (common.where("doc_id <> lead").select("doc_id", "lead").distinct().join(size, "doc_id")
-              .join(size.toDF("lead", "lead_size"), "lead").where(_alike(percent)).select("doc_id", "lead"))
-    pairs = stored(_candidates(few, percent).union(around).distinct(), "candidates")
+    around = common.where("doc_id <> lead").select("doc_id", "lead")
+    pairs = stored(_possible(_candidates(few, percent).union(around).distinct(), traits, percent), "candidates")
     involved = stored(pairs.select("doc_id").union(pairs.select("lead")).union(common.select("doc_id")).distinct(),
                       "compared-documents")
     sets = stored(_whole_sets(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"), loads, percent),

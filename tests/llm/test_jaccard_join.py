@@ -52,5 +52,18 @@ def test_similar_sets_share_enough_of_their_prefixes():
                 assert len(met) >= min(sets.matches[i], sets.matches[j])
 
 
+def test_bits_differ_in_no_more_places_than_sets():
+    rng = np.random.default_rng(3)
+    pool = rng.integers(0, 1 << 63, 400, dtype=np.uint64)
+    sets = [rng.permutation(pool)[:n] for n in (0, 1, 63, 64, 65, 100, 128, 129, 300)]
+    bits, begin = jaccard_join.parity_bits(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    for i, one in enumerate(sets):
+        for j, other in enumerate(sets):
+            a, b = sorted((bits[begin[k]:begin[k + 1]] for k in (i, j)), key=len)
+            while len(b) > len(a):
+                b = b[:len(b) // 2] ^ b[len(b) // 2:]
+            assert np.bitwise_count((a ^ b).view(np.uint64)).sum() <= len(np.setxor1d(one, other))
+
+
 def test_no_documents(spark):
     assert jaccard_join.group_similar(documents(spark, ["a"]).limit(0)).collect() == []
