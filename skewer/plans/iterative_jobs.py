@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skewer.operators import clustering, communities, graph, paths
+from skewer.operators import clustering, communities, graph, paths, seeding
 from skewer.sources.tables import read_table
 
 MAX_ITER = 6
@@ -64,6 +64,13 @@ def kmeans_final_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
                              with_distance=True).select("x", "y", "cluster_id", "distance")
 
 
+def kmeans_own_seeds(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Ten clusters of the points, found without given seeds: centres and sizes."""
+    centres = seeding.kmeans_with_own_seeds(_points(spark, data_dir), k)
+    return spark.createDataFrame([(i, c.cx, c.cy, c.n) for i, c in enumerate(centres)],
+                                 "cluster_id int, cx double, cy double, n long")
+
+
 def run_kmeans(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write each round's centroids to ``out_dir/round=NNNN``; resume after a stop."""
     return clustering.clusters_frame(spark, _run(spark, data_dir, out_dir))

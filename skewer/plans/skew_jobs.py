@@ -122,8 +122,8 @@ def _timed_noop(df: DataFrame) -> float:
     return time.perf_counter() - start
 
 
-def skew_join_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time the customer-purchase join four ways and return one row per way.
+def join_times(facts: DataFrame, dim: DataFrame) -> list[tuple[str, float]]:
+    """Seconds that joining purchases ``facts`` to customers ``dim`` takes, each of four ways.
 
     Ways: a sort-merge join with adaptive execution off, the same with
     adaptive skew splitting on, the hot-key split join (hot-key detection
@@ -131,10 +131,7 @@ def skew_join_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     is off for the first three, and the last falls back to a shuffle when the
     customers are too many. One untimed pass comes first. Each result is written to the ``noop`` sink.
     """
-    customers, purchases = _inputs(spark, data_dir)
-    facts = purchases.select("trans_id", "cust_id", "trans_total", "num_items", "trans_desc")
-    dim = distinct_customers(customers, *pur.CUSTOMER_ATTRS)
-    conf = spark.conf
+    conf = facts.sparkSession.conf
     saved = {k: conf.get(k, None) for k in (
         "spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold",
         "spark.sql.adaptive.autoBroadcastJoinThreshold")}
@@ -160,6 +157,15 @@ def skew_join_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
                 conf.unset(k)
             else:
                 conf.set(k, v)
+    return results
+
+
+def skew_join_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time the customer-purchase join four ways (:func:`join_times`); one row per way."""
+    customers, purchases = _inputs(spark, data_dir)
+    facts = purchases.select("trans_id", "cust_id", "trans_total", "num_items", "trans_desc")
+    dim = distinct_customers(customers, *pur.CUSTOMER_ATTRS)
+    results = join_times(facts, dim)
     n_rows = facts.join(dim, "cust_id").count()
     return spark.createDataFrame(
         [(name, float(sec), n_rows) for name, sec in results],
