@@ -201,14 +201,14 @@ def _compared(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(run, "src long, dst long"))
 
 
-def _blocks(total: Column) -> Column:
-    return F.ceil(total / BLOCK_SHINGLES).cast("int")
+def _blocks(total: Column, size: int) -> Column:
+    return F.ceil(total / size).cast("int")
 
 
 def _around_leads(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     """Groups of one ``lead`` document and those it is compared with, in blocks of bounded size."""
     sized = pairs.join(sizes, "doc_id")
-    blocks = sized.groupBy("lead").agg(_blocks(F.sum("n_shingles")).alias("blocks"))
+    blocks = sized.groupBy("lead").agg(_blocks(F.sum("n_shingles"), BLOCK_SHINGLES).alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     key = F.xxhash64("lead", "block").alias("group")
     others = sized.join(blocks, "lead").withColumn("block", block).select("doc_id", key, F.lit(False).alias("is_lead"))
@@ -250,29 +250,70 @@ def _possible(pairs: DataFrame, traits: DataFrame, percent: int) -> DataFrame:
             .select("doc_id", "lead"))
 
 
-def _still_apart(met: DataFrame, links: DataFrame, sizes: DataFrame) -> DataFrame | None:
+def _with_partner(groups: DataFrame, traits: DataFrame, percent: int) -> DataFrame:
+    """``doc_id`` of documents whose bits allow a link to another class in one of their ``groups``."""
+
+    def run(table: pa.Table) -> pa.Table:
+        ids, sizes, classes, lead = (
+            table.column(name).to_numpy() for name in ("doc_id", "n_shingles", "class", "lead"))
+        rows = [x.values.to_numpy() for x in table.column("bits")]
+        length = np.array([len(x) for x in rows])
+        possible = np.zeros(len(ids), bool)
+        for long in np.unique(length):
+            mine = np.flatnonzero(length == long)
+            bits = np.stack([rows[i] for i in mine])
+            while True:
+                short = bits.shape[1]
+                others = np.flatnonzero(length == short)
+                if len(others):
+                    other_bits = np.stack([rows[i] for i in others])
+                    for i, own in zip(mine, bits):
+                        fits = np.flatnonzero((classes[others] != classes[i]) & (lead[others] | lead[i]))
+                        flipped = (other_bits[fits] ^ own).view(np.uint64)
+                        differing = np.bitwise_count(flipped).sum(axis=1, dtype=np.int64)
+                        both = sizes[others[fits]] + sizes[i]
+                        near = others[fits[(100 + percent) * differing <= (100 - percent) * both]]
+                        possible[near] = True
+                        possible[i] |= len(near) > 0
+                # sets with the next shorter rows have at most 32 * short shingles, these over 32 * long
+                if short == 1 or percent * long >= 100 * short:
+                    break
+                bits = bits[:, :short // 2] ^ bits[:, short // 2:]
+        return pa.table({"doc_id": ids[possible]})
+
+    return (groups.join(traits.select("doc_id", "n_shingles", "bits"), "doc_id").groupBy("group")
+            .applyInArrow(run, "doc_id long").distinct())
+
+
+def _still_apart(met: DataFrame, links: DataFrame, sizes: DataFrame, traits: DataFrame,
+                 percent: int) -> DataFrame | None:
     """Groups for documents that share a common prefix shingle but no class; None if there are none."""
     classes = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("class"))
     known = met.join(classes, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
     mixed = (known.groupBy("shingle").agg(F.min("class").alias("a"), F.max("class").alias("b"))
              .where("a <> b").select("shingle"))
     rest = stored(known.join(mixed, "shingle").select("doc_id", "lead", "class").distinct(), "still-apart")
-    return None if rest.isEmpty() else _in_blocks(rest, sizes)
-
-
-def _in_blocks(rest: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Groups of two blocks each, for all documents that chains of shared shingles connect.
-
-    Members of the largest class are not compared with each other.
-    """
+    if rest.isEmpty():
+        return None
     families = connected_components(rest.select(F.col("doc_id").alias("src"), F.col("lead").alias("dst")))
     members = stored(
         rest.select("doc_id", "class").distinct()
         .join(families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "doc_id")
         .join(sizes, "doc_id"), "families")
+    # bits take a small part of a set's room, so their blocks hold more documents
+    possible = stored(_with_partner(_in_blocks(members, 4 * BLOCK_SHINGLES), traits, percent), "possible")
+    return _in_blocks(members.join(possible, "doc_id", "left_semi"), BLOCK_SHINGLES)
+
+
+def _in_blocks(members: DataFrame, size: int) -> DataFrame:
+    """Groups of two blocks each, for the ``members`` of each family: two of any family meet in a group.
+
+    A group has about ``size`` shingles. Members of the largest class are not
+    compared with each other.
+    """
     parts = members.groupBy("family", "class").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
     largest = parts.groupBy("family").agg(F.max(F.struct("n", "class"))["class"].alias("largest"),
-                                          _blocks(2 * F.sum("total")).alias("blocks"))
+                                          _blocks(2 * F.sum("total"), size).alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     placed = members.join(largest, "family").withColumn("block", block).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -313,7 +354,7 @@ def group_similar(docs: DataFrame, percent: int = 80) -> DataFrame:
                   "shingle-sets")
     sizes = sets.select("doc_id", F.size("shingles").alias("n_shingles")).distinct()
     links = stored(_compared(_around_leads(pairs, sizes), sets, percent), "links")
-    groups = _still_apart(common, links, sizes)
+    groups = _still_apart(common, links, sizes, traits, percent)
     if groups is not None:
         links = links.union(_compared(groups, sets, percent))
     classes = connected_components(links.union(copies)).withColumnRenamed("node", "doc_id")
