@@ -254,6 +254,7 @@ def _with_partner(groups: DataFrame, traits: DataFrame, percent: int) -> DataFra
     """``doc_id`` of documents whose bits allow a link to another class in one of their ``groups``."""
 
     def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("n_shingles")
         ids, sizes, classes, lead = (
             table.column(name).to_numpy() for name in ("doc_id", "n_shingles", "class", "lead"))
         rows = [x.values.to_numpy() for x in table.column("bits")]
@@ -267,12 +268,15 @@ def _with_partner(groups: DataFrame, traits: DataFrame, percent: int) -> DataFra
                 others = np.flatnonzero(length == short)
                 if len(others):
                     other_bits = np.stack([rows[i] for i in others])
+                    of_size = sizes[others]
                     for i, own in zip(mine, bits):
-                        fits = np.flatnonzero((classes[others] != classes[i]) & (lead[others] | lead[i]))
+                        # sets of this size or smaller, but not too small
+                        fits = slice(np.searchsorted(100 * of_size, percent * sizes[i]),
+                                     np.searchsorted(of_size, sizes[i], "right"))
                         flipped = (other_bits[fits] ^ own).view(np.uint64)
                         differing = np.bitwise_count(flipped).sum(axis=1, dtype=np.int64)
-                        both = sizes[others[fits]] + sizes[i]
-                        near = others[fits[(100 + percent) * differing <= (100 - percent) * both]]
+                        near = others[fits][(100 + percent) * differing <= (100 - percent) * (of_size[fits] + sizes[i])]
+                        near = near[(classes[near] != classes[i]) & (lead[near] | lead[i])]
                         possible[near] = True
                         possible[i] |= len(near) > 0
                 # sets with the next shorter rows have at most 32 * short shingles, these over 32 * long
