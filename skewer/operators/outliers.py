@@ -2,22 +2,24 @@
 
 For each point row, its neighbours are the other point rows within Euclidean
 distance ``r`` (coincident repeats included). Distinct points with their
-multiplicity are placed in cells of side ``ceil(r)``; every candidate pair
-lies in the same or an adjacent cell, so one side is copied to its 3 x 3
-cells and joined on the cell, followed by the exact squared-distance test.
-The result equals a brute-force pairwise check and does not depend on cell
-borders. In an integer space a cell holds at most ``ceil(r)^2`` distinct
-points, which bounds the pairs per point however dense the data.
+multiplicity are dealt out in square tiles, each with the points up to ``r``
+outside it. There the points are sorted by column and height: the neighbours of a
+point in one column follow each other, so two searches count them, however many
+they are. The result equals a brute-force pairwise check and does not depend on
+tile borders.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skewer.operators.spatial import valid_points
+from skewer.operators.tiles import per_tile
 from skewer.operators.weights import collapse, expand
 
 
@@ -34,27 +36,28 @@ def _cell(side: int, name: str):
     return F.floor(F.col(name) / side).cast("long")
 
 
-def _count_neighbors(candidates: DataFrame, pts: DataFrame, r: float) -> DataFrame:
-    """``x, y, w, n_neighbors`` for each candidate, counted against all of ``pts``.
+def _count_neighbors(pts: DataFrame, r: float) -> DataFrame:
+    """``x, y, w, n_neighbors`` for each of ``pts`` that is ``asked``, counted against all of them."""
+    reach, square = math.floor(r), math.floor(float(r) * float(r))
 
-    Candidates are copied to the 3 x 3 cells of side ``ceil(r)`` around their
-    own; all points stay in their one cell, so only the (smaller) candidate
-    side grows.
-    """
-    side = int(math.ceil(r))
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    left = (candidates.select("x", "y", "w", _cell(side, "x").alias("_cx"),
-                              _cell(side, "y").alias("_cy"), F.inline(offsets))
-            .select("x", "y", "w", (F.col("_cx") + F.col("dx")).alias("cx"),
-                    (F.col("_cy") + F.col("dy")).alias("cy")))
-    right = pts.select(F.col("x").alias("x2"), F.col("y").alias("y2"), F.col("w").alias("w2"),
-                       _cell(side, "x").alias("cx"), _cell(side, "y").alias("cy"))
-    dx = F.col("x") - F.col("x2")
-    dy = F.col("y") - F.col("y2")
-    near = (left.join(right, ["cx", "cy"])
-            .where((dx * dx + dy * dy).cast("double") <= F.lit(float(r) * float(r))))
-    return near.groupBy("x", "y", "w").agg((F.sum("w2") - 1).alias("n_neighbors"))
+    def count(near: pa.Table) -> pa.Table:
+        x, y, w = (near.column(name).to_numpy() for name in ("x", "y", "w"))
+        left, low = x.min(), y.min()
+        height = y.max() - low + 1 + 2 * reach
+        place = (x - left) * height + y - low + reach
+        order = np.argsort(place)
+        x, y, w, place = x[order], y[order], w[order], place[order]
+        upto = np.concatenate(([0], np.cumsum(w)))
+        mine = np.flatnonzero((near.column("own").to_numpy() & near.column("asked").to_numpy())[order])
+        n = -np.ones(len(mine), np.int64)
+        for dx in range(-reach, reach + 1):
+            dy = math.isqrt(square - dx * dx)
+            column = place[mine] + dx * height
+            n += upto[np.searchsorted(place, column + dy, "right")] - upto[np.searchsorted(place, column - dy)]
+        return pa.table({"x": x[mine], "y": y[mine], "w": w[mine], "n_neighbors": n})
+
+    columns = [F.col(name).cast("long") for name in ("x", "y", "w")]
+    return per_tile(pts.select(*columns, "asked"), reach, count, "x long, y long, w long, n_neighbors long")
 
 
 def weighted_neighbor_counts(points: DataFrame, r: float) -> DataFrame:
@@ -64,7 +67,7 @@ def weighted_neighbor_counts(points: DataFrame, r: float) -> DataFrame:
     if r < 1:
         # Distinct integer points are at least 1 apart: only repeats are neighbours.
         return pts.withColumn("n_neighbors", F.col("w") - 1)
-    return _count_neighbors(pts, pts, r)
+    return _count_neighbors(pts.withColumn("asked", F.lit(True)), r)
 
 
 def neighbor_counts(points: DataFrame, r: float) -> DataFrame:
@@ -93,8 +96,7 @@ def weighted_outliers(points: DataFrame, k: int, r: float) -> DataFrame:
         return flagged.select("x", "y", "w")
     side = max(1, int(math.floor(r / math.sqrt(2))))
     fine = pts.withColumns({"_fx": _cell(side, "x"), "_fy": _cell(side, "y")})
-    crowded = (fine.groupBy("_fx", "_fy").agg(F.sum("w").alias("_n"))
-               .where(F.col("_n") > k))
-    candidates = fine.join(crowded, ["_fx", "_fy"], "left_anti").select("x", "y", "w")
-    flagged = _count_neighbors(candidates, pts, r).where(F.col("n_neighbors") < k)
+    tested = (fine.groupBy("_fx", "_fy").agg(F.sum("w").alias("_n"))
+               .select("_fx", "_fy", (F.col("_n") <= k).alias("asked")))
+    flagged = _count_neighbors(fine.join(tested, ["_fx", "_fy"]), r).where(F.col("n_neighbors") < k)
     return flagged.select("x", "y", "w")
