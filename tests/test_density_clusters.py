@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from skewer.operators import density_clusters as clusters
 from skewer.operators.density_clusters import density_clusters
 from tests.oracle import rows_of_spark
 
@@ -31,3 +32,18 @@ def test_clusters_equal_brute_force(spark, r):
     points += [(200 + 2 * i, -i) for i in range(60)] + [(500, 500)] * 5 + [(None, 3), (900, 900)]
     df = spark.createDataFrame(points, "x long, y long")
     assert sorted(rows_of_spark(density_clusters(df, 3, r))) == brute_force(points, 3, r)
+
+
+def test_clusters_follow_few_links(spark, monkeypatch):
+    followed = []
+
+    def components(links):
+        followed.append(links.count())
+        return found(links)
+
+    found = clusters.connected_components
+    monkeypatch.setattr(clusters, "connected_components", components)
+    points = spark.range(70 * 70).selectExpr("id % 70 as x", "id div 70 as y")
+    rows = density_clusters(points, 3, 10).select("cluster_x", "cluster_y", "n_points").distinct()
+    assert rows_of_spark(rows) == [(0, 0, 4900)]
+    assert followed[0] < 2 * 10 * 10  # 100 cells of side 7
