@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from skewer.operators.nearest import nearest_rects
+from skewer.operators.nearest import box_levels, near_pairs, nearest_rects
 from tests.oracle import assert_same_rows, rows_of_spark
 
 RECTS = "rect_id string, x long, y long, h long, w long"
@@ -36,3 +36,13 @@ def test_nearest_without_rectangles_or_points(spark):
     assert rows_of_spark(nearest_rects(points, none)) == [(1, 2, None, None)] * 2
     some = spark.createDataFrame([("r", 1, 1, 1, 1)], RECTS)
     assert rows_of_spark(nearest_rects(points.limit(0), some)) == []
+
+
+def test_far_points_meet_only_the_near_edge_of_many_rectangles(spark):
+    boxes = spark.range(10_000).selectExpr(
+        "id AS box", "(id % 100) * 10 AS x1", "id div 100 * 10 AS y1", "(id % 100) * 10 + 4 AS x2",
+        "id div 100 * 10 + 4 AS y2").localCheckpoint()
+    points = spark.range(20).selectExpr("3000 AS x", "id * 50 AS y")
+    pairs = near_pairs(points, box_levels(boxes, 10), lambda table, name: table.localCheckpoint()).localCheckpoint()
+    assert pairs.select("x", "y").distinct().count() == 20
+    assert pairs.count() < 20 * 10_000 / 20
