@@ -95,6 +95,19 @@ CHECKS = (
 )
 
 
+#: Purchases that one task groups by id, on average.
+ROWS_PER_TASK = 500_000
+
+
+def spread_by_id(purchases: DataFrame) -> DataFrame:
+    """``purchases`` dealt by ``trans_id`` to as many tasks as their number asks for.
+
+    Nearly every id is a group of its own, so the memory of a task grows with its rows.
+    """
+    least = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return purchases.repartition(max(least, -(-purchases.count() // ROWS_PER_TASK)), "trans_id")
+
+
 def validate_purchases(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Every distinct purchase with its failed checks and number of copies.
 
@@ -102,7 +115,7 @@ def validate_purchases(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     order, empty when valid) and ``valid``.
     """
     cols = [c for c in purchases.columns if c != "trans_id"]
-    grouped = purchases.groupBy("trans_id").agg(
+    grouped = spread_by_id(purchases).groupBy("trans_id").agg(
         F.count(F.lit(1)).alias("n_copies"), *[F.first(c).alias(c) for c in cols])
     flagged = known_flag(grouped, customers, sample_from=purchases)
     reasons = F.filter(

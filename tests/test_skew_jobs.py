@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from skewer.operators import purchases as pur
 from skewer.operators import skew
 from skewer.plans import skew_jobs as sj
 from skewer.sources.tables import read_table
@@ -163,3 +164,14 @@ def test_benchmark_reports_four_ways(spark):
     assert [r.method for r in rows] == ["shuffle_join", "adaptive_skew_join",
                                         "hot_key_split_join", "broadcast_join"]
     assert all(r.seconds >= 0 for r in rows)
+
+
+def test_more_purchases_are_validated_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pur, "ROWS_PER_TASK", 50)
+    bought = spark.range(2000).selectExpr(
+        "id AS trans_id", "id % 7 AS cust_id", "1.0D AS trans_total", "1 AS num_items", "current_timestamp() AS trans_time")
+    customers = spark.range(5).selectExpr("id AS cust_id")
+    checked = pur.validate_purchases(bought, customers)
+    per_task = [r["count"] for r in checked.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000 and max(per_task) < 200
+    assert checked.where("valid").count() == sum(i % 7 < 5 for i in range(2000))
