@@ -17,6 +17,8 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +62,26 @@ def nearest(centroids: list[Centroid]) -> Column:
     return F.array_min(F.transform(known, option))
 
 
+def near_places(centroids: list[Centroid]):
+    """Function of arrays ``x, y``: place of the nearest centroid, highest id first, and ``d2`` as in :func:`nearest`.
+
+    For many points or centroids; it takes a whole batch of points at a time.
+    """
+    known = sorted(centroids, key=lambda c: -c.cluster_id)
+    cx, cy = (np.array([_scaled(v) for v in axis]) for axis in ([c.cx for c in known], [c.cy for c in known]))
+
+    def look(x, y):
+        x, y = x * SCALE, y * SCALE
+        owner, least = np.zeros(len(x), np.int64), (x - cx[0]) ** 2 + (y - cy[0]) ** 2
+        for i in range(1, len(known)):
+            d2 = (x - cx[i]) ** 2 + (y - cy[i]) ** 2
+            owner[d2 < least] = i
+            np.minimum(least, d2, out=least)
+        return owner, least
+
+    return look
+
+
 def assign(points: DataFrame, centroids: list[Centroid], with_distance: bool = False) -> DataFrame:
     """Each point row with ``cluster_id`` (and ``distance`` when asked); no shuffle."""
     best = nearest(centroids)
@@ -83,11 +105,23 @@ def weighted_points(points: DataFrame) -> DataFrame:
 
 def step(weighted: DataFrame, centroids: list[Centroid]) -> DataFrame:
     """One round: ``cluster_id, cx, cy, n`` for each centroid that received points."""
-    assigned = assign(weighted, centroids)
-    sums = assigned.groupBy("cluster_id").agg(
-        F.sum(F.col("x") * F.col("w")).alias("sx"),
-        F.sum(F.col("y") * F.col("w")).alias("sy"),
-        F.sum("w").alias("n"))
+    look = near_places(centroids)
+    ids = np.array(sorted((c.cluster_id for c in centroids), reverse=True))
+
+    def partial_sums(batches):
+        for batch in batches:
+            x, y, w = (column.to_numpy() for column in batch.columns)
+            if len(x):
+                owner = look(x, y)[0]
+                order = np.argsort(owner, kind="stable")
+                found, starts = np.unique(owner[order], return_index=True)
+                sums = [np.add.reduceat(values[order], starts) for values in (x * w, y * w, w)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[found], pa.int32()), *map(pa.array, sums)], ["cluster_id", "sx", "sy", "n"])
+
+    places = valid_points(weighted).select(*(F.col(c).cast("long") for c in ("x", "y", "w")))
+    sums = (places.mapInArrow(partial_sums, "cluster_id int, sx long, sy long, n long")
+            .groupBy("cluster_id").agg(*(F.sum(c).alias(c) for c in ("sx", "sy", "n"))))
     return sums.select("cluster_id", mean_half_even(F.col("sx"), F.col("n")).alias("cx"),
                        mean_half_even(F.col("sy"), F.col("n")).alias("cy"), "n")
 

@@ -10,11 +10,12 @@ points; the best start is refined over all points.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skewer.functions.hashing import uniform
-from skewer.operators.clustering import Centroid, kmeans, nearest, step, weighted_points
+from skewer.operators.clustering import Centroid, kmeans, near_places, nearest, step, weighted_points
 
 #: Rounds of drawing, and candidates expected from each for every cluster wanted.
 ROUNDS, DRAWN = 5, 2
@@ -26,6 +27,20 @@ def _numbered(places) -> list[Centroid]:
     return [Centroid(i, round(float(x), 2), round(float(y), 2)) for i, (x, y) in enumerate(places)]
 
 
+def _with_cost(weighted: DataFrame, centres: list[Centroid]) -> DataFrame:
+    """``x, y, cost``: squared distance to the nearest centre, once for each row at the point."""
+    look = near_places(centres)
+
+    def costs(batches):
+        for batch in batches:
+            x, y, w = (column.to_numpy() for column in batch.columns)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(w * look(x, y)[1].astype(float))], ["x", "y", "cost"])
+
+    return weighted.select(*(F.col(c).cast("long") for c in ("x", "y", "w"))).mapInArrow(
+        costs, "x long, y long, cost double")
+
+
 def draw_candidates(weighted: DataFrame, k: int, seed: int = 0) -> list[Centroid]:
     """About ``ROUNDS * DRAWN * k`` different points of ``weighted``, spread like the points' distances."""
     first = weighted.orderBy(uniform(seed, "x", "y"), "x", "y").select("x", "y").first()
@@ -33,7 +48,7 @@ def draw_candidates(weighted: DataFrame, k: int, seed: int = 0) -> list[Centroid
         return []
     chosen = [tuple(first)]
     for turn in range(1, ROUNDS + 1):
-        far = weighted.withColumn("cost", F.col("w") * nearest(_numbered(chosen))["d2"].cast("double"))
+        far = _with_cost(weighted, _numbered(chosen))
         total = far.agg(F.sum("cost")).first()[0]
         if not total:
             break

@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+
+from skewer.operators.clustering import Centroid, near_places, nearest
 from skewer.operators.seeding import kmeans_with_own_seeds
 
 
@@ -43,3 +46,11 @@ def test_fewer_positions_than_clusters(spark):
     got = found(spark, [(1, 1)] * 5 + [(2, 2)] + [(90000, -7)] * 2, 10)
     assert sorted((c.cx, c.cy, c.n) for c in got) == [(1, 1, 5), (2, 2, 1), (90000, -7, 2)]
     assert found(spark, [(None, 1)], 3) == []
+
+
+def test_batches_of_points_find_the_same_centres_as_the_expression(spark):
+    centres = [Centroid(i, x, y) for i, (x, y) in enumerate([(0.0, 0.0), (10.0, 0.0), (10.0, 0.0), (3.25, 7.5)])]
+    places = [(x, y) for x in range(-3, 14) for y in range(-3, 10)]
+    want = spark.createDataFrame(places, "x long, y long").select("x", "y", nearest(centres).alias("c")).collect()
+    owner, least = near_places(centres)(*np.array([(r.x, r.y) for r in want]).T)
+    assert [(3 - o, d) for o, d in zip(owner, least)] == [(r.c.cluster_id, r.c.d2) for r in want]
