@@ -13,7 +13,8 @@ shingles, so most candidates are ruled out without moving a set.
 Shared prefix shingles are counted for each two sets only where few sets have a
 shingle. Sets around a more common one are all compared with one of them, which
 links nearly all that belong together. Where different classes are left around
-it, they are compared in blocks of bounded size.
+one such set, they are compared in blocks of bounded size: first their bits, then
+only the sets that these leave in question.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skewer.llm.near_duplicates import shingle_sets
@@ -197,7 +198,7 @@ def _compared(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if rows:
             yield links(rows)
 
-    return (stored(groups, "groups").join(sets, "doc_id").repartition("group").sortWithinPartitions("group", "doc_id")
+    return (groups.join(sets, "doc_id").repartition("group").sortWithinPartitions("group", "doc_id")
             .mapInArrow(run, "src long, dst long"))
 
 
@@ -228,8 +229,12 @@ def _candidates(met: DataFrame, percent: int) -> DataFrame:
 
     Only for shingles that few documents have in their prefixes.
     """
-    other = met.toDF("shingle", "lead", "lead_size", "lead_matches")
-    return (met.join(other, "shingle").where((F.col("lead") < F.col("doc_id")) & _alike(percent))
+    around = met.groupBy("shingle").agg(F.collect_list(F.struct("doc_id", "n_shingles", "matches")).alias("around"))
+    lead = F.struct(F.col("one.doc_id").alias("lead"), F.col("one.n_shingles").alias("lead_size"),
+                    F.col("one.matches").alias("lead_matches"))
+    return (around.select("around", F.explode("around").alias("one")).select(lead.alias("one"), F.inline("around"))
+            .select("one.*", "doc_id", "n_shingles", "matches")
+            .where((F.col("lead") < F.col("doc_id")) & _alike(percent))
             .groupBy("doc_id", "lead", F.least("matches", "lead_matches").alias("asked")).count()
             .where("count >= asked").select("doc_id", "lead"))
 
@@ -251,7 +256,10 @@ def _possible(pairs: DataFrame, traits: DataFrame, percent: int) -> DataFrame:
 
 
 def _with_partner(groups: DataFrame, traits: DataFrame, percent: int) -> DataFrame:
-    """``doc_id`` of documents whose bits allow a link to another class in one of their ``groups``."""
+    """Documents whose bits allow a link to another class in one of their ``groups``.
+
+    ``src`` is the document; those that could be linked, also through others, have the same ``dst``.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("n_shingles")
@@ -259,7 +267,7 @@ def _with_partner(groups: DataFrame, traits: DataFrame, percent: int) -> DataFra
             table.column(name).to_numpy() for name in ("doc_id", "n_shingles", "class", "lead"))
         rows = [x.values.to_numpy() for x in table.column("bits")]
         length = np.array([len(x) for x in rows])
-        possible = np.zeros(len(ids), bool)
+        possible, chain = np.zeros(len(ids), bool), np.arange(len(ids))
         for long in np.unique(length):
             mine = np.flatnonzero(length == long)
             bits = np.stack([rows[i] for i in mine])
@@ -277,36 +285,41 @@ def _with_partner(groups: DataFrame, traits: DataFrame, percent: int) -> DataFra
                         differing = np.bitwise_count(flipped).sum(axis=1, dtype=np.int64)
                         near = others[fits][(100 + percent) * differing <= (100 - percent) * (of_size[fits] + sizes[i])]
                         near = near[(classes[near] != classes[i]) & (lead[near] | lead[i])]
-                        possible[near] = True
-                        possible[i] |= len(near) > 0
+                        if len(near):
+                            near = np.append(near, i)
+                            possible[near] = True
+                            chains = np.unique(chain[near])
+                            if len(chains) > 1:
+                                chain[np.isin(chain, chains)] = chains[0]
                 # sets with the next shorter rows have at most 32 * short shingles, these over 32 * long
                 if short == 1 or percent * long >= 100 * short:
                     break
                 bits = bits[:, :short // 2] ^ bits[:, short // 2:]
-        return pa.table({"doc_id": ids[possible]})
+        return pa.table({"src": ids[possible], "dst": ids[chain[possible]]})
 
     return (groups.join(traits.select("doc_id", "n_shingles", "bits"), "doc_id").groupBy("group")
-            .applyInArrow(run, "doc_id long").distinct())
+            .applyInArrow(run, "src long, dst long").distinct())
 
 
-def _still_apart(met: DataFrame, links: DataFrame, sizes: DataFrame, traits: DataFrame,
-                 percent: int) -> DataFrame | None:
-    """Groups for documents that share a common prefix shingle but no class; None if there are none."""
+def _still_apart(met: DataFrame, links: DataFrame, traits: DataFrame, percent: int) -> DataFrame | None:
+    """Groups for documents that share a common prefix shingle but no class; None if there are none.
+
+    Bits are compared among the documents around one lead. Chance shingles chain
+    most leads together, so only what the bits leave possible is put into families.
+    """
     classes = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("class"))
     known = met.join(classes, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
     mixed = (known.groupBy("shingle").agg(F.min("class").alias("a"), F.max("class").alias("b"))
              .where("a <> b").select("shingle"))
-    rest = stored(known.join(mixed, "shingle").select("doc_id", "lead", "class").distinct(), "still-apart")
-    if rest.isEmpty():
-        return None
-    families = connected_components(rest.select(F.col("doc_id").alias("src"), F.col("lead").alias("dst")))
-    members = stored(
-        rest.select("doc_id", "class").distinct()
-        .join(families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "doc_id")
-        .join(sizes, "doc_id"), "families")
+    sizes = traits.select("doc_id", "n_shingles")
+    rest = stored(known.join(mixed, "shingle").select("doc_id", F.col("lead").alias("family"), "class").distinct()
+                  .join(sizes, "doc_id"), "still-apart")
     # bits take a small part of a set's room, so their blocks hold more documents
-    possible = stored(_with_partner(_in_blocks(members, 4 * BLOCK_SHINGLES), traits, percent), "possible")
-    return _in_blocks(members.join(possible, "doc_id", "left_semi"), BLOCK_SHINGLES)
+    possible = stored(_with_partner(_in_blocks(rest, 4 * BLOCK_SHINGLES), traits, percent), "possible")
+    if possible.isEmpty():
+        return None
+    families = connected_components(possible).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    return _in_blocks(rest.drop("family").distinct().join(families, "doc_id"), BLOCK_SHINGLES)
 
 
 def _in_blocks(members: DataFrame, size: int) -> DataFrame:
@@ -343,24 +356,27 @@ def group_similar(docs: DataFrame, percent: int = 80) -> DataFrame:
               .where("src <> dst").select("src", "dst"))
     firsts = worded.join(first.select(F.col("dst").alias("doc_id")), "doc_id", "left_semi")
     tokens = firsts.select("doc_id", F.posexplode("prefix").alias("place", "shingle"))
-    repeated = tokens.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    met = stored(tokens.join(repeated.hint("merge"), "shingle"), "shared-shingles")
+    met = stored(tokens.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).where("n > 1"),
+                 "shared-shingles")
     # the document that has the fewest rarer shingles is the most like the others
-    leads = met.where(F.col("n") > FEW).groupBy("shingle").agg(F.min(F.struct("place", "doc_id"))["doc_id"].alias("lead"))
-    common = met.join(leads, "shingle").select("shingle", "doc_id", "lead")
-    traits = firsts.select("doc_id", "n_shingles", "matches", "bits").dropDuplicates(["doc_id"])
+    many = met.where(F.col("n") > FEW)
+    leads = many.groupBy("shingle").agg(F.min(F.struct("place", "doc_id"))["doc_id"].alias("lead"))
+    common = stored(many.join(leads, "shingle").select("shingle", "doc_id", "lead"), "common-shingles")
+    traits = stored(firsts.select("doc_id", "n_shingles", "matches", "bits").dropDuplicates(["doc_id"]), "traits")
     few = met.where(F.col("n") <= FEW).join(traits, "doc_id").select("shingle", "doc_id", "n_shingles", "matches")
     around = common.where("doc_id <> lead").select("doc_id", "lead")
     pairs = stored(_possible(_candidates(few, percent).union(around).distinct(), traits, percent), "candidates")
-    involved = stored(pairs.select("doc_id").union(pairs.select("lead")).union(common.select("doc_id")).distinct(),
-                      "compared-documents")
-    sets = stored(_whole_sets(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"), loads, percent),
-                  "shingle-sets")
-    sizes = sets.select("doc_id", F.size("shingles").alias("n_shingles")).distinct()
-    links = stored(_compared(_around_leads(pairs, sizes), sets, percent), "links")
-    groups = _still_apart(common, links, sizes, traits, percent)
+
+    def compared(groups: DataFrame) -> DataFrame:
+        groups = stored(groups, "groups")
+        involved = stored(groups.select("doc_id").distinct(), "compared-documents")
+        sets = _whole_sets(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"), loads, percent)
+        return stored(_compared(groups, stored(sets, "shingle-sets"), percent), "links")
+
+    links = compared(_around_leads(pairs, traits.select("doc_id", "n_shingles")))
+    groups = _still_apart(common, links, traits, percent)
     if groups is not None:
-        links = links.union(_compared(groups, sets, percent))
+        links = links.union(compared(groups))
     classes = connected_components(links.union(copies)).withColumnRenamed("node", "doc_id")
     return sketches.select("doc_id", "n_shingles").join(classes, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -65,5 +65,22 @@ def test_bits_differ_in_no_more_places_than_sets():
             assert np.bitwise_count((a ^ b).view(np.uint64)).sum() <= len(np.setxor1d(one, other))
 
 
+def test_chance_shingles_do_not_bring_all_documents_together(spark, monkeypatch):
+    """Texts in a chain, each sharing a common shingle with the next group, are compared only around a lead."""
+    monkeypatch.setattr(jaccard_join, "FEW", 2)
+    compared, with_partner = [], jaccard_join._with_partner
+
+    def counted(groups, traits, percent):
+        compared.extend(row["count"] for row in groups.groupBy("group").count().collect())
+        return with_partner(groups, traits, percent)
+
+    monkeypatch.setattr(jaccard_join, "_with_partner", counted)
+    common = [" ".join(f"c{k}-{i}" for i in range(5)) for k in range(31)]
+    texts = [f"{common[k]} {common[k + 1]} own{k}-{i}" for k in range(30) for i in range(4)]
+    rows = jaccard_join.group_similar(documents(spark, texts)).collect()
+    assert sorted(map(tuple, rows)) == classes_of(texts, 80)
+    assert 0 < max(compared) < len(texts) / 4
+
+
 def test_no_documents(spark):
     assert jaccard_join.group_similar(documents(spark, ["a"]).limit(0)).collect() == []
