@@ -12,6 +12,9 @@ from skewer.operators.graph import clean_edges, graph_nodes
 from skewer.session import new_work_dir
 from skewer.sources.fs import remove_own
 
+#: Values fall in few nodes if these are fewer than one in so many.
+FEW_FALLEN = 20
+
 
 def neighbours(links: DataFrame) -> DataFrame:
     """``node, other`` for each node and each of its neighbours."""
@@ -51,35 +54,52 @@ def triangles(links: DataFrame) -> DataFrame:
                     F.when(n > 1, found / (n * (n - 1) / 2)).alias("clustering")))
 
 
+def _lowered(pairs: DataFrame, nodes: DataFrame, values: DataFrame) -> DataFrame:
+    """``node, core, before`` for those ``nodes`` that too few neighbours support.
+
+    Neighbours are counted by value first, so a hub's are never gathered.
+    """
+    # what a neighbour has beyond a node's own value cannot raise the node
+    met = (pairs.join(nodes.withColumnRenamed("core", "before"), "node").join(values.toDF("other", "value"), "other")
+           .groupBy("node", "before", F.least("value", "before").alias("value")).agg(F.count("*").alias("n")))
+    down = Window.partitionBy("node").orderBy(F.desc("value"))
+    return (met.withColumn("upto", F.sum("n").over(down)).groupBy("node", "before")
+            .agg(F.max(F.least("value", "upto")).alias("core"))
+            .where("core < before").select("node", "core", "before"))
+
+
 def core_numbers(links: DataFrame) -> DataFrame:
     """``node, core``: the largest c for which a node is in a set that gives each member c neighbours.
 
     Every node starts with its number of neighbours and takes, round by round,
     the largest h for which h neighbours have a value of h or more, until no
-    value falls. Neighbours are counted by value first, so a hub's are never
-    gathered. Each round is written to the shared folder; the one before it is
-    removed.
+    value falls. Once few values fall in a round, the next one looks only at
+    nodes that have lost the support of a neighbour. Each round is written to
+    the shared folder; the one before it is removed.
     """
     spark = links.sparkSession
     folder = new_work_dir(spark, "cores")
-    neighbours(links).repartition("other").write.parquet(f"{folder}/pairs")
-    pairs = spark.read.schema("node long, other long").parquet(f"{folder}/pairs")
-    values, total, turn = pairs.groupBy("node").agg(F.count("*").alias("core")), None, 0
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+
+    pairs = stored(neighbours(links).repartition("other"), "pairs")
+    values = stored(pairs.groupBy("node").agg(F.count("*").alias("core")), "round=0/values")
+    nodes, n_nodes, turn = values, values.count(), 0
     while True:
-        path = f"{folder}/round={turn}"
-        values.write.parquet(path)
-        values = spark.read.schema("node long, core long").parquet(path)
-        if turn:
-            remove_own(spark, f"{folder}/round={turn - 1}")
-        before, total = total, values.agg(F.sum("core")).first()[0]
-        if total == before:
-            break
         turn += 1
-        # what a neighbour has beyond a node's own value cannot raise the node
-        met = (pairs.join(values.toDF("other", "value"), "other").join(values, "node")
-               .groupBy("node", F.least("value", "core").alias("value")).agg(F.count("*").alias("n")))
-        down = Window.partitionBy("node").orderBy(F.desc("value"))
-        values = (met.withColumn("upto", F.sum("n").over(down)).groupBy("node")
-                  .agg(F.max(F.least("value", "upto")).alias("core")))
+        fallen = stored(_lowered(pairs, nodes, values), f"round={turn}/fallen")
+        n_fallen = fallen.count()
+        if not n_fallen:
+            break
+        lower = fallen.select("node", F.col("core").alias("lower"))
+        values = nodes = stored(values.join(lower, "node", "left").select(
+            "node", F.coalesce("lower", "core").alias("core")), f"round={turn}/values")
+        if n_fallen * FEW_FALLEN < n_nodes:
+            lost = pairs.join(fallen.toDF("other", "now", "before"), "other").join(values, "node")
+            nodes = stored(lost.where("now < core and core <= before").select("node", "core").distinct(),
+                           f"round={turn}/nodes")
+        remove_own(spark, f"{folder}/round={turn - 1}")
     return graph_nodes(links).join(values, "node", "left").select(
         "node", F.coalesce("core", F.lit(0)).cast("long").alias("core"))

@@ -99,3 +99,17 @@ def test_a_graph_without_links(spark):
     none = frame(spark, [(None, 1)])
     for job in (paths.strong_components, communities.triangles, communities.core_numbers):
         assert job(none).collect() == []
+
+
+def test_late_rounds_of_core_numbers_look_at_few_nodes(spark, monkeypatch):
+    seen, lowered = [], communities._lowered
+
+    def counted(pairs, nodes, values):
+        seen.append(nodes.count())
+        return lowered(pairs, nodes, values)
+
+    monkeypatch.setattr(communities, "_lowered", counted)
+    ring, tail = [(i, (i + 1) % 60) for i in range(60)], [(0, 100), (100, 101), (101, 102), (102, 103)]
+    rows = dict(map(tuple, communities.core_numbers(frame(spark, ring + tail)).collect()))
+    assert rows == {**{i: 2 for i in range(60)}, **{i: 1 for i in range(100, 104)}}
+    assert seen[0] == 64 and max(seen[1:]) <= 3
