@@ -51,8 +51,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page and its length in code points."""
-    return page_text.extract(read_table(spark, data_dir, "pages")).withColumn(
-        "n_chars", F.length("text").cast("long"))
+    return page_text.extract(read_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_shared")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

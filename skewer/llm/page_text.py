@@ -1,18 +1,19 @@
-"""Main text of web pages, by mark-up and by comparison with neighbouring pages.
+"""Main text of web pages, by comparison with neighbouring pages and by mark-up.
 
-Pages that hold most of their text in an ``article`` or ``main`` element give the
-text inside it. Other pages are compared with the page of the nearest URL path on the
-same host that has another text: their text lines are aligned by longest common
-subsequence, and the lines both share, such as menus and notices, are deleted. In
-either case elements that are never part of an article are left out.
+Every page is compared with the page of the nearest URL path on the same host that
+has another text: their text lines are aligned by longest common subsequence, and the
+lines both share, such as menus and notices, are deleted.
 
-Lines inside a marked article are never deleted for being shared: two pages may
-quote the same passage.
+Mark-up then corrects what a comparison alone gets wrong. Elements that are never part
+of an article go even if no other page has them. Where an ``article`` or ``main``
+element holds most of the text that is the page's own, the page's text is what is
+inside it, shared lines included: two articles may quote the same passage.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from bisect import bisect_left
 from collections import defaultdict
 from hashlib import blake2b
@@ -47,6 +48,8 @@ INLINE = frozenset(
 VOID = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split())
 MAIN = frozenset(("article", "main"))
+#: Places of text blocks, one letter each.
+IN_ARTICLE, IN_ASIDE, ELSEWHERE = "a", "x", "e"
 
 #: A comment, a declaration or a tag. A tag without its ``>`` ends where the next one begins.
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>?|<(/?)([a-zA-Z][^\s/<>]*)"""
@@ -72,25 +75,24 @@ def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
     return False
 
 
-def blocks(html: str) -> tuple[list[str], bool]:
-    """Text blocks of a page in order, and whether they are those of a marked article.
-
-    An article that holds less than half of the text is a teaser of another page.
-    """
-    found, parts = [], []
+def parsed(html: str) -> list[tuple[str, str]]:
+    """Text blocks of a page in order, each with its place: in an article, in an aside or elsewhere."""
+    found, parts, aside_parts = [], [], []
     at, depth = 0, 0
     skip, nested = None, 0
 
-    def close() -> None:
+    def close(parts: list[str], place: str) -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            found.append((text, depth > 0))
+            found.append((text, place))
         parts.clear()
 
+    def close_own() -> None:
+        close(parts, IN_ARTICLE if depth else ELSEWHERE)
+
     while True:
         tag = _TAG.search(html, at)
-        if skip is None:
-            parts.append(html[at:tag.start() if tag else len(html)])
+        (parts if skip is None else aside_parts).append(html[at:tag.start() if tag else len(html)])
         if not tag:
             break
         at = tag.end()
@@ -107,21 +109,39 @@ def blocks(html: str) -> tuple[list[str], bool]:
                 nested += -1 if closing else 1
                 if not nested:
                     skip = None
+            if skip is None or name not in INLINE:
+                close(aside_parts, IN_ASIDE)
             continue
         if name in INLINE:
             if name == "br":
                 parts.append(" ")
         else:
-            close()
+            close_own()
         if not closing and name not in VOID and _is_aside(name, tag[3], depth > 0):
             skip, nested = name, 1
         elif name in MAIN:
             depth = max(0, depth + (-1 if closing else 1))
-    close()
-    article = [text for text, inside in found if inside]
-    if article and 2 * sum(map(len, article)) >= sum(len(text) for text, _ in found):
+    close(aside_parts, IN_ASIDE)
+    close_own()
+    return found
+
+
+def main_lines(page: list[tuple[str, str]], shared: set[int]) -> tuple[list[str], bool]:
+    """Lines of the main text, without those at the places ``shared``, and whether they are a marked article.
+
+    An article that holds less than half of the page's own text is a teaser of another page.
+    """
+    article = [text for text, place in page if place == IN_ARTICLE]
+    own = [(text, place) for i, (text, place) in enumerate(page) if place != IN_ASIDE and i not in shared]
+    outside = sum(len(text) for text, place in own if place == ELSEWHERE)
+    if article and sum(map(len, article)) >= outside:
         return article, True
-    return [text for text, _ in found], False
+    return [text for text, _ in own], False
+
+
+def blocks(html: str) -> tuple[list[str], bool]:
+    """:func:`main_lines` of a page that has no neighbour."""
+    return main_lines(parsed(html), set())
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
@@ -175,18 +195,18 @@ def _neighbours(places: DataFrame) -> DataFrame:
             .groupBy("host", "digest").agg(F.max(F.struct("near", "before", "other"))["other"].alias("other")))
 
 
-def _without_template(lines: DataFrame) -> DataFrame:
-    """Delete the lines that each page shares with its neighbour.
+def _shared(pages: DataFrame) -> DataFrame:
+    """For each different page (``host``, ``digest``) the places of lines ``shared`` with its neighbour.
 
-    Equal pages of a host count as one, as a copy of a page shows no template.
-    Only digests of lines are compared, so texts are moved once.
+    Pages of a host with the same ``story``, the text outside asides, count as
+    one neighbour, as a copy of a page shows no template. Only digests of lines
+    are compared.
     """
-    key = ["host", "digest"]
-    places = (lines.where("host <> ''").groupBy(*key)
-              .agg(F.min(F.struct("path", "page_id")).alias("place"), F.any_value("marks").alias("marks")))
-    pages = stored(places.select(*key, "place.*", "marks"), "pages")
-    near = _neighbours(pages.drop("marks"))
-    others = pages.select("host", F.col("digest").alias("other"), F.col("marks").alias("other_marks"))
+    pages = pages.where("host <> ''")
+    stories = stored(pages.groupBy("host", "story").agg(F.min(F.struct("path", "page_id", "marks")).alias("first"))
+                     .select("host", F.col("story").alias("digest"), "first.*"), "stories")
+    near = _neighbours(stories.drop("marks")).withColumnRenamed("digest", "story")
+    others = stories.select("host", F.col("digest").alias("other"), F.col("marks").alias("other_marks"))
 
     def compare(batches):
         for batch in batches:
@@ -196,53 +216,65 @@ def _without_template(lines: DataFrame) -> DataFrame:
                 [batch.column("host"), batch.column("digest"), pa.array(shared, pa.list_(pa.int32()))],
                 ["host", "digest", "shared"])
 
-    shared = (pages.select(*key, "marks").join(near, key).join(others, ["host", "other"])
-              .select(*key, "marks", "other_marks")
-              .mapInArrow(compare, "host string, digest binary, shared array<int>"))
-    kept = F.filter("lines", lambda line, i: ~F.array_contains("shared", i))
-    return lines.join(shared, key, "left").select(
-        "page_id", "url", F.array_join(F.when(F.col("shared").isNull(), F.col("lines")).otherwise(kept),
-                                       "\n").alias("text"))
+    return (pages.groupBy("host", "digest").agg(F.any_value("story").alias("story"), F.any_value("marks").alias("marks"))
+            .join(near, ["host", "story"]).join(others, ["host", "other"])
+            .select("host", "digest", "marks", "other_marks")
+            .mapInArrow(compare, "host string, digest binary, shared array<int>"))
+
+
+def _digest(lines: list[str], size: int = 16) -> bytes:
+    return blake2b("\n".join(lines).encode(), digest_size=size).digest()
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and main ``text`` of every page row.
+    """``page_id``, ``url`` and main ``text`` of every page row, and its ``n_shared`` lines.
 
-    A null or empty page has an empty text; repeated rows are each extracted.
-    Pages without a host are not compared. The others are put in the order of
-    host and path across the cluster, so a host may spread over many tasks; the
-    result does not depend on how pages are dealt out.
+    ``n_shared`` counts the lines of the whole page, asides included, that its
+    neighbour has too. A null or empty page has an empty text; repeated rows are
+    each extracted. Pages without a host are not compared. The others are put in
+    the order of host and path across the cluster, so a host may spread over many
+    tasks; the result does not depend on how pages are dealt out.
     """
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
+    address = r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)([^?#]*)"
+    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"),
+                         F.coalesce(F.lower(F.regexp_extract("url", address, 1)), F.lit("")).alias("host"),
+                         F.coalesce(F.regexp_extract("url", address, 2), F.lit("")).alias("path"))
 
-    def marked(batches):
+    def marks(batches):
         for batch in batches:
-            found = [blocks(x.as_py()) for x in batch.column("html")]
-            texts = pa.array(["\n".join(lines) for lines, _ in found], pa.string())
+            found = [parsed(x.as_py()) for x in batch.column("html")]
+            marks = [[int.from_bytes(_digest([text], 8), "little", signed=True) for text, _ in page] for page in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"), texts], ["page_id", "url", "text"]
-            ).filter(pa.array([is_article for _, is_article in found], pa.bool_()))
+                [batch.column("page_id"), batch.column("host"), batch.column("path"),
+                 pa.array(marks, pa.list_(pa.int64())),
+                 pa.array([_digest([text for text, _ in page]) for page in found], pa.binary()),
+                 pa.array([_digest([text for text, place in page if place != IN_ASIDE]) for page in found], pa.binary())],
+                ["page_id", "host", "path", "marks", "digest", "story"])
 
-    def parse(batches):
+    def lines(batches):
         for batch in batches:
-            found = [blocks(x.as_py()) for x in batch.column("html")]
-            batch = batch.filter(pa.array([not is_article for _, is_article in found], pa.bool_()))
-            lines = [lines for lines, is_article in found if not is_article]
-            digests = [[blake2b(line.encode(), digest_size=8).digest() for line in page] for page in lines]
-            marks = [[int.from_bytes(x, "little", signed=True) for x in page] for page in digests]
-            whole = [blake2b("\n".join(page).encode(), digest_size=16).digest() for page in lines]
+            found = [parsed(x.as_py()) for x in batch.column("html")]
+            # asides are never part of the result, so only their places are moved
+            texts = ["\n".join("" if place == IN_ASIDE else text for text, place in page) for page in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"), pa.array(lines, pa.list_(pa.string())),
-                 pa.array(marks, pa.list_(pa.int64())), pa.array(whole, pa.binary())],
-                ["page_id", "url", "lines", "marks", "digest"])
-
-    schema = "page_id long, url string, text string"
-    place = F.regexp_extract("url", r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)([^?#]*)", 1)
-    path = F.regexp_extract("url", r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)([^?#]*)", 2)
-    lines = (pages
-             .mapInArrow(parse, "page_id long, url string, lines array<string>, marks array<long>, "
-                                "digest binary")
-             .select("*", F.coalesce(F.lower(place), F.lit("")).alias("host"),
-                     F.coalesce(path, F.lit("")).alias("path")))
-    return pages.mapInArrow(marked, schema).union(
-        _without_template(stored(lines, "lines")))
+                [batch.column("page_id"), batch.column("url"), batch.column("host"),
+                 pa.array([_digest([text for text, _ in page]) for page in found], pa.binary()),
+                 pa.array([zlib.compress(text.encode()) for text in texts], pa.binary()),
+                 pa.array(["".join(place for _, place in page) for page in found], pa.string())],
+                ["page_id", "url", "host", "digest", "lines", "places"])
+
+    def choose(batches):
+        for batch in batches:
+            lines, places, shared = (batch.column(name).to_pylist() for name in ("lines", "places", "shared"))
+            texts = ["\n".join(main_lines(list(zip(zlib.decompress(page).decode().split("\n"), where)),
+                                          set(known or ()))[0]) for page, where, known in zip(lines, places, shared)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
+                 pa.array([len(known or ()) for known in shared], pa.int32())], ["page_id", "url", "text", "n_shared"])
+
+    marked = stored(pages.drop("url").mapInArrow(
+        marks, "page_id long, host string, path string, marks array<long>, digest binary, story binary"), "marks")
+    texts = pages.drop("path").mapInArrow(
+        lines, "page_id long, url string, host string, digest binary, lines binary, places string")
+    return (texts.join(_shared(marked), ["host", "digest"], "left")
+            .mapInArrow(choose, "page_id long, url string, text string, n_shared int"))

@@ -315,6 +315,17 @@ def test_shared_lines_go_beside_copies_and_at_edges(spark, tasks):
     assert got == dict(enumerate(bodies)) | {99: "Our site\nSections\nsix\nAll rights"}
 
 
+def test_marked_pages_are_compared_too(spark):
+    page = lambda body, own: (f"<nav>Menu</nav><div>{'What all pages of this site begin with. ' * 9}</div>"
+                              f"<article><p>A quotation.<p>{body}</article><p>{own}")
+    rows = [(i, f"http://b.org/n/{i}", page(f"Story {i}.", f"Next {i}")) for i in range(4)]
+    got = page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    # the template is longer than the article, which keeps what another article quotes too
+    assert {r.page_id: (r.text, r.n_shared) for r in got} == {i: (f"A quotation.\nStory {i}.", 3) for i in range(4)}
+    # all pages here have a marked article, and some share menus or notices with a neighbour
+    assert jobs.page_texts(spark, sf_dir("sf0.01")).where("n_shared > 0").count() > 0
+
+
 def test_empty_tables(spark):
     docs = documents(spark, odd_texts()).limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
