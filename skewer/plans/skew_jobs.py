@@ -129,7 +129,7 @@ def join_times(facts: DataFrame, dim: DataFrame) -> list[tuple[str, float]]:
     adaptive skew splitting on, the hot-key split join (hot-key detection
     included), and a plain broadcast of the customers. Automatic broadcast
     is off for the first three, and the last falls back to a shuffle when the
-    customers are too many. One untimed pass comes first. Each result is written to the ``noop`` sink.
+    customers are too many. Both tables are read once before. Each result is written to the ``noop`` sink.
     """
     conf = facts.sparkSession.conf
     saved = {k: conf.get(k, None) for k in (
@@ -139,7 +139,8 @@ def join_times(facts: DataFrame, dim: DataFrame) -> list[tuple[str, float]]:
     try:
         conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-        _timed_noop(facts.join(dim.hint("merge"), "cust_id"))  # pays for the first read
+        for table in (facts, dim):
+            _timed_noop(table)  # pays for the first read
         conf.set("spark.sql.adaptive.enabled", "false")
         results.append(("shuffle_join", _timed_noop(facts.join(dim.hint("merge"), "cust_id"))))
         conf.set("spark.sql.adaptive.enabled", "true")

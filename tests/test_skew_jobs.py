@@ -175,3 +175,17 @@ def test_more_purchases_are_validated_by_more_tasks(spark, monkeypatch):
     per_task = [r["count"] for r in checked.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 2000 and max(per_task) < 200
     assert checked.where("valid").count() == sum(i % 7 < 5 for i in range(2000))
+
+
+def test_join_times_joins_once_for_each_way(spark, monkeypatch):
+    joins = []
+
+    def timed(df):
+        joins.append("Join" in df._jdf.queryExecution().optimizedPlan().toString())
+        return 1.0
+
+    monkeypatch.setattr(sj, "_timed_noop", timed)
+    facts = spark.createDataFrame([(i, i % 3) for i in range(9)], "trans_id long, cust_id long")
+    dim = spark.createDataFrame([(0, "a"), (1, "b")], "cust_id long, name string")
+    assert len(sj.join_times(facts, dim)) == 4
+    assert joins.count(True) == 3  # the join with hot keys apart is timed with the search for them
